@@ -3,7 +3,7 @@
 ``job(spark, path, ...)`` reads the tables it needs from ``path`` (one Parquet
 file or folder per table, named after the table) and returns the job's result as
 a DataFrame.  Jobs that write tables take an ``out`` folder; without one they
-write under a fresh folder in the session's shared checkpoint folder.
+write under a new folder in the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,30 +12,298 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.plans import reports
-from rentflow.sources.tables import load_tables
+from rentflow.operators import posting as posting_rules
+from rentflow.plans import activity, checks, nightly, postings, reports, rules
+from rentflow.session import work_dir
+from rentflow.sources import feeds, loading
+from rentflow.sources.tables import Tables, load_tables
+
+
+def _db(spark: SparkSession, path: str) -> Tables:
+    return load_tables(spark, path)
+
+
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    return out or work_dir(spark, name)
+
+
+# Loading and feeds
+
+
+def load_rental_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Validate keys of the ten rental tables, quarantine bad rows and write clean tables."""
+    _run, counts = loading.load_rental_tables(spark, path, _out(spark, out, "load_rental_tables"))
+    return counts
+
+
+def clean_request_feed(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Collapse repeated deliveries of both feeds and quarantine requests that cannot be posted."""
+    return feeds.clean_request_feed(_db(spark, path), _out(spark, out, "clean_request_feed"))
+
+
+# Reports
 
 
 def report_product_rentals(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Per product: stock, units ever rented and units on overdue documents."""
-    return reports.report_product_rentals(load_tables(spark, path), as_of)
+    return reports.report_product_rentals(_db(spark, path), as_of)
 
 
 def report_renter_accounts(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Per renter: documents, billing, payments, overdue rows, penalty and goods still out."""
-    return reports.report_renter_accounts(load_tables(spark, path), as_of)
+    return reports.report_renter_accounts(_db(spark, path), as_of)
 
 
 def report_top_products(spark: SparkSession, path: str) -> DataFrame:
     """Products with the greatest total agreed rental days, ties kept."""
-    return reports.report_top_products(load_tables(spark, path))
+    return reports.report_top_products(_db(spark, path))
 
 
 def report_top_renters(spark: SparkSession, path: str) -> DataFrame:
     """Renters with the most documents, ties kept."""
-    return reports.report_top_renters(load_tables(spark, path))
+    return reports.report_top_renters(_db(spark, path))
 
 
 def report_top_categories(spark: SparkSession, path: str) -> DataFrame:
     """Category names with the most documents, ties kept."""
-    return reports.report_top_categories(load_tables(spark, path))
+    return reports.report_top_categories(_db(spark, path))
+
+
+def nightly_reports(spark: SparkSession, path: str, out: str | None = None,
+                    as_of: dt.datetime | None = None) -> DataFrame:
+    """All five reports for one report time, each written to its own folder; rows per report."""
+    return nightly.nightly_reports(_db(spark, path), _out(spark, out, "nightly_reports"), as_of)
+
+
+# Posting
+
+
+def post_payments(spark: SparkSession, path: str, out: str | None = None,
+                  as_of: dt.datetime | None = None) -> DataFrame:
+    """Post the payment feed in seq order; writes payments, document dates and refusals."""
+    return postings.post_payments(_db(spark, path), _out(spark, out, "post_payments"), as_of)
+
+
+def post_lines(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Post the line feed in seq order; writes stock, lines and refusals."""
+    return postings.post_lines(_db(spark, path), _out(spark, out, "post_lines"))
+
+
+def post_ledger(spark: SparkSession, path: str, out: str | None = None,
+                as_of: dt.datetime | None = None) -> DataFrame:
+    """Post both feeds as one mixed feed in seq order; writes every changed table and refusals."""
+    return postings.post_ledger(_db(spark, path), _out(spark, out, "post_ledger"), as_of)
+
+
+def post_payments_all_or_nothing(spark: SparkSession, path: str, out: str | None = None,
+                                 as_of: dt.datetime | None = None) -> DataFrame:
+    """Post the payment batch only if every request in it would be accepted."""
+    return postings.post_payments_all_or_nothing(
+        _db(spark, path), _out(spark, out, "post_payments_all_or_nothing"), as_of)
+
+
+def post_lines_all_or_nothing(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Post the line batch only if every request in it would be accepted."""
+    return postings.post_lines_all_or_nothing(_db(spark, path), _out(spark, out, "post_lines_all_or_nothing"))
+
+
+def refusal_summary(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Mixed-feed posting outcomes counted by request kind and status."""
+    result = posting_rules.post_ledger(_db(spark, path), as_of)
+    return postings.refusal_summary(result.outcomes)
+
+
+def stock_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Per article: stock plus held units before and after posting the line feed."""
+    db = _db(spark, path)
+    result = posting_rules.post_lines(db)
+    return postings.stock_reconciliation(db, result.tables)
+
+
+# Rules one request at a time
+
+
+def amount_due(spark: SparkSession, path: str) -> DataFrame:
+    """Amount due per document on the lines."""
+    return rules.amount_due(_db(spark, path))
+
+
+def check_already_paid(spark: SparkSession, path: str) -> DataFrame:
+    """Requests whose document already has a recorded payment."""
+    return rules.check_already_paid(_db(spark, path))
+
+
+def check_doc_exists(spark: SparkSession, path: str) -> DataFrame:
+    """Payment requests whose document exists or not."""
+    return rules.check_doc_exists(_db(spark, path))
+
+
+def check_amount(spark: SparkSession, path: str) -> DataFrame:
+    """Payment requests against their document's amount due."""
+    return rules.check_amount(_db(spark, path))
+
+
+def previous_quantity(spark: SparkSession, path: str) -> DataFrame:
+    """Line requests with the quantity their document already holds."""
+    return rules.previous_quantity(_db(spark, path))
+
+
+def check_stock(spark: SparkSession, path: str) -> DataFrame:
+    """Line requests judged alone against stock."""
+    return rules.check_stock(_db(spark, path))
+
+
+def price_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Stored lines repriced at the current tariff."""
+    return rules.price_lines(_db(spark, path))
+
+
+def change_images(spark: SparkSession, path: str) -> DataFrame:
+    """Old and new line images of each line request."""
+    return rules.change_images(_db(spark, path))
+
+
+# Checks
+
+
+def orphan_references(spark: SparkSession, path: str) -> DataFrame:
+    """Rows per foreign key whose value has no parent row."""
+    return checks.orphan_references(_db(spark, path))
+
+
+def document_state_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    """Documents whose dates contradict each other or their payment record."""
+    return checks.document_state_anomalies(_db(spark, path))
+
+
+def payment_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    """Recorded payments that differ from the amount due."""
+    return checks.payment_mismatches(_db(spark, path))
+
+
+def category_disagreements(spark: SparkSession, path: str) -> DataFrame:
+    """Rows whose category disagrees with their parent's."""
+    return checks.category_disagreements(_db(spark, path))
+
+
+def price_list_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Per price list: tariffs, gaps and documents using it."""
+    return checks.price_list_coverage(_db(spark, path))
+
+
+def shared_phone_renters(spark: SparkSession, path: str) -> DataFrame:
+    """Phone numbers used by several renters."""
+    return checks.shared_phone_renters(_db(spark, path))
+
+
+def category_matching_items(spark: SparkSession, path: str) -> DataFrame:
+    """Per category, the tariffs on its lists that carry the same category."""
+    return checks.category_matching_items(_db(spark, path))
+
+
+def unpriced_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines without a total and why."""
+    return checks.unpriced_lines(_db(spark, path))
+
+
+def negative_stock_products(spark: SparkSession, path: str) -> DataFrame:
+    """Products with negative or missing stock."""
+    return checks.negative_stock_products(_db(spark, path))
+
+
+def renters_without_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Renters that never had a document."""
+    return checks.renters_without_documents(_db(spark, path))
+
+
+def products_never_rented(spark: SparkSession, path: str) -> DataFrame:
+    """Products on no rental line."""
+    return checks.products_never_rented(_db(spark, path))
+
+
+def documents_without_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Documents with no lines and their state."""
+    return checks.documents_without_lines(_db(spark, path))
+
+
+# Activity
+
+
+def renter_names(spark: SparkSession, path: str) -> DataFrame:
+    """Display name and subtype of every renter."""
+    return activity.renter_names(_db(spark, path))
+
+
+def documents_out(spark: SparkSession, path: str) -> DataFrame:
+    """Documents issued and not yet returned."""
+    return activity.documents_out(_db(spark, path))
+
+
+def overdue_documents(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Documents returned late or still out past due."""
+    return activity.overdue_documents(_db(spark, path), as_of)
+
+
+def late_penalty_lines(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Late penalty per line of overdue documents."""
+    return activity.late_penalty_lines(_db(spark, path), as_of)
+
+
+def product_labels(spark: SparkSession, path: str) -> DataFrame:
+    """The two printed labels of each product."""
+    return activity.product_labels(_db(spark, path))
+
+
+def payable_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents that can be paid now."""
+    return activity.payable_documents(_db(spark, path))
+
+
+def renter_balances(spark: SparkSession, path: str) -> DataFrame:
+    """Billed, paid and open balance per renter."""
+    return activity.renter_balances(_db(spark, path))
+
+
+def unpaid_documents_aging(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Unpaid returned documents by age bucket."""
+    return activity.unpaid_documents_aging(_db(spark, path), as_of)
+
+
+def revenue_by_category_month(spark: SparkSession, path: str) -> DataFrame:
+    """Billed totals per document category and month of issue."""
+    return activity.revenue_by_category_month(_db(spark, path))
+
+
+def rentals_by_manufacturer(spark: SparkSession, path: str) -> DataFrame:
+    """Units and revenue per manufacturer, spelling variants merged."""
+    return activity.rentals_by_manufacturer(_db(spark, path))
+
+
+def daily_issues_returns(spark: SparkSession, path: str) -> DataFrame:
+    """Documents issued, returned and returned late per day."""
+    return activity.daily_issues_returns(_db(spark, path))
+
+
+def product_utilization(spark: SparkSession, path: str) -> DataFrame:
+    """Units out versus units in stock per product."""
+    return activity.product_utilization(_db(spark, path))
+
+
+def late_return_rate_by_category(spark: SparkSession, path: str) -> DataFrame:
+    """Share of returns that came back late per renter category."""
+    return activity.late_return_rate_by_category(_db(spark, path))
+
+
+def top_products_by_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Ten products with the greatest billed total, ties kept."""
+    return activity.top_products_by_revenue(_db(spark, path))
+
+
+def top_renters_by_penalty(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Ten renters owing the greatest late penalty, ties kept."""
+    return activity.top_renters_by_penalty(_db(spark, path), as_of)
+
+
+def rank_renters_by_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Every renter ranked by number of documents."""
+    return activity.rank_renters_by_documents(_db(spark, path))
