@@ -17,6 +17,7 @@ from rentflow.plans import activity, checks, nightly, postings, reports, rules
 from rentflow.session import work_dir
 from rentflow.sources import feeds, loading
 from rentflow.sources.tables import Tables, load_tables
+from rentflow.streaming import posting as stream_posting
 
 
 def _db(spark: SparkSession, path: str) -> Tables:
@@ -307,3 +308,56 @@ def top_renters_by_penalty(spark: SparkSession, path: str, as_of: dt.datetime |
 def rank_renters_by_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every renter ranked by number of documents."""
     return activity.rank_renters_by_documents(_db(spark, path))
+
+
+# Streams
+
+
+def _stream_dirs(spark: SparkSession, name: str, state_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
+    base = work_dir(spark, name) if state_dir is None or checkpoint is None else None
+    return state_dir or f"{base}/state", checkpoint or f"{base}/checkpoint"
+
+
+def stream_post_payments(spark: SparkSession, path: str, state_dir: str | None = None,
+                         checkpoint: str | None = None, as_of: dt.datetime | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Post the payment feed read as a stream; state and effects survive restarts."""
+    state, ckpt = _stream_dirs(spark, "stream_post_payments", state_dir, checkpoint)
+    return stream_posting.stream_post_payments(spark, path, state, ckpt, as_of, max_files_per_trigger)
+
+
+def stream_post_lines(spark: SparkSession, path: str, state_dir: str | None = None,
+                      checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Post the line feed read as a stream; stock and holdings carry across batches and restarts."""
+    state, ckpt = _stream_dirs(spark, "stream_post_lines", state_dir, checkpoint)
+    return stream_posting.stream_post_lines(spark, path, state, ckpt, max_files_per_trigger)
+
+
+def stream_post_ledger(spark: SparkSession, path: str, state_dir: str | None = None,
+                       checkpoint: str | None = None, as_of: dt.datetime | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Post both feeds read as one stream with a single writer."""
+    state, ckpt = _stream_dirs(spark, "stream_post_ledger", state_dir, checkpoint)
+    return stream_posting.stream_post_ledger(spark, path, state, ckpt, as_of, max_files_per_trigger)
+
+
+def stream_refusal_counts(spark: SparkSession, path: str, state_dir: str | None = None,
+                          checkpoint: str | None = None, as_of: dt.datetime | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running counts of refused requests of the posting stream, per kind and reason."""
+    state, ckpt = _stream_dirs(spark, "stream_refusal_counts", state_dir, checkpoint)
+    return stream_posting.stream_refusal_counts(spark, path, state, ckpt, as_of, max_files_per_trigger)
+
+
+def stream_stock_levels(spark: SparkSession, path: str, state_dir: str | None = None,
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Availability per article maintained from the posted line stream."""
+    state, ckpt = _stream_dirs(spark, "stream_stock_levels", state_dir, checkpoint)
+    return stream_posting.stream_stock_levels(spark, path, state, ckpt, max_files_per_trigger)
+
+
+def stream_dedupe_requests(spark: SparkSession, path: str, out: str | None = None,
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each request of both feeds exactly once, repeated deliveries dropped."""
+    state, ckpt = _stream_dirs(spark, "stream_dedupe_requests", out, checkpoint)
+    return stream_posting.stream_dedupe_requests(spark, path, state, ckpt, max_files_per_trigger)

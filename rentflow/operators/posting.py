@@ -336,8 +336,9 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 # Effects
 
 
-def _changed_tables(db: Db, pay_out: DataFrame | None, lines_out: DataFrame | None,
-                    as_of: dt.datetime | None) -> dict[str, DataFrame]:
+def changed_tables(db: Db, pay_out: DataFrame | None, lines_out: DataFrame | None,
+                   as_of: dt.datetime | None, order: tuple[str, ...] = ("seq",)) -> dict[str, DataFrame]:
+    """Tables after applying accepted outcomes; the last change of a line wins by ``order``."""
     tables: dict[str, DataFrame] = {}
     if pay_out is not None:
         accepted = pay_out.where(F.col("status") == ACCEPTED)
@@ -347,12 +348,12 @@ def _changed_tables(db: Db, pay_out: DataFrame | None, lines_out: DataFrame | No
         accepted = lines_out.where(F.col("status") == ACCEPTED)
         tables["product"] = adjust_stock(
             db["product"], accepted.select("article", F.col("previous").alias("previous_quantity"),
-                                           "rent_quantity"))
-        final = accepted.where("doc_known").groupBy(DOC, "article").agg(
-            F.max_by(F.struct("rent_quantity", "unit_price"), "seq").alias("_last"))
+                                           "rent_quantity")).withColumn("quantity", F.col("quantity").cast("int"))
+        final = accepted.where(F.col(DOC).isNotNull()).groupBy(DOC, "article").agg(
+            F.max_by(F.struct("rent_quantity", "unit_price"), F.struct(*order)).alias("_last"))
         known = final.select(DOC, "article", F.col("_last.rent_quantity").alias("rent_quantity"),
                              line_total("_last.rent_quantity", "_last.unit_price").cast(MONEY).alias("price"))
-        unknown = accepted.where(~F.col("doc_known")).select(
+        unknown = accepted.where(F.col(DOC).isNull()).select(
             F.col(DOC), "article", "rent_quantity", line_total().cast(MONEY).alias("price"))
         lines = db["rent_line"].select(DOC, "article", "rent_quantity", "price")
         tables["rent_line"] = upsert_by_key(lines, known, [DOC, "article"]).unionByName(unknown)
@@ -389,7 +390,7 @@ def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.
         else:
             raise RuntimeError(f"posting did not reach a fixed point within {max_rounds} rounds")
     outcomes = _outcomes(pay_out, lines_out)
-    return Posting(outcomes, _changed_tables(db, pay_out, lines_out, as_of), rounds)
+    return Posting(outcomes, changed_tables(db, pay_out, lines_out, as_of), rounds)
 
 
 def _outcomes(pay_out: DataFrame | None, lines_out: DataFrame | None) -> DataFrame:
@@ -397,11 +398,13 @@ def _outcomes(pay_out: DataFrame | None, lines_out: DataFrame | None) -> DataFra
     if pay_out is not None:
         parts.append(pay_out.select(
             "seq", F.lit("payment").alias("kind"), DOC, F.lit(None).cast("long").alias("article"),
-            F.lit(None).cast("int").alias("rent_quantity"), "paid_sum", "status", "pay_type"))
+            F.lit(None).cast("int").alias("rent_quantity"), "paid_sum", "status", "pay_type",
+            F.lit(None).cast("long").alias("previous"), F.lit(None).cast(MONEY_SUM).alias("unit_price")))
     if lines_out is not None:
         parts.append(lines_out.select(
             "seq", F.lit("line").alias("kind"), DOC, "article", "rent_quantity",
-            F.lit(None).cast(MONEY).alias("paid_sum"), "status", F.lit(None).cast("int").alias("pay_type")))
+            F.lit(None).cast(MONEY).alias("paid_sum"), "status", F.lit(None).cast("int").alias("pay_type"),
+            F.col("previous").cast("long").alias("previous"), F.col("unit_price").cast(MONEY_SUM).alias("unit_price")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
