@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rentflow.operators import posting as posting_rules
-from rentflow.plans import activity, checks, nightly, postings, reports, rules
+from rentflow.plans import activity, approx, checks, identity, models, nightly, postings, reports, rules
 from rentflow.session import work_dir
 from rentflow.sources import feeds, loading
 from rentflow.sources.tables import Tables, load_tables
@@ -361,3 +361,52 @@ def stream_dedupe_requests(spark: SparkSession, path: str, out: str | None = Non
     """Each request of both feeds exactly once, repeated deliveries dropped."""
     state, ckpt = _stream_dirs(spark, "stream_dedupe_requests", out, checkpoint)
     return stream_posting.stream_dedupe_requests(spark, path, state, ckpt, max_files_per_trigger)
+
+
+# Approximate summaries, samples, clusters and models
+
+
+def approx_distinct_renters_per_category(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct renters on the documents of each category."""
+    return approx.approx_distinct_renters_per_category(_db(spark, path))
+
+
+def approx_rental_hours_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of rental hours per category."""
+    return approx.approx_rental_hours_quantiles(_db(spark, path))
+
+
+def approx_heavy_hitter_articles(spark: SparkSession, path: str) -> DataFrame:
+    """Articles on at least one percent of all rental lines."""
+    return approx.approx_heavy_hitter_articles(_db(spark, path))
+
+
+def approx_distinct_products_per_month(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct products rented per month of issue."""
+    return approx.approx_distinct_products_per_month(_db(spark, path))
+
+
+def sample_documents_for_audit(spark: SparkSession, path: str, fraction: float = 0.01,
+                               seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of documents."""
+    return approx.sample_documents_for_audit(_db(spark, path), fraction, seed)
+
+
+def renter_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """Renters linked by shared phone or address, grouped transitively."""
+    return identity.renter_identity_clusters(_db(spark, path))
+
+
+def predict_late_return(spark: SparkSession, path: str, holdout: DataFrame | None = None) -> DataFrame:
+    """Late-return probability of every issued document."""
+    return models.predict_late_return(_db(spark, path), holdout)
+
+
+def forecast_article_demand(spark: SparkSession, path: str, horizon_weeks: int = 4) -> DataFrame:
+    """Units per article expected in each of the coming weeks."""
+    return models.forecast_article_demand(_db(spark, path), horizon_weeks)
+
+
+def payment_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
+    """How unusual each recorded payment and payment request looks."""
+    return models.payment_anomaly_scores(_db(spark, path))
