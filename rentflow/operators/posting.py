@@ -11,10 +11,8 @@ Lines
     ALREADY_PAID if the document is paid; OUT_OF_STOCK unless the quantity fits in
     stock plus what the document already holds of the article; else ACCEPTED.
     Refused requests take nothing, so acceptance depends on order: requests are
-    grouped per article and walked in ``seq`` order.  An article with more requests
-    than ``max_group_rows`` is walked in consecutive ``seq`` ranges, each range
-    starting from the state the previous one left, so no task holds more than
-    ``max_group_rows`` requests of one article.
+    partitioned by article, sorted by (article, seq) and streamed through one pass
+    that carries each article's stock and its documents' open holdings.
 
 Mixed feed
     Lines set the amounts that payments must match, and payments freeze the lines of
@@ -29,7 +27,6 @@ Mixed feed
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -65,11 +62,9 @@ PAYMENT_FIELDS = ["seq", DOC, "pay_type", "paid_sum"]
 LINE_FIELDS = ["seq", DOC, "article", "rent_quantity"]
 LEDGER_FIELDS = ["seq", "kind", DOC, "article", "rent_quantity", "paid_sum", "status"]
 
-# Requests of one article that one task may walk at once.
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
 DEFAULT_MAX_ROUNDS = 64
 
-WALK_SCHEMA = "article long, seq long, accepted boolean, previous long"
+WALK_SCHEMA = "seq long, accepted boolean, previous long"
 
 
 @dataclass
@@ -99,105 +94,66 @@ def rejects(outcomes: DataFrame) -> DataFrame:
 # Stock walk
 
 
-def _walk_article(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one article's requests in seq order, carrying stock and per-document holdings."""
-    pdf = pdf.sort_values("seq", kind="stable")
-    seqs = pdf["seq"].to_numpy(dtype=np.int64)
-    docs = pdf["doc_key"].to_numpy(dtype=np.int64)
-    known = pdf["doc_known"].to_numpy(dtype=bool)
-    qty = pdf["rent_quantity"].to_numpy(dtype=np.int64)
-    prev0 = pdf["prev0"].to_numpy(dtype=np.int64)
-    stock = int(pdf["stock0"].iloc[0]) if len(pdf) else 0
-    n = len(pdf)
-    accepted = np.zeros(n, dtype=bool)
-    previous = np.zeros(n, dtype=np.int64)
+def _walk_partition(batches):
+    """Walk requests sorted by (article, seq), carrying stock and open holdings per article.
+
+    Batches arrive in partition order, so an article's requests may span batches;
+    the state is carried across them.  A holding is kept only until the last
+    request of its (document, article), so memory follows the number of open
+    pairs rather than the size of an article's feed.
+    """
+    current = None
+    stock = 0
     held: dict[int, int] = {}
-    for i in range(n):
-        if known[i]:
-            p = held.get(int(docs[i]))
-            if p is None:
-                p = int(prev0[i])
-        else:
-            p = 0
-        previous[i] = p
-        q = int(qty[i])
-        if q <= stock + p:
-            accepted[i] = True
-            stock += p - q
+    for pdf in batches:
+        arts = pdf["article"].to_numpy(dtype=np.int64)
+        docs = pdf["doc_key"].to_numpy(dtype=np.int64)
+        known = pdf["doc_known"].to_numpy(dtype=bool)
+        last = pdf["last_for_pair"].to_numpy(dtype=bool)
+        qty = pdf["rent_quantity"].to_numpy(dtype=np.int64)
+        prev0 = pdf["prev0"].to_numpy(dtype=np.int64)
+        stock0 = pdf["stock0"].to_numpy(dtype=np.int64)
+        n = len(pdf)
+        accepted = np.zeros(n, dtype=bool)
+        previous = np.zeros(n, dtype=np.int64)
+        for i in range(n):
+            a = int(arts[i])
+            if a != current:
+                current, stock, held = a, int(stock0[i]), {}
+            d = int(docs[i])
+            p = held.get(d, int(prev0[i])) if known[i] else 0
+            previous[i] = p
+            q = int(qty[i])
+            ok = q <= stock + p
+            if ok:
+                accepted[i] = True
+                stock += p - q
             if known[i]:
-                held[int(docs[i])] = q
-    return pd.DataFrame({
-        "article": pdf["article"].to_numpy(dtype=np.int64),
-        "seq": seqs,
-        "accepted": accepted,
-        "previous": previous,
-    })
-
-
-def _walk_once(cands: DataFrame) -> DataFrame:
-    cols = ["article", "seq", "doc_key", "doc_known", "rent_quantity", "stock0", "prev0"]
-    return cands.select(*cols).groupBy("article").applyInPandas(_walk_article, WALK_SCHEMA)
-
-
-def _chunk_column(bounds: list[int]) -> Column:
-    chunk = F.lit(len(bounds))
-    for i in reversed(range(len(bounds))):
-        chunk = F.when(F.col("seq") <= F.lit(bounds[i]), F.lit(i)).otherwise(chunk)
-    return chunk
-
-
-def _seq_bounds(cands: DataFrame, max_group_rows: int, biggest: int) -> list[int]:
-    """Upper seq bounds of consecutive ranges holding at most ``max_group_rows`` rows per article."""
-    pieces = math.ceil(biggest / max_group_rows)
-    while True:
-        probs = [i / pieces for i in range(1, pieces)]
-        bounds = sorted(set(cands.agg(F.percentile_approx("seq", probs, 100_000)).first()[0]))
-        worst = (cands.groupBy(_chunk_column(bounds).alias("_chunk"), "article").count()
-                 .agg(F.max("count")).first()[0])
-        if worst <= max_group_rows:
-            return bounds
-        pieces *= 2
+                if last[i]:
+                    held.pop(d, None)
+                else:
+                    held[d] = q if ok else p
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(dtype=np.int64), "accepted": accepted,
+                            "previous": previous})
 
 
-def walk_stock(cands: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def walk_stock(cands: DataFrame) -> DataFrame:
     """Accept or refuse line requests in seq order per article.
 
     ``cands`` holds requests that only the stock check can still refuse, with
     ``stock0`` (article stock before the feed), ``prev0`` (quantity the document held
     before the feed), ``doc_key``/``doc_known`` (a NULL document never matches).
-    Returns ``article, seq, accepted, previous`` where ``previous`` is the quantity
-    the document held just before that request.
+    Requests are hash-partitioned by article and sorted by (article, seq) within each
+    partition (an external sort that spills), then streamed through one pass; no
+    article's requests are ever held in memory at once.  Returns ``seq, accepted,
+    previous`` where ``previous`` is the quantity the document held just before.
     """
-    spark = cands.sparkSession
-    biggest = cands.groupBy("article").count().agg(F.max("count")).first()[0]
-    if not biggest:
-        return spark.createDataFrame([], WALK_SCHEMA)
-    if biggest <= max_group_rows:
-        return _walk_once(cands)
-    bounds = _seq_bounds(cands, max_group_rows, biggest)
-    chunked = cands.withColumn("_chunk", _chunk_column(bounds))
-    done: DataFrame | None = None
-    for chunk in range(len(bounds) + 1):
-        part = chunked.where(F.col("_chunk") == chunk).drop("_chunk")
-        if done is not None:
-            taken = done.where("accepted")
-            stock_delta = taken.groupBy("article").agg(
-                F.sum(F.col("previous") - F.col("rent_quantity")).alias("_delta"))
-            holdings = taken.where("doc_known").groupBy("doc_key", "article").agg(
-                F.max_by("rent_quantity", "seq").alias("_held"))
-            part = (
-                part.join(stock_delta, on="article", how="left")
-                .withColumn("stock0", F.col("stock0") + F.coalesce(F.col("_delta"), F.lit(0)))
-                .join(holdings.withColumn("doc_known", F.lit(True)), on=["doc_key", "doc_known", "article"],
-                      how="left")
-                .withColumn("prev0", F.coalesce(F.col("_held").cast("long"), F.col("prev0")))
-                .drop("_delta", "_held")
-            )
-        walked = _walk_once(part).join(
-            part.select("seq", "doc_key", "doc_known", "rent_quantity"), on="seq", how="inner")
-        done = walked if done is None else done.unionByName(walked)
-        done = done.checkpoint()
-    return done.select("article", "seq", "accepted", "previous")
+    pair_last = cands.where("doc_known").groupBy("doc_key", "article").agg(F.max("seq").alias("_last_seq"))
+    marked = cands.join(pair_last, on=["doc_key", "article"], how="left").withColumn(
+        "last_for_pair", F.coalesce(F.col("seq") == F.col("_last_seq"), F.lit(True)))
+    cols = ["article", "seq", "doc_key", "doc_known", "last_for_pair", "rent_quantity", "stock0", "prev0"]
+    return (marked.select(*cols).repartition("article").sortWithinPartitions("article", "seq")
+            .mapInPandas(_walk_partition, WALK_SCHEMA))
 
 
 # ---------------------------------------------------------------------------
@@ -257,7 +213,7 @@ def _payment_inputs(db: Db, payments: DataFrame, state: DataFrame) -> DataFrame:
 # Rounds
 
 
-def _line_round(inputs: DataFrame, paid_in_feed: DataFrame | None, max_group_rows: int) -> DataFrame:
+def _line_round(inputs: DataFrame, paid_in_feed: DataFrame | None) -> DataFrame:
     """Statuses of all line requests given the payments accepted earlier in the feed."""
     x = inputs
     if paid_in_feed is not None:
@@ -267,7 +223,7 @@ def _line_round(inputs: DataFrame, paid_in_feed: DataFrame | None, max_group_row
         paid_now = F.col("stored_paid")
     x = x.withColumn("_pre", F.when(paid_now, F.lit(ALREADY_PAID))
                      .when(F.col("rent_quantity").isNull() | F.col("stock0").isNull(), F.lit(OUT_OF_STOCK)))
-    walked = walk_stock(x.where(F.col("_pre").isNull()), max_group_rows)
+    walked = walk_stock(x.where(F.col("_pre").isNull()))
     out = x.join(walked.select("seq", "accepted", "previous"), on="seq", how="left")
     return out.withColumn(
         "status",
@@ -365,7 +321,7 @@ def changed_tables(db: Db, pay_out: DataFrame | None, lines_out: DataFrame | Non
 
 
 def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.datetime | None = None,
-         max_rounds: int = DEFAULT_MAX_ROUNDS, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> Posting:
+         max_rounds: int = DEFAULT_MAX_ROUNDS) -> Posting:
     """Post distinct payment and/or line requests (one row per seq) as one serial feed."""
     state = document_state(db)
     pay_in = _payment_inputs(db, payments, state).checkpoint() if payments is not None else None
@@ -376,12 +332,12 @@ def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.
         pay_out = _payment_round(pay_in, None).checkpoint()
         rounds = 1
     elif pay_in is None:
-        lines_out = _line_round(line_in, None, max_group_rows).checkpoint()
+        lines_out = _line_round(line_in, None).checkpoint()
         rounds = 1
     else:
         paid_in_feed = pay_in.sparkSession.createDataFrame([], f"{DOC} long, pay_seq long")
         for rounds in range(1, max_rounds + 1):
-            lines_out = _line_round(line_in, paid_in_feed, max_group_rows).checkpoint()
+            lines_out = _line_round(line_in, paid_in_feed).checkpoint()
             pay_out = _payment_round(pay_in, _line_events(lines_out)).checkpoint()
             accepted = _accepted_payments(pay_out).checkpoint()
             if _same(accepted, paid_in_feed):
@@ -418,17 +374,16 @@ def post_payments(db: Db, as_of: dt.datetime | None = None) -> Posting:
     return posting
 
 
-def post_lines(db: Db, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> Posting:
+def post_lines(db: Db) -> Posting:
     """Post the line feed: one status per distinct seq, plus the new product and rent_line tables."""
-    posting = post(db, None, distinct_lines(db["line_request"]), None, max_group_rows=max_group_rows)
+    posting = post(db, None, distinct_lines(db["line_request"]), None)
     posting.outcomes = posting.outcomes.select("seq", DOC, "article", "rent_quantity", "status")
     return posting
 
 
-def post_ledger(db: Db, as_of: dt.datetime | None = None, max_rounds: int = DEFAULT_MAX_ROUNDS,
-                max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> Posting:
+def post_ledger(db: Db, as_of: dt.datetime | None = None, max_rounds: int = DEFAULT_MAX_ROUNDS) -> Posting:
     """Post both feeds as one mixed feed ordered by seq."""
     posting = post(db, distinct_payments(db["payment_request"]), distinct_lines(db["line_request"]), as_of,
-                   max_rounds=max_rounds, max_group_rows=max_group_rows)
+                   max_rounds=max_rounds)
     posting.outcomes = posting.outcomes.select(*LEDGER_FIELDS)
     return posting

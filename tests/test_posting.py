@@ -47,11 +47,16 @@ def test_lines_match_serial_model(spark, sf001):
     assert sorted(unknown, key=repr) == sorted(extra, key=repr)
 
 
-def test_lines_in_seq_ranges_equal_one_pass(spark, sf001):
+def test_lines_walk_across_small_batches(spark, sf001):
+    """An article's requests spread over many Arrow batches give the same statuses."""
     db = load_tables(spark, sf001)
     one = _statuses(posting.post_lines(db).outcomes, "line")
-    ranged = posting.post_lines(db, max_group_rows=150)
-    assert _statuses(ranged.outcomes, "line") == one
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        small = _statuses(posting.post_lines(db).outcomes, "line")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert small == one
 
 
 def test_ledger_matches_serial_model(spark, sf001, ledger_model):
