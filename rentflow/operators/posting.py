@@ -260,7 +260,8 @@ def _payment_round(inputs: DataFrame, events: DataFrame | None) -> DataFrame:
         timeline = relevant.select(DOC, "seq", "d_sum", "d_cnt", F.lit(False).alias("_is_pay")).unionByName(
             cands.select(DOC, "seq", F.lit(0).cast(MONEY_SUM).alias("d_sum"), F.lit(0).cast("long").alias("d_cnt"),
                          F.lit(True).alias("_is_pay")))
-        w = Window.partitionBy(DOC).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w = Window.partitionBy(DOC).orderBy("seq", "_is_pay").rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
         timeline = timeline.withColumn("_cum_sum", F.sum("d_sum").over(w)) \
             .withColumn("_cum_cnt", F.sum("d_cnt").over(w)).where("_is_pay")
         cands = cands.join(timeline.select("seq", "_cum_sum", "_cum_cnt"), on="seq", how="left").withColumn(
