@@ -159,3 +159,11 @@ def test_small_ledger(spark):
     got = posting.post_ledger(db.replace(line_request=lines, payment_request=pays), AS_OF)
     statuses = [r["status"] for r in got.outcomes.orderBy("seq").collect()]
     assert statuses == ["ACCEPTED", "ACCEPTED", "ALREADY_PAID", "ACCEPTED", "WRONG_AMOUNT", "ACCEPTED"]
+
+
+def test_ledger_on_odd_rows_matches_serial_model(spark, odd):
+    want, stock, _lines, paid, _extra = serial_post(odd)
+    got = posting.post_ledger(load_tables(spark, odd))
+    assert _statuses(got.outcomes) == want
+    assert {r["article"]: r["quantity"] for r in got.tables["product"].collect()} == stock
+    assert {r[0] for r in got.tables["payment"].select("number_rent_doc").collect()} == paid
