@@ -284,9 +284,49 @@ def _accepted_payments(pay_out: DataFrame) -> DataFrame:
     return pay_out.where(F.col("status") == ACCEPTED).select(DOC, F.col("seq").alias("pay_seq"))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    cols = [DOC, "pay_seq"]
-    return a.join(b, on=cols, how="left_anti").isEmpty() and b.join(a, on=cols, how="left_anti").isEmpty()
+def _changed_docs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Documents whose accepted payment (its seq, or whether there is one) differs."""
+    b = before.select(DOC, F.col("pay_seq").alias("_before"))
+    a = after.select(DOC, F.col("pay_seq").alias("_after"))
+    return b.join(a, on=DOC, how="full").where(~F.col("_before").eqNullSafe(F.col("_after"))).select(DOC)
+
+
+def _fixed_point(line_in: DataFrame, pay_in: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame, int]:
+    """Alternate the line and payment rules until the accepted payments stop changing.
+
+    The first round walks every line assuming no payment in the feed.  Later rounds
+    redo only what a changed payment can reach: the articles with a line request on
+    a changed document (all of their requests, since stock links them) and the
+    payments of documents with a line request in those articles.  Everything else
+    keeps its earlier decision, which cannot have changed.
+    """
+    spark = line_in.sparkSession
+    before = spark.createDataFrame([], f"{DOC} long, pay_seq long")
+    lines_out = _line_round(line_in, before).checkpoint()
+    pay_out = _payment_round(pay_in, _line_events(lines_out)).checkpoint()
+    paid = _accepted_payments(pay_out).checkpoint()
+    rounds = 1
+    while True:
+        changed = _changed_docs(before, paid).checkpoint()
+        if changed.isEmpty():
+            return lines_out, pay_out, rounds
+        if rounds >= max_rounds:
+            raise RuntimeError(f"posting did not reach a fixed point within {max_rounds} rounds")
+        rounds += 1
+        articles = line_in.join(changed, on=DOC, how="left_semi").where(F.col("article").isNotNull()) \
+            .select("article").distinct().withColumn("_by_article", F.lit(True))
+        redo = (line_in.join(articles, on="article", how="left")
+                .join(changed.withColumn("_by_doc", F.lit(True)), on=DOC, how="left")
+                .where(F.col("_by_article") | F.col("_by_doc"))
+                .drop("_by_article", "_by_doc")).checkpoint()
+        redone = _line_round(redo, paid)
+        lines_out = lines_out.join(redo.select("seq"), on="seq", how="left_anti") \
+            .unionByName(redone).checkpoint()
+        docs = redo.where(F.col(DOC).isNotNull()).select(DOC).distinct()
+        events = _line_events(lines_out.join(docs, on=DOC, how="left_semi"))
+        repaid = _payment_round(pay_in.join(docs, on=DOC, how="left_semi"), events)
+        pay_out = pay_out.join(docs, on=DOC, how="left_anti").unionByName(repaid).checkpoint()
+        before, paid = paid, _accepted_payments(pay_out).checkpoint()
 
 
 # ---------------------------------------------------------------------------
@@ -336,16 +376,7 @@ def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.
         lines_out = _line_round(line_in, None).checkpoint()
         rounds = 1
     else:
-        paid_in_feed = pay_in.sparkSession.createDataFrame([], f"{DOC} long, pay_seq long")
-        for rounds in range(1, max_rounds + 1):
-            lines_out = _line_round(line_in, paid_in_feed).checkpoint()
-            pay_out = _payment_round(pay_in, _line_events(lines_out)).checkpoint()
-            accepted = _accepted_payments(pay_out).checkpoint()
-            if _same(accepted, paid_in_feed):
-                break
-            paid_in_feed = accepted
-        else:
-            raise RuntimeError(f"posting did not reach a fixed point within {max_rounds} rounds")
+        lines_out, pay_out, rounds = _fixed_point(line_in, pay_in, max_rounds)
     outcomes = _outcomes(pay_out, lines_out)
     return Posting(outcomes, changed_tables(db, pay_out, lines_out, as_of), rounds)
 
