@@ -410,3 +410,8 @@ def forecast_article_demand(spark: SparkSession, path: str, horizon_weeks: int =
 def payment_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
     """How unusual each recorded payment and payment request looks."""
     return models.payment_anomaly_scores(_db(spark, path))
+
+
+def renter_late_history(spark: SparkSession, path: str) -> DataFrame:
+    """Returned documents, late returns and days late per renter."""
+    return activity.renter_late_history(_db(spark, path))

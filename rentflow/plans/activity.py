@@ -384,3 +384,40 @@ WITH c AS (SELECT r.id, CAST(COUNT(d.number_rent_doc) AS BIGINT) AS documents
            FROM renter r LEFT JOIN rent_doc d ON d.id = r.id GROUP BY r.id)
 SELECT id, documents, CAST(DENSE_RANK() OVER (ORDER BY documents DESC) AS BIGINT) AS dense_rank FROM c
 """
+
+
+def renter_late_history(db: Db) -> DataFrame:
+    """Per renter: returned documents, late returns, calendar days late in total and the late share.
+
+    A returned document counts when it has an issue time, a return time and agreed
+    days; it is late when returned after its due time.  Renters without returns
+    get zeros and a NULL share.  Useful before issuing goods to a renter.
+    """
+    docs = db["rent_doc"].where(
+        F.col("date_leave").isNotNull() & F.col("date_return").isNotNull() & F.col("time_for_rent").isNotNull()
+    ).select("id", (F.col("date_return") > due_time()).alias("_late"),
+             late_days(due_time(), F.col("date_return")).alias("_days"))
+    per_renter = docs.groupBy("id").agg(
+        F.count(F.lit(1)).alias("returned"),
+        F.count(F.when(F.col("_late"), 1)).alias("late"),
+        F.sum(F.when(F.col("_late"), F.col("_days")).otherwise(F.lit(0))).alias("late_days"))
+    out = db["renter"].select("id").join(per_renter, on="id", how="left").select(
+        "id",
+        F.coalesce(F.col("returned"), F.lit(0)).cast("long").alias("returned"),
+        F.coalesce(F.col("late"), F.lit(0)).cast("long").alias("late"),
+        F.coalesce(F.col("late_days"), F.lit(0)).cast("long").alias("late_days"))
+    return out.withColumn(
+        "late_rate", F.when(F.col("returned") > 0, F.col("late").cast("double") / F.col("returned").cast("double")))
+
+
+RENTER_LATE_HISTORY_SQL = """
+WITH x AS (SELECT id, date_return > date_leave + to_days(time_for_rent) AS late,
+                  date_diff('day', date_leave + to_days(time_for_rent), date_return) AS days
+           FROM rent_doc WHERE date_leave IS NOT NULL AND date_return IS NOT NULL AND time_for_rent IS NOT NULL),
+g AS (SELECT id, COUNT(*) AS returned, COUNT(*) FILTER (WHERE late) AS late,
+             SUM(CASE WHEN late THEN days ELSE 0 END) AS late_days FROM x GROUP BY id)
+SELECT r.id, CAST(COALESCE(g.returned, 0) AS BIGINT) AS returned, CAST(COALESCE(g.late, 0) AS BIGINT) AS late,
+       CAST(COALESCE(g.late_days, 0) AS BIGINT) AS late_days,
+       CASE WHEN COALESCE(g.returned, 0) > 0 THEN CAST(g.late AS DOUBLE) / g.returned END AS late_rate
+FROM renter r LEFT JOIN g ON g.id = r.id
+"""

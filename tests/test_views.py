@@ -45,6 +45,7 @@ CASES = [
     ("top_products_by_revenue", activity.TOP_PRODUCTS_BY_REVENUE_SQL),
     ("top_renters_by_penalty", activity.TOP_RENTERS_BY_PENALTY_SQL),
     ("rank_renters_by_documents", activity.RANK_RENTERS_BY_DOCUMENTS_SQL),
+    ("renter_late_history", activity.RENTER_LATE_HISTORY_SQL),
 ]
 
 
