@@ -4,12 +4,30 @@ from rentflow.functions.rental import (
     DEFAULT_AS_OF,
     as_of_literal,
     due_time,
+    end_time,
     int_avg,
     is_out,
     is_overdue,
     late_days,
     late_penalty,
     long_label,
+    money_sum,
     short_article,
     short_label,
 )
+
+__all__ = [
+    "DEFAULT_AS_OF",
+    "as_of_literal",
+    "due_time",
+    "end_time",
+    "int_avg",
+    "is_out",
+    "is_overdue",
+    "late_days",
+    "late_penalty",
+    "long_label",
+    "money_sum",
+    "short_article",
+    "short_label",
+]

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.functions.rental import (
-    as_of_literal,
     due_time,
     end_time,
     int_avg,
