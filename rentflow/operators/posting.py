@@ -106,35 +106,37 @@ def _walk_partition(batches):
     stock = 0
     held: dict[int, int] = {}
     for pdf in batches:
-        arts = pdf["article"].to_numpy(dtype=np.int64)
-        docs = pdf["doc_key"].to_numpy(dtype=np.int64)
-        known = pdf["doc_known"].to_numpy(dtype=bool)
-        last = pdf["last_for_pair"].to_numpy(dtype=bool)
-        qty = pdf["rent_quantity"].to_numpy(dtype=np.int64)
-        prev0 = pdf["prev0"].to_numpy(dtype=np.int64)
-        stock0 = pdf["stock0"].to_numpy(dtype=np.int64)
-        n = len(pdf)
-        accepted = np.zeros(n, dtype=bool)
-        previous = np.zeros(n, dtype=np.int64)
+        arts = pdf["article"].to_numpy(dtype=np.int64).tolist()
+        docs = pdf["doc_key"].to_numpy(dtype=np.int64).tolist()
+        known = pdf["doc_known"].to_numpy(dtype=bool).tolist()
+        last = pdf["last_for_pair"].to_numpy(dtype=bool).tolist()
+        qty = pdf["rent_quantity"].to_numpy(dtype=np.int64).tolist()
+        prev0 = pdf["prev0"].to_numpy(dtype=np.int64).tolist()
+        stock0 = pdf["stock0"].to_numpy(dtype=np.int64).tolist()
+        n = len(arts)
+        accepted = [False] * n
+        previous = [0] * n
         for i in range(n):
-            a = int(arts[i])
+            a = arts[i]
             if a != current:
-                current, stock, held = a, int(stock0[i]), {}
-            d = int(docs[i])
-            p = held.get(d, int(prev0[i])) if known[i] else 0
+                current, stock, held = a, stock0[i], {}
+            d = docs[i]
+            k = known[i]
+            p = held.get(d, prev0[i]) if k else 0
             previous[i] = p
-            q = int(qty[i])
+            q = qty[i]
             ok = q <= stock + p
             if ok:
                 accepted[i] = True
                 stock += p - q
-            if known[i]:
+            if k:
                 if last[i]:
                     held.pop(d, None)
                 else:
                     held[d] = q if ok else p
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(dtype=np.int64), "accepted": accepted,
-                            "previous": previous})
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(dtype=np.int64),
+                            "accepted": np.array(accepted, dtype=bool),
+                            "previous": np.array(previous, dtype=np.int64)})
 
 
 def walk_stock(cands: DataFrame) -> DataFrame:
