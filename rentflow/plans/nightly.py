@@ -52,3 +52,20 @@ def nightly_reports(db: Db, out: str, as_of: dt.datetime | None = None) -> DataF
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def _count(sql: str) -> str:
+    return f"CAST((SELECT COUNT(*) FROM ({sql}) r) AS BIGINT)"
+
+
+# Reference SQL for DuckDB: rows each report writes, at the default report time.
+NIGHTLY_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, {_count(sql)} AS row_count"
+    for name, sql in (
+        ("report_product_rentals", reports.PRODUCT_RENTALS_SQL),
+        ("report_renter_accounts", reports.RENTER_ACCOUNTS_SQL),
+        ("report_top_products", reports.TOP_PRODUCTS_SQL),
+        ("report_top_renters", reports.TOP_RENTERS_SQL),
+        ("report_top_categories", reports.TOP_CATEGORIES_SQL),
+    )
+)

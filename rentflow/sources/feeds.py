@@ -76,3 +76,19 @@ def mixed_feed(db: Db) -> DataFrame:
         "seq", F.lit("line").alias("kind"), "number_rent_doc", "article", "rent_quantity",
         F.lit(None).cast("int").alias("pay_type"), F.lit(None).cast("decimal(19,4)").alias("paid_sum"))
     return pay.unionByName(line)
+
+
+# Reference SQL for DuckDB: per feed, rows read, distinct requests, quarantined and kept.
+CLEAN_REQUEST_FEED_SQL = """
+WITH p AS (SELECT seq, COUNT(*) AS n FROM payment_request GROUP BY seq),
+l AS (SELECT seq, COUNT(*) AS n, BOOL_OR(article IS NULL) AS no_article FROM line_request GROUP BY seq),
+pq AS (SELECT p.*, p.seq IN (SELECT seq FROM l) AS bad FROM p),
+lq AS (SELECT l.*, (l.seq IN (SELECT seq FROM p) OR l.no_article) AS bad FROM l)
+SELECT 'payment_request' AS source, CAST(SUM(n) AS BIGINT) AS rows_read, CAST(COUNT(*) AS BIGINT) AS distinct_requests,
+       CAST(COUNT(*) FILTER (WHERE bad) AS BIGINT) AS quarantined, CAST(COUNT(*) FILTER (WHERE NOT bad) AS BIGINT) AS kept
+FROM pq
+UNION ALL
+SELECT 'line_request', CAST(SUM(n) AS BIGINT), CAST(COUNT(*) AS BIGINT),
+       CAST(COUNT(*) FILTER (WHERE bad) AS BIGINT), CAST(COUNT(*) FILTER (WHERE NOT bad) AS BIGINT)
+FROM lq
+"""

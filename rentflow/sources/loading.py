@@ -74,3 +74,15 @@ def load_rental_tables(spark: SparkSession, source: str, out: str) -> tuple[str,
         F.col("rows_quarantined").cast("long").alias("rows_quarantined"),
     )
     return run, result
+
+
+def _key_check_sql(name: str, keys: tuple[str, ...]) -> str:
+    null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_read, "
+            f"CAST(COUNT(*) FILTER (WHERE NOT bad) AS BIGINT) AS rows_kept, "
+            f"CAST(COUNT(*) FILTER (WHERE bad) AS BIGINT) AS rows_quarantined "
+            f"FROM (SELECT ({null_key} OR COUNT(*) OVER (PARTITION BY {', '.join(keys)}) > 1) AS bad FROM {name})")
+
+
+# Reference SQL for DuckDB: rows read, kept and quarantined per table by the key rules.
+LOAD_COUNTS_SQL = "\nUNION ALL\n".join(_key_check_sql(name, KEYS[name]) for name in RENTAL_TABLES)

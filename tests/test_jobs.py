@@ -88,3 +88,14 @@ def test_refusal_summary_and_stock_reconciliation(spark, sf0001):
     rec = jobs.stock_reconciliation(spark, sf0001)
     assert rec.count() == con.execute("SELECT COUNT(*) FROM product WHERE quantity IS NOT NULL").fetchall()[0][0]
     assert rec.where(~F.col("balanced")).isEmpty()
+
+
+def test_writing_jobs_match_their_count_sql(spark, odd):
+    from rentflow.plans.nightly import NIGHTLY_COUNTS_SQL
+    from rentflow.sources.feeds import CLEAN_REQUEST_FEED_SQL
+    from rentflow.sources.loading import LOAD_COUNTS_SQL
+    from tests.helpers import assert_same
+    con = duck(odd)
+    assert_same(jobs.load_rental_tables(spark, odd, tempfile.mkdtemp()), con, LOAD_COUNTS_SQL)
+    assert_same(jobs.clean_request_feed(spark, odd, tempfile.mkdtemp()), con, CLEAN_REQUEST_FEED_SQL)
+    assert_same(jobs.nightly_reports(spark, odd, tempfile.mkdtemp()), con, NIGHTLY_COUNTS_SQL)
