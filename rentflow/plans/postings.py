@@ -85,3 +85,30 @@ def stock_reconciliation(db: Db, after: Mapping[str, DataFrame]) -> DataFrame:
     return before.join(after_totals, on="article", how="left").select(
         "article", "before_total", "after_total",
         F.coalesce(F.col("before_total") == F.col("after_total"), F.lit(False)).alias("balanced"))
+
+
+# Reference SQL for DuckDB: the payment feed's statuses in closed form.  Without line
+# changes in the feed, a document's first valid request (existing, unpaid, exact amount)
+# is accepted, later ones are already paid and earlier ones keep their own refusal.
+POST_PAYMENTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, number_rent_doc, pay_type, paid_sum FROM payment_request),
+due AS (SELECT number_rent_doc, SUM(price) AS due FROM rent_line GROUP BY number_rent_doc),
+x AS (SELECT r.*, due.due,
+             EXISTS (SELECT 1 FROM payment p WHERE p.number_rent_doc = r.number_rent_doc) AS stored_paid,
+             EXISTS (SELECT 1 FROM rent_doc d WHERE d.number_rent_doc = r.number_rent_doc) AS doc_exists
+      FROM r LEFT JOIN due ON due.number_rent_doc = r.number_rent_doc),
+f AS (SELECT number_rent_doc, MIN(seq) AS first_valid FROM x
+      WHERE NOT stored_paid AND doc_exists AND paid_sum = due GROUP BY number_rent_doc)
+SELECT x.seq, x.number_rent_doc, x.pay_type, x.paid_sum,
+       CASE WHEN x.stored_paid THEN 'ALREADY_PAID'
+            WHEN NOT x.doc_exists THEN 'NO_DOCUMENT'
+            WHEN x.seq = f.first_valid THEN 'ACCEPTED'
+            WHEN x.seq > f.first_valid THEN 'ALREADY_PAID'
+            ELSE 'WRONG_AMOUNT' END AS status
+FROM x LEFT JOIN f ON f.number_rent_doc = x.number_rent_doc
+"""
+
+POST_PAYMENTS_ALL_OR_NOTHING_SQL = f"""
+WITH s AS ({POST_PAYMENTS_SQL})
+SELECT seq, number_rent_doc, paid_sum, status, BOOL_AND(status = 'ACCEPTED') OVER () AS committed FROM s
+"""

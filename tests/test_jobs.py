@@ -99,3 +99,12 @@ def test_writing_jobs_match_their_count_sql(spark, odd):
     assert_same(jobs.load_rental_tables(spark, odd, tempfile.mkdtemp()), con, LOAD_COUNTS_SQL)
     assert_same(jobs.clean_request_feed(spark, odd, tempfile.mkdtemp()), con, CLEAN_REQUEST_FEED_SQL)
     assert_same(jobs.nightly_reports(spark, odd, tempfile.mkdtemp()), con, NIGHTLY_COUNTS_SQL)
+
+
+def test_payment_posting_matches_closed_form_sql(spark, sf001):
+    from rentflow.plans.postings import POST_PAYMENTS_ALL_OR_NOTHING_SQL, POST_PAYMENTS_SQL
+    from tests.helpers import assert_same
+    con = duck(sf001)
+    assert_same(jobs.post_payments(spark, sf001, tempfile.mkdtemp()), con, POST_PAYMENTS_SQL)
+    assert_same(jobs.post_payments_all_or_nothing(spark, sf001, tempfile.mkdtemp()), con,
+                POST_PAYMENTS_ALL_OR_NOTHING_SQL)
