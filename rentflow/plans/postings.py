@@ -112,3 +112,83 @@ POST_PAYMENTS_ALL_OR_NOTHING_SQL = f"""
 WITH s AS ({POST_PAYMENTS_SQL})
 SELECT seq, number_rent_doc, paid_sum, status, BOOL_AND(status = 'ACCEPTED') OVER () AS committed FROM s
 """
+
+
+# Reference SQL for DuckDB: the line feed walked one request per article per recursion
+# step, carrying the article's stock and a map of what each document holds.
+LINE_WALK_CTES = """
+WITH RECURSIVE
+req AS (SELECT DISTINCT seq, number_rent_doc, article, rent_quantity FROM line_request),
+x AS (
+  SELECT r.seq, r.number_rent_doc, r.article, r.rent_quantity,
+         EXISTS (SELECT 1 FROM payment p WHERE p.number_rent_doc = r.number_rent_doc) AS paid,
+         CAST(pr.quantity AS BIGINT) AS stock0,
+         CAST(COALESCE(l.rent_quantity, 0) AS BIGINT) AS prev0
+  FROM req r
+  LEFT JOIN product pr ON pr.article = r.article
+  LEFT JOIN rent_line l ON l.number_rent_doc = r.number_rent_doc AND l.article = r.article),
+w AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY article ORDER BY seq) AS rn
+      FROM x WHERE NOT paid AND rent_quantity IS NOT NULL AND stock0 IS NOT NULL),
+walk(article, rn, seq, stock, held, ok, prev) AS (
+  SELECT article, CAST(0 AS BIGINT), CAST(NULL AS BIGINT), MIN(stock0), MAP {}::MAP(BIGINT, BIGINT),
+         CAST(NULL AS BOOLEAN), CAST(NULL AS BIGINT)
+  FROM w GROUP BY article
+  UNION ALL
+  SELECT article, rn, seq,
+         CASE WHEN ok THEN stock + p - rent_quantity ELSE stock END,
+         CASE WHEN ok AND number_rent_doc IS NOT NULL
+              THEN map_concat(held, MAP {number_rent_doc: CAST(rent_quantity AS BIGINT)}) ELSE held END,
+         ok, p
+  FROM (SELECT *, rent_quantity <= stock + p AS ok
+        FROM (SELECT w.article, w.rn, w.seq, w.number_rent_doc, w.rent_quantity, walk.stock, walk.held,
+                     CASE WHEN w.number_rent_doc IS NULL THEN 0
+                          ELSE COALESCE(walk.held[w.number_rent_doc], w.prev0) END AS p
+              FROM walk JOIN w ON w.article = walk.article AND w.rn = walk.rn + 1))),
+outcome AS (
+  SELECT x.seq, x.number_rent_doc, x.article, x.rent_quantity, walk.prev AS previous,
+         CASE WHEN x.paid THEN 'ALREADY_PAID' WHEN walk.ok THEN 'ACCEPTED' ELSE 'OUT_OF_STOCK' END AS status
+  FROM x LEFT JOIN walk ON walk.seq = x.seq AND walk.rn > 0),
+final_stock AS (
+  SELECT p.article, CASE WHEN p.quantity IS NULL THEN NULL
+                         ELSE p.quantity + COALESCE(d.delta, 0) END AS quantity
+  FROM product p LEFT JOIN (SELECT article, SUM(previous - rent_quantity) AS delta FROM outcome
+                            WHERE status = 'ACCEPTED' GROUP BY article) d ON d.article = p.article),
+last_change AS (
+  SELECT number_rent_doc, article, arg_max(rent_quantity, seq) AS rent_quantity FROM outcome
+  WHERE status = 'ACCEPTED' AND number_rent_doc IS NOT NULL GROUP BY number_rent_doc, article),
+final_lines AS (
+  SELECT l.number_rent_doc, l.article, l.rent_quantity FROM rent_line l
+  WHERE NOT EXISTS (SELECT 1 FROM last_change c WHERE c.number_rent_doc = l.number_rent_doc
+                    AND c.article = l.article)
+  UNION ALL SELECT number_rent_doc, article, rent_quantity FROM last_change
+  UNION ALL SELECT number_rent_doc, article, rent_quantity FROM outcome
+            WHERE status = 'ACCEPTED' AND number_rent_doc IS NULL)
+"""
+
+POST_LINES_SQL = LINE_WALK_CTES + """
+SELECT seq, number_rent_doc, article, rent_quantity, status FROM outcome
+"""
+
+POST_LINES_ALL_OR_NOTHING_SQL = LINE_WALK_CTES + """
+SELECT seq, number_rent_doc, article, rent_quantity, status, BOOL_AND(status = 'ACCEPTED') OVER () AS committed
+FROM outcome
+"""
+
+STOCK_LEVELS_SQL = LINE_WALK_CTES + """
+SELECT s.article, CAST(s.quantity AS INTEGER) AS quantity,
+       CAST(COALESCE((SELECT SUM(f.rent_quantity) FROM final_lines f WHERE f.article = s.article), 0) AS BIGINT)
+         AS reserved
+FROM final_stock s
+"""
+
+STOCK_RECONCILIATION_SQL = LINE_WALK_CTES + """
+SELECT p.article,
+       CAST(p.quantity + COALESCE((SELECT SUM(l.rent_quantity) FROM rent_line l WHERE l.article = p.article), 0)
+            AS BIGINT) AS before_total,
+       CAST(s.quantity + COALESCE((SELECT SUM(f.rent_quantity) FROM final_lines f WHERE f.article = p.article), 0)
+            AS BIGINT) AS after_total,
+       p.quantity + COALESCE((SELECT SUM(l.rent_quantity) FROM rent_line l WHERE l.article = p.article), 0)
+         = s.quantity + COALESCE((SELECT SUM(f.rent_quantity) FROM final_lines f WHERE f.article = p.article), 0)
+         AS balanced
+FROM product p JOIN final_stock s ON s.article = p.article WHERE p.quantity IS NOT NULL
+"""

@@ -108,3 +108,14 @@ def test_payment_posting_matches_closed_form_sql(spark, sf001):
     assert_same(jobs.post_payments(spark, sf001, tempfile.mkdtemp()), con, POST_PAYMENTS_SQL)
     assert_same(jobs.post_payments_all_or_nothing(spark, sf001, tempfile.mkdtemp()), con,
                 POST_PAYMENTS_ALL_OR_NOTHING_SQL)
+
+
+def test_line_posting_matches_recursive_sql(spark, sf001):
+    from rentflow.plans.postings import (POST_LINES_ALL_OR_NOTHING_SQL, POST_LINES_SQL, STOCK_LEVELS_SQL,
+                                         STOCK_RECONCILIATION_SQL)
+    from tests.helpers import assert_same
+    con = duck(sf001)
+    assert_same(jobs.post_lines(spark, sf001, tempfile.mkdtemp()), con, POST_LINES_SQL)
+    assert_same(jobs.post_lines_all_or_nothing(spark, sf001, tempfile.mkdtemp()), con, POST_LINES_ALL_OR_NOTHING_SQL)
+    assert_same(jobs.stock_reconciliation(spark, sf001), con, STOCK_RECONCILIATION_SQL)
+    assert_same(jobs.stream_stock_levels(spark, sf001), con, STOCK_LEVELS_SQL)
