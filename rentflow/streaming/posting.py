@@ -56,6 +56,31 @@ def _as_requests(stream: DataFrame, kind: str) -> DataFrame:
         F.lit(None).cast("int").alias("pay_type"), F.lit(None).cast(MONEY).alias("paid_sum"))
 
 
+def write_changes(current: Tables, written: DataFrame, attempt: str, kinds: tuple[str, ...],
+                  as_of: dt.datetime) -> None:
+    """Write the rows a micro-batch changes: new payments, stamped documents, stock and lines."""
+    accepted = written.where(F.col("status") == posting.ACCEPTED)
+    stamp = F.lit(as_of).cast("timestamp_ntz")
+    if "payment" in kinds:
+        pays = accepted.where(F.col("kind") == "payment")
+        pays.select(DOC, "pay_type", stamp.alias("date_paid"), "paid_sum") \
+            .write.mode("errorifexists").parquet(f"{attempt}/payment_added")
+        pays.select(DOC, stamp.alias("date_paid")).write.mode("errorifexists").parquet(f"{attempt}/rent_doc_paid")
+    if "line" in kinds:
+        lines = accepted.where(F.col("kind") == "line")
+        delta = lines.groupBy("article").agg(F.sum(F.col("previous") - F.col("rent_quantity")).alias("_delta"))
+        current["product"].select("article", "quantity").join(delta, on="article", how="inner").select(
+            "article", (F.col("quantity") + F.col("_delta")).cast("int").alias("quantity")
+        ).write.mode("errorifexists").parquet(f"{attempt}/product_stock")
+        last = lines.where(F.col(DOC).isNotNull()).groupBy(DOC, "article").agg(
+            F.max_by(F.struct("rent_quantity", "unit_price"), "seq").alias("_last")).select(
+            DOC, "article", F.col("_last.rent_quantity").alias("rent_quantity"),
+            (F.col("_last.rent_quantity") * F.col("_last.unit_price")).cast(MONEY).alias("price"))
+        no_doc = lines.where(F.col(DOC).isNull()).select(
+            DOC, "article", "rent_quantity", (F.col("rent_quantity") * F.col("unit_price")).cast(MONEY).alias("price"))
+        last.unionByName(no_doc).write.mode("errorifexists").parquet(f"{attempt}/rent_line_upserts")
+
+
 def post_stream(spark: SparkSession, path: str, kinds: tuple[str, ...], state_dir: str, checkpoint: str,
                 as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None,
                 after_batch: AfterBatch | None = None) -> BatchStore:
@@ -84,6 +109,7 @@ def post_stream(spark: SparkSession, path: str, kinds: tuple[str, ...], state_di
         result.outcomes.write.mode("errorifexists").parquet(f"{attempt}/outcomes")
         written = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{attempt}/outcomes")
         posting.rejects(written).write.mode("errorifexists").parquet(f"{attempt}/rejects")
+        write_changes(current, written, attempt, kinds, as_of)
         if after_batch is not None:
             after_batch(db, written, attempt, batch_id)
         store.finish(attempt, batch_id)
