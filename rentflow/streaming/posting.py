@@ -81,18 +81,40 @@ def write_changes(current: Tables, written: DataFrame, attempt: str, kinds: tupl
         last.unionByName(no_doc).write.mode("errorifexists").parquet(f"{attempt}/rent_line_upserts")
 
 
-def post_stream(spark: SparkSession, path: str, kinds: tuple[str, ...], state_dir: str, checkpoint: str,
-                as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None,
-                after_batch: AfterBatch | None = None) -> BatchStore:
-    """Run the posting stream over the feeds of ``kinds`` until all available input is posted."""
-    as_of = as_of or DEFAULT_AS_OF
-    db = load_tables(spark, path)
-    store = BatchStore(spark, state_dir)
+def request_feed_stream(spark: SparkSession, path: str, kinds: tuple[str, ...],
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feeds of ``kinds`` under ``path`` as one stream of requests with a ``kind`` column."""
     feeds = {"payment": "payment_request", "line": "line_request"}
     stream = None
     for kind in kinds:
         part = _as_requests(stream_table(spark, path, feeds[kind], max_files_per_trigger), kind)
         stream = part if stream is None else stream.unionByName(part)
+    return stream
+
+
+def post_stream(spark: SparkSession, path: str, kinds: tuple[str, ...], state_dir: str, checkpoint: str,
+                as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None,
+                after_batch: AfterBatch | None = None) -> BatchStore:
+    """Run the posting stream over the feeds of ``kinds`` under ``path`` until all available input is posted."""
+    stream = request_feed_stream(spark, path, kinds, max_files_per_trigger)
+    query = start_posting(load_tables(spark, path), stream, kinds, state_dir, checkpoint, as_of, after_batch,
+                          available_now=True)
+    query.awaitTermination()
+    return BatchStore(spark, state_dir)
+
+
+def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_dir: str, checkpoint: str,
+                  as_of: dt.datetime | None = None, after_batch: AfterBatch | None = None,
+                  available_now: bool = False):
+    """Start posting ``stream`` (request columns plus ``kind``) against the tables ``db``.
+
+    Works with any streaming source whose rows carry ``seq``, ``kind``,
+    ``number_rent_doc``, ``article``, ``rent_quantity``, ``pay_type`` and
+    ``paid_sum``.  Returns the running ``StreamingQuery``.
+    """
+    spark = db.spark
+    as_of = as_of or DEFAULT_AS_OF
+    store = BatchStore(spark, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_done(batch_id):
@@ -114,12 +136,10 @@ def post_stream(spark: SparkSession, path: str, kinds: tuple[str, ...], state_di
             after_batch(db, written, attempt, batch_id)
         store.finish(attempt, batch_id)
 
-    query = (stream.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return store
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def posted_outcomes(store: BatchStore) -> DataFrame:
