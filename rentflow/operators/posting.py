@@ -363,12 +363,39 @@ def changed_tables(db: Db, pay_out: DataFrame | None, lines_out: DataFrame | Non
 # Entry points
 
 
+def _touched(db: Db, payments: DataFrame | None, lines: DataFrame | None) -> dict[str, DataFrame]:
+    """The rows of the stored tables that the feed's documents and articles can reach.
+
+    Semi-joins against the feed's distinct keys: a small feed (a micro-batch) is
+    broadcast and filters the large tables where they are scanned, so they are not
+    shuffled; a large feed costs one shuffle on the same key the later joins use.
+    """
+    feeds = [f for f in (payments, lines) if f is not None]
+    docs = feeds[0].select(DOC)
+    for f in feeds[1:]:
+        docs = docs.unionByName(f.select(DOC))
+    docs = docs.where(F.col(DOC).isNotNull()).distinct()
+    touched = {
+        "rent_doc": db["rent_doc"].join(docs, on=DOC, how="left_semi"),
+        "payment": db["payment"].join(docs, on=DOC, how="left_semi"),
+        "rent_line": db["rent_line"].join(docs, on=DOC, how="left_semi"),
+        "product": db["product"],
+        "price_item": db["price_item"],
+    }
+    if lines is not None:
+        articles = lines.select("article").where(F.col("article").isNotNull()).distinct()
+        touched["product"] = db["product"].join(articles, on="article", how="left_semi")
+        touched["price_item"] = db["price_item"].join(articles, on="article", how="left_semi")
+    return touched
+
+
 def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.datetime | None = None,
          max_rounds: int = DEFAULT_MAX_ROUNDS) -> Posting:
     """Post distinct payment and/or line requests (one row per seq) as one serial feed."""
-    state = document_state(db)
-    pay_in = _payment_inputs(db, payments, state).checkpoint() if payments is not None else None
-    line_in = _line_inputs(db, lines, state).checkpoint() if lines is not None else None
+    touched = _touched(db, payments, lines)
+    state = document_state(touched)
+    pay_in = _payment_inputs(touched, payments, state).checkpoint() if payments is not None else None
+    line_in = _line_inputs(touched, lines, state).checkpoint() if lines is not None else None
     pay_out = lines_out = None
     rounds = 0
     if line_in is None:
