@@ -52,10 +52,10 @@ OUT_OF_STOCK = "OUT_OF_STOCK"
 
 # Explanation written next to each refusal.
 REASONS = {
-    ALREADY_PAID: "this order is already paid",
-    NO_DOCUMENT: "document does not exist",
-    WRONG_AMOUNT: "the amount paid is not correct",
-    OUT_OF_STOCK: "the required quantity is not in stock",
+    ALREADY_PAID: "document already has a payment",
+    NO_DOCUMENT: "no document with this number",
+    WRONG_AMOUNT: "amount differs from the amount due",
+    OUT_OF_STOCK: "quantity exceeds stock plus units the document holds",
 }
 
 PAYMENT_FIELDS = ["seq", DOC, "pay_type", "paid_sum"]
