@@ -2,9 +2,9 @@
 
 The links form a graph between renters and contact keys (normalised phone digits
 and normalised addresses).  Its connected components are found by label
-propagation: every renter starts with its own id as label, each key takes the
-smallest label of its renters, each renter the smallest label of its keys, until
-no label changes.  Each step is two aggregations, so a key shared by a huge
+propagation with pointer jumping: every renter starts with its own id as label,
+each key takes the smallest label of its renters, each renter the smallest label
+of its keys and then the label of its label, until no label changes.  Each step is two aggregations, so a key shared by a huge
 number of renters is reduced by partial aggregation rather than expanded into
 pairs.
 """
@@ -35,17 +35,27 @@ def contact_edges(renter: DataFrame) -> DataFrame:
 
 
 def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Smallest node id of each node's connected component (``id``, ``label``)."""
+    """Smallest node id of each node's connected component (``id``, ``label``).
+
+    Each round pulls the smallest label across every key, then lets each node jump
+    to its label's own label (pointer jumping), which shortens long chains to a
+    logarithmic number of rounds.  Labels only ever decrease and stay inside their
+    component, so the loop ends when no label moved.
+    """
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     edges = edges.checkpoint()
     while True:
         key_label = edges.join(labels, on="id").groupBy("key").agg(F.min("label").alias("key_label"))
         pulled = edges.join(key_label, on="key").groupBy("id").agg(F.min("key_label").alias("pulled"))
-        updated = labels.join(pulled, on="id", how="left").select(
+        stepped = labels.join(pulled, on="id", how="left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
-            (F.col("pulled") < F.col("label")).alias("_moved")).checkpoint()
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
+            F.col("label").alias("_old"))
+        via = stepped.select(F.col("id").alias("label"), F.col("label").alias("_via"))
+        jumped = stepped.join(via, on="label", how="left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label"),
+            "_old").checkpoint()
+        moved = jumped.where(F.col("label") < F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if moved == 0:
             return labels
 

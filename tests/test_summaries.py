@@ -141,3 +141,22 @@ def test_identity_clusters_on_made_up_renters(spark):
     db = Tables(spark, None, {"renter": spark.createDataFrame(rows, "id long, cat_number long, adress string, phone string")})
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in renter_identity_clusters(db).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    from rentflow.plans.identity import renter_identity_clusters
+    from rentflow.sources.tables import Tables
+    # Made-up renters for the test: a chain where neighbours alternately share a phone and an address,
+    # numbered in reverse so the smallest id sits at the far end of the chain, plus a separate pair.
+    rows = []
+    length = 40
+    for i in range(length):
+        rid = length - i
+        phone = f"555-{i // 2:04d}" if i % 2 == 0 else f"555-{(i - 1) // 2:04d}"
+        adress = f"street {(i + 1) // 2}"
+        rows.append((rid, None, adress, phone))
+    rows += [(100, None, "lone lane", "999"), (101, None, "LONE  lane ", None)]
+    db = Tables(spark, None, {"renter": spark.createDataFrame(rows, "id long, cat_number long, adress string, phone string")})
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in renter_identity_clusters(db).collect()}
+    assert all(got[length - i] == (1, length) for i in range(length))
+    assert got[100] == (100, 2) and got[101] == (100, 2)
