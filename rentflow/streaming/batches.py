@@ -48,10 +48,18 @@ class BatchStore:
         self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")) \
             .write.mode("errorifexists").parquet(f"{attempt}/{DONE}")
 
-    def read(self, part: str, schema: str) -> DataFrame:
-        """Union of ``part`` over all completed batches, with its ``batch_id``."""
-        folders = [f"{folder}/{part}" for _b, folder in sorted(self.completed().items())]
+    def read(self, part: str, schema: str, after: int | None = None) -> DataFrame:
+        """Union of ``part`` over completed batches (those after batch ``after``), with ``batch_id``."""
+        folders = [f"{folder}/{part}" for b, folder in sorted(self.completed().items())
+                   if after is None or b > after]
         if not folders:
             return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
         batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)-", 1).cast("long")
         return self.spark.read.schema(schema).parquet(*folders).withColumn("batch_id", batch)
+
+    def latest_with(self, part: str) -> tuple[int, str] | None:
+        """The newest completed batch that wrote ``part``: its id and the folder of ``part``."""
+        for batch_id, folder in sorted(self.completed().items(), reverse=True):
+            if path_exists(self.spark, f"{folder}/{part}"):
+                return batch_id, f"{folder}/{part}"
+        return None

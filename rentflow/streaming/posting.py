@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rentflow.functions.rental import DEFAULT_AS_OF
 from rentflow.operators import posting
 from rentflow.sources.schemas import MONEY
-from rentflow.sources.tables import Tables, load_tables
+from rentflow.sources.tables import Tables, load_tables, read_table, table_path
 from rentflow.streaming.batches import BatchStore
 from rentflow.streaming.sources import stream_table
 
@@ -34,6 +34,10 @@ OUTCOME_SCHEMA = (
 PAYMENT_COLUMNS = ["seq", DOC, "pay_type", "paid_sum", "status"]
 LINE_COLUMNS = ["seq", DOC, "article", "rent_quantity", "status"]
 
+# Micro-batches between two snapshots of the changed tables.
+SNAPSHOT_EVERY = 50
+SNAPSHOT_TABLES = ("payment", "rent_doc", "rent_line", "product")
+
 # Hook called after a micro-batch is posted, to write derived views into the attempt folder.
 AfterBatch = Callable[[Tables, DataFrame, str, int], None]
 
@@ -94,23 +98,43 @@ def request_feed_stream(spark: SparkSession, path: str, kinds: tuple[str, ...],
 
 def post_stream(spark: SparkSession, path: str, kinds: tuple[str, ...], state_dir: str, checkpoint: str,
                 as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None,
-                after_batch: AfterBatch | None = None) -> BatchStore:
+                after_batch: AfterBatch | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> BatchStore:
     """Run the posting stream over the feeds of ``kinds`` under ``path`` until all available input is posted."""
     stream = request_feed_stream(spark, path, kinds, max_files_per_trigger)
     query = start_posting(load_tables(spark, path), stream, kinds, state_dir, checkpoint, as_of, after_batch,
-                          available_now=True)
+                          available_now=True, snapshot_every=snapshot_every)
     query.awaitTermination()
     return BatchStore(spark, state_dir)
 
 
+def _state(store: BatchStore, db: Tables) -> tuple[Tables, int | None]:
+    """Tables as of the latest snapshot (or as stored) and the batch id of that snapshot."""
+    snap = store.latest_with("tables")
+    if snap is None:
+        return db, None
+    batch_id, folder = snap
+    return db.replace(**{name: read_table(db.spark, folder, name) for name in SNAPSHOT_TABLES}), batch_id
+
+
+def current_state(store: BatchStore, db: Tables, as_of: dt.datetime | None) -> Tables:
+    """The tables as the completed micro-batches have left them."""
+    base, snapshot_batch = _state(store, db)
+    return current_tables(base, store.read("accepted", OUTCOME_SCHEMA, after=snapshot_batch), as_of)
+
+
 def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_dir: str, checkpoint: str,
                   as_of: dt.datetime | None = None, after_batch: AfterBatch | None = None,
-                  available_now: bool = False):
+                  available_now: bool = False, snapshot_every: int = SNAPSHOT_EVERY):
     """Start posting ``stream`` (request columns plus ``kind``) against the tables ``db``.
 
     Works with any streaming source whose rows carry ``seq``, ``kind``,
     ``number_rent_doc``, ``article``, ``rent_quantity``, ``pay_type`` and
-    ``paid_sum``.  Returns the running ``StreamingQuery``.
+    ``paid_sum``.  Repeated deliveries are dropped by Spark's streaming
+    deduplication on (kind, seq), whose state store keeps every seen request.
+    Each micro-batch reads the latest table snapshot plus the accepted outcomes
+    since, so its cost does not grow with the whole history; every
+    ``snapshot_every`` micro-batches the changed tables are written whole.
+    Returns the running ``StreamingQuery``.
     """
     spark = db.spark
     as_of = as_of or DEFAULT_AS_OF
@@ -119,24 +143,30 @@ def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_d
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_done(batch_id):
             return
-        history = store.read("outcomes", OUTCOME_SCHEMA).checkpoint()
-        current = current_tables(db, history, as_of)
-        fresh = batch.dropDuplicates(["kind", "seq"]).join(
-            history.select("kind", "seq"), on=["kind", "seq"], how="left_anti")
-        pays = fresh.where(F.col("kind") == "payment").select(*posting.PAYMENT_FIELDS) \
+        base, snapshot_batch = _state(store, db)
+        since = store.read("accepted", OUTCOME_SCHEMA, after=snapshot_batch).checkpoint()
+        current = current_tables(base, since, as_of)
+        pays = batch.where(F.col("kind") == "payment").select(*posting.PAYMENT_FIELDS) \
             if "payment" in kinds else None
-        lines = fresh.where(F.col("kind") == "line").select(*posting.LINE_FIELDS) if "line" in kinds else None
+        lines = batch.where(F.col("kind") == "line").select(*posting.LINE_FIELDS) if "line" in kinds else None
         result = posting.post(current, pays, lines, as_of)
         attempt = store.new_attempt(batch_id)
         result.outcomes.write.mode("errorifexists").parquet(f"{attempt}/outcomes")
         written = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{attempt}/outcomes")
+        written.where(F.col("status") == posting.ACCEPTED).write.mode("errorifexists").parquet(f"{attempt}/accepted")
         posting.rejects(written).write.mode("errorifexists").parquet(f"{attempt}/rejects")
         write_changes(current, written, attempt, kinds, as_of)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            now = written.where(F.col("status") == posting.ACCEPTED).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            tables = current_tables(base, since.unionByName(now), as_of)
+            for name in SNAPSHOT_TABLES:
+                tables[name].write.mode("errorifexists").parquet(table_path(f"{attempt}/tables", name))
         if after_batch is not None:
             after_batch(db, written, attempt, batch_id)
         store.finish(attempt, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    deduped = stream.dropDuplicates(["kind", "seq"])
+    writer = deduped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -149,7 +179,7 @@ def posted_outcomes(store: BatchStore) -> DataFrame:
 
 def final_tables(store: BatchStore, db: Tables, as_of: dt.datetime | None) -> Tables:
     """The tables as the stream has left them."""
-    return current_tables(db, posted_outcomes(store), as_of)
+    return current_state(store, db, as_of)
 
 
 def stream_post_payments(spark: SparkSession, path: str, state_dir: str, checkpoint: str,
@@ -178,17 +208,27 @@ def refusal_counts(outcomes: DataFrame) -> DataFrame:
 
 def stream_refusal_counts(spark: SparkSession, path: str, state_dir: str, checkpoint: str,
                           as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running refusal counts of the mixed posting stream, written after every micro-batch."""
-    store_ref: dict[str, BatchStore] = {}
+    """Running refusal counts of the mixed posting stream, written after every micro-batch.
+
+    Each micro-batch adds its own refusals to the counts the previous one wrote.
+    """
+    store = BatchStore(spark, state_dir)
+    schema = "kind string, status string, requests long"
 
     def write_counts(_db: Tables, written: DataFrame, attempt: str, _batch_id: int) -> None:
-        earlier = store_ref["store"].read("outcomes", OUTCOME_SCHEMA).drop("batch_id")
-        refusal_counts(earlier.unionByName(written)).write.mode("errorifexists").parquet(f"{attempt}/counts")
+        previous = store.latest_with("counts")
+        counts = refusal_counts(written)
+        if previous is not None:
+            counts = counts.unionByName(spark.read.schema(schema).parquet(previous[1]))
+        counts.groupBy("kind", "status").agg(F.sum("requests").cast("long").alias("requests")) \
+            .write.mode("errorifexists").parquet(f"{attempt}/counts")
 
-    store_ref["store"] = BatchStore(spark, state_dir)
-    store = post_stream(spark, path, ("payment", "line"), state_dir, checkpoint, as_of, max_files_per_trigger,
-                        after_batch=write_counts)
-    return refusal_counts(posted_outcomes(store))
+    post_stream(spark, path, ("payment", "line"), state_dir, checkpoint, as_of, max_files_per_trigger,
+                after_batch=write_counts)
+    latest = store.latest_with("counts")
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(latest[1])
 
 
 def availability(product: DataFrame, rent_line: DataFrame) -> DataFrame:
@@ -201,21 +241,33 @@ def availability(product: DataFrame, rent_line: DataFrame) -> DataFrame:
 
 def stream_stock_levels(spark: SparkSession, path: str, state_dir: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stock per article from the posted line stream, the availability table written per micro-batch."""
-    store_ref: dict[str, BatchStore] = {}
-
-    def write_levels(db: Tables, written: DataFrame, attempt: str, batch_id: int) -> None:
-        earlier = store_ref["store"].read("outcomes", OUTCOME_SCHEMA)
-        now = written.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        tables = current_tables(db, earlier.unionByName(now), None)
-        availability(tables["product"], tables["rent_line"]).write.mode("errorifexists") \
-            .parquet(f"{attempt}/availability")
-
-    store_ref["store"] = BatchStore(spark, state_dir)
-    store = post_stream(spark, path, ("line",), state_dir, checkpoint, None, max_files_per_trigger,
-                        after_batch=write_levels)
-    tables = final_tables(store, load_tables(spark, path), None)
-    return availability(tables["product"], tables["rent_line"])
+    """Stock per article from the posted line stream, the availability table written per micro-batch.
+
+    Each micro-batch moves, per article it touches, the units its accepted
+    requests take from stock onto lines: ``quantity`` drops and ``reserved`` rises
+    by the same amount.
+    """
+    store = BatchStore(spark, state_dir)
+    schema = "article long, quantity int, reserved long"
+
+    def write_levels(db: Tables, written: DataFrame, attempt: str, _batch_id: int) -> None:
+        previous = store.latest_with("availability")
+        levels = (spark.read.schema(schema).parquet(previous[1]) if previous is not None
+                  else availability(db["product"], db["rent_line"]))
+        moved = written.where((F.col("status") == posting.ACCEPTED) & (F.col("kind") == "line")) \
+            .groupBy("article").agg(F.sum(F.col("rent_quantity") - F.col("previous")).alias("_moved"))
+        levels.join(moved, on="article", how="left").select(
+            "article",
+            (F.col("quantity") - F.coalesce(F.col("_moved"), F.lit(0))).cast("int").alias("quantity"),
+            (F.col("reserved") + F.coalesce(F.col("_moved"), F.lit(0))).cast("long").alias("reserved"),
+        ).write.mode("errorifexists").parquet(f"{attempt}/availability")
+
+    post_stream(spark, path, ("line",), state_dir, checkpoint, None, max_files_per_trigger,
+                after_batch=write_levels)
+    latest = store.latest_with("availability")
+    if latest is None:
+        return availability(load_tables(spark, path)["product"], load_tables(spark, path)["rent_line"])
+    return spark.read.schema(schema).parquet(latest[1])
 
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

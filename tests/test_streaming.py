@@ -125,3 +125,19 @@ def test_stream_dedupe_emits_each_request_once(spark, sf0001):
     want = read_table(spark, sf0001, "payment_request").select("seq").distinct().count() + \
         read_table(spark, sf0001, "line_request").select("seq").distinct().count()
     assert len(rows) == want
+
+
+def test_stream_ledger_with_snapshots_equals_batch(spark, sf0001, batch_ledger):
+    from rentflow.streaming import posting as stream_posting
+    db = load_tables(spark, sf0001)
+    batch = posting.post_ledger(db)
+    folder = _feed_folder(spark, sf0001, pieces=5)
+    store = stream_posting.post_stream(spark, folder, ("payment", "line"), tempfile.mkdtemp(), tempfile.mkdtemp(),
+                                       max_files_per_trigger=1, snapshot_every=2)
+    assert store.latest_with("tables") is not None
+    assert _status_map(stream_posting.posted_outcomes(store)) == batch_ledger
+    final = stream_posting.final_tables(store, load_tables(spark, folder), None)
+    assert {r["article"]: r["quantity"] for r in final["product"].collect()} == \
+        {r["article"]: r["quantity"] for r in batch.tables["product"].collect()}
+    assert {r[0] for r in final["payment"].select("number_rent_doc").collect()} == \
+        {r[0] for r in batch.tables["payment"].select("number_rent_doc").collect()}
