@@ -143,6 +143,9 @@ def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_d
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_done(batch_id):
             return
+        attempt = store.new_attempt(batch_id)
+        batch.write.mode("errorifexists").parquet(f"{attempt}/requests")
+        batch = spark.read.schema(batch.schema).parquet(f"{attempt}/requests")
         base, snapshot_batch = _state(store, db)
         since = store.read("accepted", OUTCOME_SCHEMA, after=snapshot_batch).checkpoint()
         current = current_tables(base, since, as_of)
@@ -150,7 +153,6 @@ def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_d
             if "payment" in kinds else None
         lines = batch.where(F.col("kind") == "line").select(*posting.LINE_FIELDS) if "line" in kinds else None
         result = posting.post(current, pays, lines, as_of)
-        attempt = store.new_attempt(batch_id)
         result.outcomes.write.mode("errorifexists").parquet(f"{attempt}/outcomes")
         written = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{attempt}/outcomes")
         written.where(F.col("status") == posting.ACCEPTED).write.mode("errorifexists").parquet(f"{attempt}/accepted")
