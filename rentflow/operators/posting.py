@@ -369,6 +369,8 @@ def _touched(db: Db, payments: DataFrame | None, lines: DataFrame | None) -> dic
     Semi-joins against the feed's distinct keys: a small feed (a micro-batch) is
     broadcast and filters the large tables where they are scanned, so they are not
     shuffled; a large feed costs one shuffle on the same key the later joins use.
+    The reached rows are written once, so the rounds that follow do not recompute
+    tables derived from earlier changes.
     """
     feeds = [f for f in (payments, lines) if f is not None]
     docs = feeds[0].select(DOC)
@@ -386,7 +388,7 @@ def _touched(db: Db, payments: DataFrame | None, lines: DataFrame | None) -> dic
         articles = lines.select("article").where(F.col("article").isNotNull()).distinct()
         touched["product"] = db["product"].join(articles, on="article", how="left_semi")
         touched["price_item"] = db["price_item"].join(articles, on="article", how="left_semi")
-    return touched
+    return {name: df.checkpoint() for name, df in touched.items()}
 
 
 def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.datetime | None = None,
