@@ -363,15 +363,18 @@ def changed_tables(db: Db, pay_out: DataFrame | None, lines_out: DataFrame | Non
 # Entry points
 
 
-def _touched(db: Db, payments: DataFrame | None, lines: DataFrame | None) -> dict[str, DataFrame]:
+def _touched(db: Db, payments: DataFrame | None, lines: DataFrame | None,
+             materialize: bool) -> Mapping[str, DataFrame]:
     """The rows of the stored tables that the feed's documents and articles can reach.
 
-    Semi-joins against the feed's distinct keys: a small feed (a micro-batch) is
-    broadcast and filters the large tables where they are scanned, so they are not
-    shuffled; a large feed costs one shuffle on the same key the later joins use.
-    The reached rows are written once, so the rounds that follow do not recompute
-    tables derived from earlier changes.
+    Used for small feeds (micro-batches) against derived tables: semi-joins against
+    the feed's distinct keys, which the planner broadcasts, filter the large tables
+    where they are scanned, and the reached rows are written once so the rounds that
+    follow do not recompute the tables.  A large feed against stored tables reaches
+    most rows anyway and reads the tables directly.
     """
+    if not materialize:
+        return db
     feeds = [f for f in (payments, lines) if f is not None]
     docs = feeds[0].select(DOC)
     for f in feeds[1:]:
@@ -392,9 +395,13 @@ def _touched(db: Db, payments: DataFrame | None, lines: DataFrame | None) -> dic
 
 
 def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.datetime | None = None,
-         max_rounds: int = DEFAULT_MAX_ROUNDS) -> Posting:
-    """Post distinct payment and/or line requests (one row per seq) as one serial feed."""
-    touched = _touched(db, payments, lines)
+         max_rounds: int = DEFAULT_MAX_ROUNDS, materialize_inputs: bool = False) -> Posting:
+    """Post distinct payment and/or line requests (one row per seq) as one serial feed.
+
+    ``materialize_inputs`` restricts the stored tables to the rows the feed reaches and
+    writes them once before posting; worth it for small feeds against derived tables.
+    """
+    touched = _touched(db, payments, lines, materialize_inputs)
     state = document_state(touched)
     pay_in = _payment_inputs(touched, payments, state).checkpoint() if payments is not None else None
     line_in = _line_inputs(touched, lines, state).checkpoint() if lines is not None else None

@@ -152,7 +152,7 @@ def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_d
         pays = batch.where(F.col("kind") == "payment").select(*posting.PAYMENT_FIELDS) \
             if "payment" in kinds else None
         lines = batch.where(F.col("kind") == "line").select(*posting.LINE_FIELDS) if "line" in kinds else None
-        result = posting.post(current, pays, lines, as_of)
+        result = posting.post(current, pays, lines, as_of, materialize_inputs=True)
         result.outcomes.write.mode("errorifexists").parquet(f"{attempt}/outcomes")
         written = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{attempt}/outcomes")
         written.where(F.col("status") == posting.ACCEPTED).write.mode("errorifexists").parquet(f"{attempt}/accepted")
