@@ -72,7 +72,10 @@ AS_OF = dt.datetime(2024, 3, 1, 12, 0)
 
 
 def small_db(spark) -> Tables:
-    """The small rental fixture: three categories, four products, four renters, five documents."""
+    """The small rental fixture: three categories, four products, four renters, five documents.
+
+    Names, addresses and phone numbers are made up for the test.
+    """
     ts = dt.datetime.fromisoformat
     frames = {
         "category": spark.createDataFrame([(1, "retail"), (2, "wholesale"), (3, "vip")],
