@@ -21,20 +21,21 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (local, HDFS or object store alike)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if it does not exist)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rentflow.sources.schemas import SCHEMAS
-from rentflow.sources.sinks import _fs
+from rentflow.sources.sinks import filesystem
 from rentflow.sources.tables import table_path
 
 
@@ -21,7 +21,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         parent, base = os.path.split(path.rstrip("/"))
         return reader.option("basePath", parent).parquet(f"{parent}/{base[:-1]}[{base[-1]}]")
