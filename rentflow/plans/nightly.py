@@ -24,11 +24,13 @@ REPORTS = (
 
 
 def build_reports(db: Db, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """The five reports; the two renter reports share one pass over documents and lines."""
+    facts = reports.document_facts(db, as_of).checkpoint()
     return {
         "report_product_rentals": reports.report_product_rentals(db, as_of),
-        "report_renter_accounts": reports.report_renter_accounts(db, as_of),
+        "report_renter_accounts": reports.report_renter_accounts(db, as_of, facts),
         "report_top_products": reports.report_top_products(db),
-        "report_top_renters": reports.report_top_renters(db),
+        "report_top_renters": reports.report_top_renters(db, facts),
         "report_top_categories": reports.report_top_categories(db),
     }
 

@@ -102,14 +102,16 @@ def report_product_rentals(db: Db, as_of: dt.datetime | None = None) -> DataFram
     )
 
 
-def report_renter_accounts(db: Db, as_of: dt.datetime | None = None) -> DataFrame:
+def report_renter_accounts(db: Db, as_of: dt.datetime | None = None,
+                           facts: DataFrame | None = None) -> DataFrame:
     """Per renter: documents, billed total, payments, overdue rows, late penalty, goods still out.
 
     Payments and overdue flags repeat once per joined line row, as in a plain
     renter-document-line-payment join; the per-document facts carry that row count.
-    Sorted by category, NULL first.
+    Sorted by category, NULL first.  ``facts`` may pass in ``document_facts(db, as_of)``
+    already computed.
     """
-    facts = document_facts(db, as_of)
+    facts = facts if facts is not None else document_facts(db, as_of)
     per_renter = facts.groupBy("id").agg(
         F.count("number_rent_doc").alias("cont_docrent"),
         F.sum("sum_price").alias("sum_price"),
@@ -171,13 +173,14 @@ def report_top_products(db: Db) -> DataFrame:
     return top_with_ties(grouped, "sum_time_rent")
 
 
-def report_top_renters(db: Db) -> DataFrame:
+def report_top_renters(db: Db, facts: DataFrame | None = None) -> DataFrame:
     """Renters with the most documents, with billed total, distinct payments, units and days.
 
     Renters with documents group by their id; renters without any merge when their
-    names, address, phone and category are identical.  Every tie is kept.
+    names, address, phone and category are identical.  Every tie is kept.  ``facts``
+    may pass in ``document_facts`` computed for any report time (none is used here).
     """
-    facts = document_facts(db, None)
+    facts = facts if facts is not None else document_facts(db, None)
     per_renter = facts.groupBy("id").agg(
         F.count("number_rent_doc").alias("cont_docrent"),
         F.sum("sum_price").alias("sum_price"),
