@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentflow.functions.rental import due_time
@@ -77,6 +77,29 @@ FEATURES = ["days", "log_days", "n_lines", "log_units", "log_billed", "is_compan
             "weekday", "month", "cat_mismatch", "renter_rate", "renter_rate_n", "category_rate", "category_rate_n"]
 
 
+def _renter_history(features: DataFrame, train: DataFrame, rent_doc: DataFrame, overall) -> DataFrame:
+    """Smoothed late rate of the renter's training documents returned before this document left.
+
+    Returns are events and issues are lookups on one time line per renter; a running
+    sum over it gives, at each issue, what was known about the renter at that moment.
+    """
+    returns = train.join(rent_doc.select(DOC, "date_return"), on=DOC, how="inner").select(
+        "id", F.col("date_return").alias("_t"), F.lit(1).alias("_order"), F.col("late").alias("_late"),
+        F.lit(1).alias("_n"), F.lit(None).cast("long").alias(DOC))
+    issues = rent_doc.where(F.col("date_leave").isNotNull()).select(
+        "id", F.col("date_leave").alias("_t"), F.lit(0).alias("_order"), F.lit(0.0).alias("_late"),
+        F.lit(0).alias("_n"), DOC)
+    w = Window.partitionBy("id").orderBy("_t", "_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = returns.unionByName(issues).where(F.col("id").isNotNull()).select(
+        DOC, F.sum("_late").over(w).alias("_s"), F.sum("_n").over(w).alias("_k"), "_order"
+    ).where(F.col("_order") == 0).drop("_order")
+    x = features.join(known, on=DOC, how="left")
+    s = F.coalesce(F.col("_s"), F.lit(0.0))
+    n = F.coalesce(F.col("_k"), F.lit(0))
+    return x.withColumn("renter_rate", (s + overall * PRIOR_WEIGHT) / (n + PRIOR_WEIGHT)) \
+        .withColumn("renter_rate_n", F.log1p(n.cast("double"))).drop("_s", "_k")
+
+
 def predict_late_return(db: Db, holdout: DataFrame | None = None, seed: int = 7) -> DataFrame:
     """Chance that each issued document comes back late, from a model of returned documents.
 
@@ -88,7 +111,7 @@ def predict_late_return(db: Db, holdout: DataFrame | None = None, seed: int = 7)
     base = _issue_features(db)
     train = base.join(train_labels, on=DOC, how="inner").select(DOC, "id", "cat_number", "late")
     overall = train.agg(F.avg("late")).scalar()
-    x = _rate_feature(base, train, "id", "renter_rate", overall)
+    x = _renter_history(base, train, db["rent_doc"], overall)
     x = _rate_feature(x, train, "cat_number", "category_rate", overall).checkpoint()
     training = x.join(train_labels, on=DOC, how="inner")
     model = Pipeline(stages=[
