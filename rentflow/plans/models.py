@@ -103,6 +103,12 @@ def _renter_history(features: DataFrame, train: DataFrame, rent_doc: DataFrame,
 def predict_late_return(db: Db, holdout: DataFrame | None = None, seed: int = 7) -> DataFrame:
     """Chance that each issued document comes back late, from a model of returned documents.
 
+    Features are known when the goods leave: agreed days, lines, units and billed
+    total, renter subtype, issue hour, weekday and month, whether the document's
+    category differs from the renter's, the renter's late rate over documents
+    returned before this one left, and the category's late rate.  A logistic
+    regression on standardised features is trained on returned documents.
+
     ``holdout`` (column ``number_rent_doc``) lists documents whose labels and return
     times must not be used for training; they are still scored.
     """
