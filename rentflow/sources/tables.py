@@ -7,7 +7,7 @@ into the Parquet scan of exactly the columns a job touches.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +63,3 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
     """All rental tables and request feeds under ``root``."""
     return Tables(spark, root)
 
-
-def write_tables(tables: Mapping[str, DataFrame], root: str, names: Iterable[str]) -> None:
-    """Write the named tables to ``root`` as Parquet, replacing what is there."""
-    for name in names:
-        tables[name].write.mode("overwrite").parquet(table_path(root, name))

@@ -39,7 +39,7 @@ def _feed_folder(spark, source: str, pieces: int, first: int | None = None) -> s
             if edges[i + 1] is not None:
                 part = part.where(F.col("seq") <= edges[i + 1])
             tmp = tempfile.mkdtemp(prefix="rentflow-piece-")
-            part.coalesce(1).write.mode("overwrite").parquet(tmp + "/p")
+            part.coalesce(1).write.mode("errorifexists").parquet(tmp + "/p")
             (pq,) = [f for f in os.listdir(tmp + "/p") if f.endswith(".parquet")]
             shutil.copy(os.path.join(tmp, "p", pq), os.path.join(target, f"part-{i:04d}.parquet"))
     return folder
@@ -56,7 +56,7 @@ def _add_pieces(spark, source: str, folder: str, pieces: int, start: int) -> Non
             if edges[i + 1] is not None:
                 part = part.where(F.col("seq") <= edges[i + 1])
             tmp = tempfile.mkdtemp(prefix="rentflow-piece-")
-            part.coalesce(1).write.mode("overwrite").parquet(tmp + "/p")
+            part.coalesce(1).write.mode("errorifexists").parquet(tmp + "/p")
             (pq,) = [f for f in os.listdir(tmp + "/p") if f.endswith(".parquet")]
             shutil.copy(os.path.join(tmp, "p", pq), os.path.join(folder, f"{name}.parquet", f"part-{i:04d}.parquet"))
 
