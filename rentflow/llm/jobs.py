@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import quality
+from rentflow.llm import quality, simhash
 from rentflow.llm.common import held_out, saved, table
 
 
@@ -16,3 +16,9 @@ def quality_scores(spark: SparkSession, path: str) -> DataFrame:
     model = quality.fit(quality.labelled(features.where(~held_out()), table(spark, path, "labels", "doc_id", "quality")))
     return features.select("doc_id", held_out().alias("held_out"), quality.score(model, F.col("features")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= quality.ACCEPT).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest doc_id of its near-duplicate group."""
+    found = simhash.groups(table(spark, path, "documents", "doc_id", "text"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
