@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import quality, simhash
+from rentflow.llm import quality, secrets, simhash
 from rentflow.llm.common import held_out, saved, table
 
 
@@ -22,3 +22,12 @@ def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest doc_id of its near-duplicate group."""
     found = simhash.groups(table(spark, path, "documents", "doc_id", "text"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def secret_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Secrets in every document: counts of the pattern kinds, a digest of those, and all spans."""
+    found = table(spark, path, "documents", "doc_id", "text").select("doc_id", secrets.secret_spans("text").alias("found"))
+    plain = secrets.of_kinds("found", *secrets.PATTERN_KINDS)
+    return found.select(
+        "doc_id", *[F.size(secrets.of_kinds("found", k)).cast("long").alias(f"n_{k}") for k in secrets.PATTERN_KINDS],
+        F.sha2(secrets.listed(plain), 256).alias("base_sha256"), secrets.listed(F.col("found")).alias("spans"))
