@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import quality, secrets, simhash
+from rentflow.llm import mixing, quality, secrets, simhash
 from rentflow.llm.common import held_out, saved, table
 
 
@@ -31,3 +31,11 @@ def secret_scan(spark: SparkSession, path: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(secrets.of_kinds("found", k)).cast("long").alias(f"n_{k}") for k in secrets.PATTERN_KINDS],
         F.sha2(secrets.listed(plain), 256).alias("base_sha256"), secrets.listed(F.col("found")).alias("spans"))
+
+
+def source_mixture(spark: SparkSession, path: str) -> DataFrame:
+    """Words that the training mixture takes from every document, in training order."""
+    documents = table(spark, path, "documents", "doc_id", "source", "text")
+    return mixing.mixture(saved(mixing.sizes(documents), "mixing")) \
+        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "place") \
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
