@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import mixing, quality, secrets, simhash
+from rentflow.llm import licenses, mixing, quality, secrets, simhash
 from rentflow.llm.common import held_out, saved, table
 
 
@@ -39,3 +39,13 @@ def source_mixture(spark: SparkSession, path: str) -> DataFrame:
     return mixing.mixture(saved(mixing.sizes(documents), "mixing")) \
         .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "place") \
         .select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+
+
+def license_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Licences named in every document, with the places of the fixed phrases."""
+    found = table(spark, path, "documents", "doc_id", "text").select("doc_id", licenses.found_licenses("text").alias("found"))
+    return found.select(
+        "doc_id", "found.n_words", F.size("found.places").cast("long").alias("n_base"),
+        F.array_min("found.places").alias("first_word"), F.array_max("found.places").alias("last_word"),
+        F.array_join("found.phrase_labels", ",").alias("base_labels"), F.array_join("found.labels", ",").alias("labels"),
+        "found.score")
