@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import licenses, mixing, quality, secrets, simhash
+from rentflow.llm import language, licenses, mixing, quality, secrets, simhash
 from rentflow.llm.common import held_out, saved, table
 
 
@@ -49,3 +49,12 @@ def license_scan(spark: SparkSession, path: str) -> DataFrame:
         F.array_min("found.places").alias("first_word"), F.array_max("found.places").alias("last_word"),
         F.array_join("found.phrase_labels", ",").alias("base_labels"), F.array_join("found.labels", ",").alias("labels"),
         "found.score")
+
+
+def language_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Predicted language of every document, learnt from documents not held out."""
+    documents = table(spark, path, "documents", "doc_id", "text", "lang")
+    trees = language.learn(documents.where(~held_out()))
+    shared = spark.sparkContext.broadcast(trees) if trees else None
+    return documents.select("doc_id", held_out().alias("held_out"), language.predicted("text", shared).alias("found")) \
+        .select("doc_id", "held_out", "found.*")
