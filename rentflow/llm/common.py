@@ -32,3 +32,12 @@ def held_out(key: str = "doc_id") -> Column:
     A document without an id is never held out.
     """
     return F.coalesce(F.crc32(F.col(key).cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
+
+
+def drawn(df: DataFrame, key: str, size: int) -> tuple[DataFrame, int]:
+    """About ``size`` rows of ``df``, or all if fewer, and the step: one key in that many is drawn.
+
+    Drawn evenly by a hash of ``key``, so reruns agree.
+    """
+    step = -(-df.count() // size) or 1
+    return df.where(F.pmod(F.xxhash64(key), F.lit(step)) == 0), step

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import language, licenses, mixing, quality, secrets, simhash
+from rentflow.llm import language, licenses, mixing, neighbours, quality, secrets, simhash, topk
 from rentflow.llm.common import held_out, saved, table
+from rentflow.llm.vectors import usable
 
 
 def quality_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -58,3 +59,15 @@ def language_predictions(spark: SparkSession, path: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(trees) if trees else None
     return documents.select("doc_id", held_out().alias("held_out"), language.predicted("text", shared).alias("found")) \
         .select("doc_id", "held_out", "found.*")
+
+
+def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The 5 nearest vectors found, by cosine, for every vector whose id is divisible by 50."""
+    vectors = neighbours.with_direction(table(spark, path, "embeddings", "vec_id", "embedding"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def largest_inner_products(spark: SparkSession, path: str) -> DataFrame:
+    """The 10 largest whole-number inner products for every vector whose id is divisible by 100."""
+    vectors = saved(topk.whole_numbers(usable(table(spark, path, "embeddings", "vec_id", "embedding"))), "products")
+    return topk.largest_products(vectors, vectors.where("vec_id % 100 = 0"))

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from rentflow.llm.common import drawn
+
 SAMPLE = 20_000
 CELLS = 12_000_000
 SYMBOLS = 160  # distinct bytes told apart; rarer ones share a symbol
@@ -159,9 +161,7 @@ def escape(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 def learn(documents: DataFrame, sample: int = SAMPLE) -> ContextTrees | None:
     """Trees from the (text, lang, doc_id) of labelled documents, or None if there are none."""
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    every = -(-usable.count() // sample) or 1
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("lang", "text")
-    counts = drawn.mapInPandas(gram_counts, "lang string, gram long, n long").groupBy("lang", "gram") \
+    counts = drawn(usable, "doc_id", sample)[0].select("lang", "text").mapInPandas(gram_counts, "lang string, gram long, n long").groupBy("lang", "gram") \
         .agg(F.sum("n").alias("n")).toPandas()
     return grow(counts) if len(counts) else None
 

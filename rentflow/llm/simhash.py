@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 from xxhash import xxh64_intdigest
 
-from rentflow.llm.common import saved
+from rentflow.llm.common import drawn, saved
 from rentflow.plans.identity import connected_labels
 
 SHINGLE = 3
@@ -159,11 +159,9 @@ def groups(documents: DataFrame, bits: int = BITS, shingle: int = SHINGLE) -> Da
     prints = saved(documents.select("doc_id", fingerprints("text", shingle).alias("fingerprint")), "simhash")
     classes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "simhash")
     known = classes.where(F.col("id").isNotNull())
-    count = known.count()
-    every = -(-count // SAMPLE) or 1
-    sample = known.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).select("fingerprint").toPandas()
-    points = np.sort(sample["fingerprint"].to_numpy(dtype="int64").view("u8"))
-    tree = VantageTree.build(points, bits, max(SHARD // every, 32))
+    sample, step = drawn(known, "fingerprint", SAMPLE)
+    points = np.sort(sample.select("fingerprint").toPandas()["fingerprint"].to_numpy(dtype="int64").view("u8"))
+    tree = VantageTree.build(points, bits, max(SHARD // step, 32))
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def shards(prints: pd.Series) -> pd.Series:
