@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import language, licenses, mixing, neighbours, quality, secrets, simhash, topk
+from rentflow.llm import language, licenses, mixing, neighbours, quality, secrets, simhash, topk, warc
 from rentflow.llm.common import held_out, saved, table
 from rentflow.llm.vectors import usable
+from rentflow.session import work_dir
 
 
 def quality_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -71,3 +72,10 @@ def largest_inner_products(spark: SparkSession, path: str) -> DataFrame:
     """The 10 largest whole-number inner products for every vector whose id is divisible by 100."""
     vectors = saved(topk.whole_numbers(usable(table(spark, path, "embeddings", "vec_id", "embedding"))), "products")
     return topk.largest_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Every page written to web archives under the shared work folder and read back."""
+    archives = f"{work_dir(spark, 'archives')}/pages"
+    warc.write(table(spark, path, "pages", "page_id", "url", F.encode("html", "UTF-8").alias("payload")), archives)
+    return warc.read(spark, archives)
