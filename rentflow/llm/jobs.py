@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import language, licenses, mixing, neighbours, quality, secrets, simhash, topk, warc
+from rentflow.llm import language, licenses, mixing, neighbours, pieces, quality, secrets, simhash, topk, warc
 from rentflow.llm.common import held_out, saved, table
 from rentflow.llm.vectors import usable
 from rentflow.session import work_dir
@@ -79,3 +81,21 @@ def page_archives(spark: SparkSession, path: str) -> DataFrame:
     archives = f"{work_dir(spark, 'archives')}/pages"
     warc.write(table(spark, path, "pages", "page_id", "url", F.encode("html", "UTF-8").alias("payload")), archives)
     return warc.read(spark, archives)
+
+
+def subword_pieces(spark: SparkSession, path: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document under merge-dropout, and whether they decode to its text.
+
+    ``model`` is a SentencePiece BPE model, by default ``piece_bpe_32k.model`` in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    return encoded_documents(table(spark, path, "documents", "doc_id", "text"), model)
+
+
+def encoded_documents(documents: DataFrame, model: str | None = None) -> DataFrame:
+    """(doc_id, ids, n_pieces, lossless) for the rows of ``documents``."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = pieces.shared(documents.sparkSession, model)
+    ids = documents.select("doc_id", "text", pieces.encoded("text", "doc_id", vocabulary).alias("ids"))
+    return ids.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"),
+                      pieces.decoded("ids", vocabulary).eqNullSafe(F.col("text")).alias("lossless"))
