@@ -96,6 +96,5 @@ def encoded_documents(documents: DataFrame, model: str | None = None) -> DataFra
     """(doc_id, ids, n_pieces, lossless) for the rows of ``documents``."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.shared(documents.sparkSession, model)
-    ids = documents.select("doc_id", "text", pieces.encoded("text", "doc_id", vocabulary).alias("ids"))
-    return ids.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"),
-                      pieces.decoded("ids", vocabulary).eqNullSafe(F.col("text")).alias("lossless"))
+    found = documents.select("doc_id", pieces.encoded("text", "doc_id", vocabulary).alias("found"))
+    return found.select("doc_id", "found.ids", F.coalesce(F.size("found.ids"), F.lit(0)).alias("n_pieces"), "found.lossless")

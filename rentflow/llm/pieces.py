@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -28,13 +29,13 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 DROPOUT = 0.1
 SEED = 7
 VARIANTS = 4
-REMEMBERED = 400_000  # words kept per variant before a worker starts afresh
+REMEMBERED = 150_000  # words kept per variant before a worker starts afresh
 
 STRETCH = 1 << 21  # characters whose words are held at a time
 SHORT = 40  # longest word that is cut together with others
@@ -45,6 +46,8 @@ WORD_START = re.compile(r"(?<! ) ")
 WORD = re.compile(r" *[^ \n]+| +|\n")
 MASK = 0xFFFFFFFF
 
+ENCODED = StructType([StructField("ids", ArrayType(IntegerType())), StructField("lossless", BooleanType())])
+
 
 def stretches(texts: list[str]) -> Iterator[list[tuple[int, str]]]:
     """Non-empty texts, each after a space, in blocks of about ``STRETCH`` characters.
@@ -173,68 +176,57 @@ class Vocabulary:
         at = np.searchsorted(pairs, wanted)
         return np.where(pairs[at] == wanted, ranks[at], NONE), joint[at]
 
-    def cut_together(self, words: list[str], keys: list[int], dropout: float) -> list[bytes]:
-        """``cut``, ``packed``, for many short words: in each step every word takes its best merge."""
-        n, lengths = len(words), np.array(list(map(len, words)))
-        size = int(lengths.max())
-        part = np.full((n, size), self.base - 1, dtype=np.int32)
-        part[np.arange(size) < lengths[:, None]] = self.characters[
-            np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4")]
-        start = np.tile(np.arange(size, dtype=np.int32), (n, 1))
-        rank, joint = np.full((n, size), NONE, dtype=np.int32), np.zeros((n, size), dtype=np.int32)
-        rank[:, :-1], joint[:, :-1] = self.joined(part[:, :-1], part[:, 1:])
-        salt = np.array([key ^ crc32(w.encode("utf-8", "replace")) for key, w in zip(keys, words, strict=True)], dtype=np.int64)
-        held, row, out = lengths, np.arange(n), [b""] * n
-        least = int(dropout * (MASK + 1))
-        while len(row):
-            each = np.arange(len(row))
-            best = rank.argmin(axis=1)
-            going = rank[each, best] < NONE
-            done = part[~going]
-            ids, odd = done.astype("<i4").tobytes(), (done == self.base - 1).argmax(axis=1) < held[~going]
-            odd &= (done == self.base - 1).any(axis=1)
-            for at, (i, length) in enumerate(zip(row[~going].tolist(), held[~going].tolist(), strict=True)):
-                out[i] = ids[4 * at * size:4 * (at * size + length)]
-            for i in row[~going][odd].tolist():
-                out[i] = packed(self.cut(words[i], keys[i], dropout))
-            part, start, rank, joint, salt, held, row, best = (
-                x[going] for x in (part, start, rank, joint, salt, held, row, best))
-            each = np.arange(len(row))
-            merged = joint[each, best]
-            skipped = np.zeros(len(row), dtype=bool)
+    def cut_together(self, words: list[str], key: int, dropout: float) -> list[bytes]:
+        """``cut``, ``packed``, for many short words: in each step every word takes its best merge.
+
+        The words lie one after another in rows, each closed by an unknown character, which
+        joins with nothing.  A part stays in the cell of its first character.
+        """
+        lengths = np.array(list(map(len, words)))
+        width, unknown = int(lengths.max()) + 1, self.base - 1
+        part = np.full((len(words), width), unknown, dtype=np.int32)
+        held = np.arange(width) < lengths[:, None]
+        part[held] = self.characters[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4")]
+        odd = np.nonzero((held & (part == unknown)).any(axis=1))[0]
+        part = part.reshape(-1)
+        ranks, joint = self.joined(part, np.roll(part, -1))
+        rank, after = ranks.reshape(-1, width), np.arange(1, len(part) + 1, dtype=np.int32)
+        before = after - 2
+        salt = key ^ np.array([crc32(w.encode("utf-8", "replace")) for w in words], dtype=np.int64)
+        rows, least = np.arange(len(words)), int(dropout * (MASK + 1))
+        while len(rows):
+            at = rows * width + rank[rows].argmin(axis=1)
+            going = ranks[at] < NONE
+            rows, at = rows[going], at[going]
             if least:
-                h = (merged.astype(np.int64) * 0x9E3779B1 + start[each, best].astype(np.int64) * 0x85EBCA6B ^ salt) & MASK
+                h = (joint[at].astype(np.int64) * 0x9E3779B1 + at % width * 0x85EBCA6B ^ salt[rows]) & MASK
                 h = (h ^ h >> 15) * 0x2C1B3C6D & MASK
                 skipped = h ^ h >> 12 < least
-                rank[each[skipped], best[skipped]] = NONE
-            at, i = each[~skipped], best[~skipped]
-            if not len(at):
-                continue
-            part[at, i] = merged[~skipped]
-            later = np.arange(size)
-            source = np.minimum(later + (later > i[:, None]), size - 1)
-            for x in (part, start, rank, joint):
-                x[at] = np.take_along_axis(x[at], source, axis=1)
-            held[at] -= 1
-            for side in (i, i - 1):
-                near = (side >= 0) & (side + 1 < held[at])
-                r, c = at[near], side[near]
-                rank[r, c], joint[r, c] = self.joined(part[r, c], part[r, c + 1])
-            rank[at, held[at] - 1] = NONE
+                ranks[at[skipped]] = NONE
+                at = at[~skipped]
+            gone = after[at]
+            follows, leads = after[gone], before[at]
+            part[at], part[gone], ranks[gone] = joint[at], -1, NONE
+            after[at], before[follows] = follows, at
+            ranks[at], joint[at] = self.joined(part[at], part[follows])
+            ranks[leads], joint[leads] = self.joined(part[leads], part[at])
+        kept = held & (part.reshape(-1, width) >= 0)
+        ids = part.reshape(-1, width)[kept].astype("<i4").tobytes()
+        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        out = [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        for i in odd.tolist():
+            out[i] = packed(self.cut(words[i], key, dropout))
         return out
 
-    def learn_words(self, words: list[tuple[int, str]], known: list[dict[str, bytes]], seed: int, dropout: float) -> None:
-        """Add the pieces of each (variant, word) to that variant's ``known``."""
-        keys = [crc32(b"%d %d" % (seed, variant)) for variant in range(VARIANTS)]
-        words = sorted(words, key=lambda w: len(w[1]))
-        short = sum(len(word) <= SHORT for _, word in words)
+    def learn_words(self, words: set[str], known: dict[str, bytes], key: int, dropout: float) -> None:
+        """Add the pieces of ``words`` to ``known``."""
+        by_length = sorted(words, key=len)
+        short = bisect_right(by_length, SHORT, key=len)
         for at in range(0, short, TOGETHER):
-            some = words[at:min(at + TOGETHER, short)]
-            cut = self.cut_together([word for _, word in some], [keys[variant] for variant, _ in some], dropout)
-            for (variant, word), found in zip(some, cut, strict=True):
-                known[variant][word] = found
-        for variant, word in words[short:]:
-            known[variant][word] = packed(self.cut(word, keys[variant], dropout))
+            some = by_length[at:min(at + TOGETHER, short)]
+            known.update(zip(some, self.cut_together(some, key, dropout), strict=True))
+        for word in by_length[short:]:
+            known[word] = packed(self.cut(word, key, dropout))
 
     def encode(self, text: str, variant: int = 0, dropout: float = DROPOUT, seed: int = SEED) -> np.ndarray:
         """Piece ids of a text."""
@@ -246,13 +238,11 @@ class Vocabulary:
         known = self.seen.setdefault((seed, dropout), [{} for _ in range(VARIANTS)])
         for block in stretches(texts):
             parts = [(i, WORD.findall(part) if self.by_word else [part]) for i, part in block]
-            new = []
             for variant in {variants[i] for i, _ in parts}:
                 if len(known[variant]) > REMEMBERED:
                     known[variant].clear()
-                words = set().union(*(w for i, w in parts if variants[i] == variant))
-                new += [(variant, word) for word in words.difference(known[variant])]
-            self.learn_words(new, known, seed, dropout)
+                words = set().union(*(w for i, w in parts if variants[i] == variant)).difference(known[variant])
+                self.learn_words(words, known[variant], crc32(b"%d %d" % (seed, variant)), dropout)
             for i, words in parts:
                 out[i].append(b"".join(map(known[variants[i]].__getitem__, words)))
         return [np.frombuffer(b"".join(ids), dtype="<i4") for ids in out]
@@ -268,13 +258,19 @@ def shared(spark: SparkSession, model: str) -> Broadcast:
 
 
 def encoded(text: Column | str, key: Column | str, vocabulary: Broadcast, dropout: float = DROPOUT, seed: int = SEED) -> Column:
-    """Piece ids of a text column; ``key`` draws each row's variant."""
+    """Struct (ids, lossless) for a text column: its pieces, and whether they decode to the text.
+
+    ``key`` draws each row's variant.
+    """
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def of(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for batch, variants in texts:
-            ids = vocabulary.value.encode_all(batch.fillna("").tolist(), variants.tolist(), dropout, seed)
-            yield pd.Series([None if gone else i for i, gone in zip(ids, batch.isna(), strict=True)], dtype=object)
+    @F.pandas_udf(ENCODED)
+    def of(texts: pd.Series, variants: pd.Series) -> pd.DataFrame:
+        pieces = vocabulary.value
+        ids = pieces.encode_all(texts.fillna("").tolist(), variants.tolist(), dropout, seed)
+        gone = texts.isna()
+        return pd.DataFrame({
+            "ids": pd.Series([None if g else i for i, g in zip(ids, gone, strict=True)], dtype=object),
+            "lossless": [g or pieces.decode(i) == text for text, i, g in zip(texts, ids, gone, strict=True)]})
 
     return of(text, F.pmod(F.xxhash64(key), F.lit(VARIANTS)))
 
