@@ -16,7 +16,6 @@ text if no labelled document exists; rows with a NULL language teach nothing.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -36,7 +35,6 @@ SYMBOLS = 160  # distinct bytes told apart; rarer ones share a symbol
 ORDER = 3
 START = b" " * ORDER
 BLOCK = 1 << 19  # bytes scored at a time
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 PREDICTION = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
@@ -102,7 +100,7 @@ class ContextTrees:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """Language and its posterior chance among the learnt ones, for each text."""
-        known = [isinstance(t, str) and LETTER.search(t) is not None for t in texts]
+        known = [isinstance(t, str) and any(map(str.isalpha, t)) for t in texts]
         bits = self.code_lengths([t if k else "" for t, k in zip(texts, known, strict=True)])
         best = bits.argmin(axis=1)
         odds = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
@@ -161,8 +159,9 @@ def escape(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 def learn(documents: DataFrame, sample: int = SAMPLE) -> ContextTrees | None:
     """Trees from the (text, lang, doc_id) of labelled documents, or None if there are none."""
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = drawn(usable, "doc_id", sample)[0].select("lang", "text").mapInPandas(gram_counts, "lang string, gram long, n long").groupBy("lang", "gram") \
-        .agg(F.sum("n").alias("n")).toPandas()
+    counts = drawn(usable, "doc_id", sample)[0].select("lang", "text") \
+        .mapInPandas(gram_counts, "lang string, gram long, n long") \
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     return grow(counts) if len(counts) else None
 
 

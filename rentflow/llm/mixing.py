@@ -8,16 +8,19 @@ documents are range-sorted by position.  A source whose target exceeds its size
 read again from the front.
 
 All of it is DataFrame work on narrow rows.  The running sums that place documents
-in their queue are made per slice of a source, so a source holding most of the rows
-is spread over as many tasks as it has slices.
+in their queue are made per slice of a source, and once more over its slices.  There
+are as many slices as the square root of the number of documents, so no task sums
+more than about that many rows, even for a source that holds most of them.
 
 Odd input: NULL sources form a source of their own, last in order; a NULL or empty
-text has size 0 and takes no words; equal rows count one by one.
+text has size 0, takes no words and keeps its place in the order; equal rows count one
+by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +36,6 @@ REPEATS = 2  # most times a source is read
 # steady, rising, falling.
 CURVES = ((1.0, 1.0), (1.0, 2.0, 4.0), (4.0, 2.0, 1.0))
 
-SLICE = 200  # documents aimed at per slice
 SEED = 17
 
 
@@ -91,7 +93,7 @@ def mixture(sized: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = S
     ``positions`` has one entry per time the document is read.  The last document that
     a source's target reaches is taken in part, so taken words meet the target exactly.
     """
-    slices = max(sized.count() // SLICE, 1)
+    slices = max(isqrt(sized.count()), 1)
     queued = sized.withColumn("place", F.xxhash64(F.lit(SEED), "doc_id", "size")) \
         .withColumn("slice", F.pmod(F.col("place"), F.lit(slices)))
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

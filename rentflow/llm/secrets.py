@@ -33,7 +33,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KEY_BASE64 = re.compile(r"M[A-I][A-Za-z0-9+/]{18,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 KEY_HEX = re.compile(r"30[0-9A-Fa-f]{38,}")
 SSH_BASE64 = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]*(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-TOKEN = re.compile(r"ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
+# The look-behind tries each run once, so that a long one takes time in proportion to its length.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 
 INTEGER, BITS, OCTETS, OID, SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 
