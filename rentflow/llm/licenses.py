@@ -48,7 +48,7 @@ class Rule:
 
 def keyword(expression: str) -> str:
     """Longest part of an expression that every match contains as it stands."""
-    fixed = re.sub(r"\(\?:[^()]*(?:\([^()]*\)[^()]*)*\)\??|\[[^]]*\]\??|\.\{[^}]*\}|.\?", "\n", expression)
+    fixed = re.sub(r"\(\?:[^()]*\)\??|\[[^]]*\]\??|\.\{[^}]*\}|.\?", "\n", expression)
     return max(fixed.split("\n"), key=len).strip()
 
 
