@@ -95,6 +95,4 @@ def subword_pieces(spark: SparkSession, path: str, model: str | None = None) ->
 def encoded_documents(documents: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, ids, n_pieces, lossless) for the rows of ``documents``."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    vocabulary = pieces.shared(documents.sparkSession, model)
-    found = documents.select("doc_id", pieces.encoded("text", "doc_id", vocabulary).alias("found"))
-    return found.select("doc_id", "found.ids", F.coalesce(F.size("found.ids"), F.lit(0)).alias("n_pieces"), "found.lossless")
+    return pieces.encoded(documents, pieces.shared(documents.sparkSession, model))

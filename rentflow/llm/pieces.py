@@ -22,21 +22,25 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 DROPOUT = 0.1
 SEED = 7
 VARIANTS = 4
-REMEMBERED = 150_000  # words kept per variant before a worker starts afresh
+REMEMBERED = 100_000  # words kept per variant before a worker starts afresh
 
+SLICE = 1 << 22  # bytes of text whose pieces are returned at a time
 STRETCH = 1 << 21  # characters whose words are held at a time
 SHORT = 40  # longest word that is cut together with others
 TOGETHER = 4096  # words cut together, so that their tables stay in the processor's cache
@@ -46,7 +50,8 @@ WORD_START = re.compile(r"(?<! ) ")
 WORD = re.compile(r" *[^ \n]+| +|\n")
 MASK = 0xFFFFFFFF
 
-ENCODED = StructType([StructField("ids", ArrayType(IntegerType())), StructField("lossless", BooleanType())])
+ENCODED = StructType([StructField("doc_id", LongType()), StructField("ids", ArrayType(IntegerType())),
+                      StructField("n_pieces", IntegerType()), StructField("lossless", BooleanType())])
 
 
 def stretches(texts: list[str]) -> Iterator[list[tuple[int, str]]]:
@@ -257,22 +262,35 @@ def shared(spark: SparkSession, model: str) -> Broadcast:
     return spark.sparkContext.broadcast(Vocabulary.load(model))
 
 
-def encoded(text: Column | str, key: Column | str, vocabulary: Broadcast, dropout: float = DROPOUT, seed: int = SEED) -> Column:
-    """Struct (ids, lossless) for a text column: its pieces, and whether they decode to the text.
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``SLICE`` bytes of text, so that results never pile up."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+    ends = [*np.nonzero(np.diff(reached // SLICE))[0] + 1, len(batch)]
+    for start, end in zip([0, *ends], ends, strict=False):
+        if end > start:
+            yield batch.slice(start, end - start)
 
-    ``key`` draws each row's variant.
+
+def encoded(documents: DataFrame, vocabulary: Broadcast, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
+    """(doc_id, ids, n_pieces, lossless) of documents: their pieces, and whether these decode to the text.
+
+    The document's id draws its variant.
     """
 
-    @F.pandas_udf(ENCODED)
-    def of(texts: pd.Series, variants: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary.value
-        ids = pieces.encode_all(texts.fillna("").tolist(), variants.tolist(), dropout, seed)
-        gone = texts.isna()
-        return pd.DataFrame({
-            "ids": pd.Series([None if g else i for i, g in zip(ids, gone, strict=True)], dtype=object),
-            "lossless": [g or pieces.decode(i) == text for text, i, g in zip(texts, ids, gone, strict=True)]})
-
-    return of(text, F.pmod(F.xxhash64(key), F.lit(VARIANTS)))
+        for part in chain.from_iterable(map(slices, batches)):
+            texts = part["text"].to_pylist()
+            ids = pieces.encode_all([t or "" for t in texts], part["variant"].to_pylist(), dropout, seed)
+            lossless = [t is None or pieces.decode(i) == t for t, i in zip(texts, ids, strict=True)]
+            counts = np.array([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(
+                np.cumsum(counts, dtype=np.int32), np.concatenate(ids), mask=pa.array([t is None for t in texts]))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(counts[1:]), pa.array(lossless)], names=ENCODED.names)
+        pieces.seen.clear()  # a worker outlives its tasks
+
+    return documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).alias("variant")) \
+        .mapInArrow(encode, StructType([documents.schema["doc_id"], *ENCODED.fields[1:]]))
 
 
 def decoded(ids: Column | str, vocabulary: Broadcast) -> Column:
