@@ -1,8 +1,8 @@
 """Column expressions of the rental domain (all built-in Spark functions, codegen friendly)."""
 
 from rentflow.functions.rental import (
-    DEFAULT_AS_OF,
     as_of_literal,
+    call_time,
     due_time,
     end_time,
     int_avg,
@@ -17,8 +17,8 @@ from rentflow.functions.rental import (
 )
 
 __all__ = [
-    "DEFAULT_AS_OF",
     "as_of_literal",
+    "call_time",
     "due_time",
     "end_time",
     "int_avg",

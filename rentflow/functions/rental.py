@@ -12,14 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.sources.schemas import MONEY_SUM
 
-# Report time used when a job is not given one: noon on the first day after the data's issue dates.
-DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 12, 0, 0)
-
 # Late penalty rate per day and the label text between a name and its article number.
 PENALTY_RATE = Decimal("0.01")
 ARTICLE_SEPARATOR = " - art. "
@@ -33,9 +30,13 @@ def _col(c: Column | str) -> Column:
 
 
 def as_of_literal(as_of: dt.datetime | None) -> Column:
-    """The report time as a timestamp-without-zone literal (constant-folded by Catalyst)."""
-    value = as_of or DEFAULT_AS_OF
-    return F.lit(value).cast("timestamp_ntz")
+    """The report time without time zone; by default the time at which the query runs, the same for all its rows."""
+    return F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+
+
+def call_time(spark: SparkSession) -> dt.datetime:
+    """The session's local time now, for jobs whose several queries share one report time."""
+    return spark.range(1).select(F.localtimestamp()).first()[0]
 
 
 def due_time(date_leave: Column | str = "date_leave", days: Column | str = "time_for_rent") -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentflow.operators import posting as posting_rules
 from rentflow.plans import activity, approx, checks, identity, models, nightly, postings, reports, rules
-from rentflow.session import work_dir
+from rentflow.session import output_dir, work_dir
 from rentflow.sources import feeds, loading
 from rentflow.sources.tables import Tables, load_tables
 from rentflow.streaming import posting as stream_posting
@@ -72,8 +72,8 @@ def report_top_categories(spark: SparkSession, path: str) -> DataFrame:
 
 def nightly_reports(spark: SparkSession, path: str, out: str | None = None,
                     as_of: dt.datetime | None = None) -> DataFrame:
-    """All five reports for one report time, each written to its own folder; rows per report."""
-    return nightly.nightly_reports(_db(spark, path), _out(spark, out, "nightly_reports"), as_of)
+    """All five reports for one report time, replacing those of the last run; rows per report."""
+    return nightly.nightly_reports(_db(spark, path), out or output_dir(spark, "nightly_reports"), as_of)
 
 
 # Posting

@@ -35,6 +35,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentflow.functions.rental import call_time
 from rentflow.operators.lines import adjust_stock, line_total, stored_lines, unit_prices
 from rentflow.operators.payments import amount_due, append_payments, document_state, mark_docs_paid
 from rentflow.operators.relational import first_per_key, upsert_by_key
@@ -401,6 +402,7 @@ def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.
     ``materialize_inputs`` restricts the stored tables to the rows the feed reaches and
     writes them once before posting; worth it for small feeds against derived tables.
     """
+    as_of = as_of or call_time(db["rent_doc"].sparkSession)
     touched = _touched(db, payments, lines, materialize_inputs)
     state = document_state(touched)
     pay_in = _payment_inputs(touched, payments, state).checkpoint() if payments is not None else None

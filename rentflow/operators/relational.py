@@ -1,8 +1,8 @@
 """Relational building blocks used across the jobs.
 
 Each helper keeps the work distributed: maxima and thresholds travel as scalar
-subqueries (one value), broadcasts happen only below a checked row bound, and
-rankings are computed over bounded sets of distinct values.
+subqueries (one value), and rankings are computed over bounded sets of distinct
+values.
 """
 
 from __future__ import annotations
@@ -12,20 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest table that joins may broadcast after an explicit row-count check.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small
-    dimension tables it is meant for and bounded for anything else.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def top_with_ties(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` equals the column's maximum; empty if the maximum is NULL.

@@ -25,7 +25,7 @@ from rentflow.functions.rental import (
     short_label,
 )
 from rentflow.operators.payments import amount_due
-from rentflow.operators.relational import bounded_broadcast, dense_rank_desc, top_k_with_ties
+from rentflow.operators.relational import dense_rank_desc, top_k_with_ties
 from rentflow.sources.schemas import MONEY_SUM, PENALTY
 
 Db = Mapping[str, DataFrame]
@@ -209,7 +209,7 @@ def revenue_by_category_month(db: Db) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("documents"),
         F.sum("_units").cast("long").alias("units"),
         F.sum("_revenue").cast(MONEY_SUM).alias("revenue"))
-    names = bounded_broadcast(db["category"].select("cat_number", "cat_name"))
+    names = db["category"].select("cat_number", "cat_name")
     return grouped.join(names, on="cat_number", how="left").select(
         "cat_number", "cat_name", "month", "documents", "units", "revenue")
 

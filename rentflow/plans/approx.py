@@ -1,10 +1,8 @@
 """Approximate summaries: distinct counts, quantiles, heavy hitters and audit samples.
 
-Sketch-based aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna for
-quantiles) merge partial states across tasks, so their memory stays constant
-per group however many rows a group holds.  Where a group's count is small enough
-to be asked for exactly, it is recounted exactly, which costs little because
-small distinct sets are small.
+Sketch-based aggregates (theta sketches for distinct counts, Greenwald-Khanna for
+quantiles) merge partial states across tasks, so their memory stays bounded
+per group however many rows a group holds.
 """
 
 from __future__ import annotations
@@ -17,36 +15,21 @@ from pyspark.sql import functions as F
 Db = Mapping[str, DataFrame]
 DOC = "number_rent_doc"
 
-# Relative standard deviation asked of HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is below this are recounted exactly.
-EXACT_BELOW = 200
+# Size of distinct-count sketches: 2 ** 16 hashes, exact below that and within 1% or so above.
+SKETCH_BITS = 16
 # Accuracy of percentile sketches: rank error is at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    r = right.withColumnRenamed(key, "_key")
-    return left.join(r, left[key].eqNullSafe(r["_key"]), "left").drop("_key")
-
-
-def distinct_with_exact_small(rows: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    """Per ``group``: HyperLogLog++ estimate of distinct non-NULL ``value``, exact for small groups."""
-    approx = rows.groupBy(group).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_approx"))
-    small = approx.where(F.col("_approx") < EXACT_BELOW).select(group)
-    exact = (rows.join(small.withColumnRenamed(group, "_g"), rows[group].eqNullSafe(F.col("_g")), "left_semi")
-             .groupBy(group).agg(F.count_distinct(value).alias("_exact")))
-    joined = _null_safe_join(approx, exact, group)
-    return joined.select(group, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias(out))
+def distinct(column: str) -> Column:
+    """Distinct non-NULL values of ``column`` in each group, exact up to ``2 ** SKETCH_BITS`` of them."""
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(column, SKETCH_BITS)), F.lit(0)).cast("double")
 
 
 def approx_distinct_renters_per_category(db: Db) -> DataFrame:
     """Per document category: exact document count and approximate distinct renters."""
-    docs = db["rent_doc"].select("cat_number", "id")
-    counts = docs.groupBy("cat_number").agg(F.count(F.lit(1)).cast("long").alias("documents"))
-    renters = distinct_with_exact_small(docs, "cat_number", "id", "approx_renters")
-    return _null_safe_join(counts, renters, "cat_number").select(
-        "cat_number", "documents", F.coalesce(F.col("approx_renters"), F.lit(0.0)).alias("approx_renters"))
+    return db["rent_doc"].groupBy("cat_number").agg(
+        F.count(F.lit(1)).cast("long").alias("documents"), distinct("id").alias("approx_renters"))
 
 
 def rental_hours() -> Column:
@@ -83,11 +66,8 @@ def approx_distinct_products_per_month(db: Db) -> DataFrame:
     """Per month of issue: lines on issued documents and approximate distinct articles among them."""
     docs = db["rent_doc"].where(F.col("date_leave").isNotNull()).select(
         DOC, F.trunc(F.to_date("date_leave"), "month").alias("month"))
-    rows = db["rent_line"].select(DOC, "article").join(docs, on=DOC, how="inner")
-    counts = rows.groupBy("month").agg(F.count(F.lit(1)).cast("long").alias("lines"))
-    products = distinct_with_exact_small(rows, "month", "article", "approx_products")
-    return _null_safe_join(counts, products, "month").select(
-        "month", "lines", F.coalesce(F.col("approx_products"), F.lit(0.0)).alias("approx_products"))
+    return db["rent_line"].select(DOC, "article").join(docs, on=DOC, how="inner").groupBy("month").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"), distinct("article").alias("approx_products"))
 
 
 def sample_documents_for_audit(db: Db, fraction: float = 0.01, seed: int = 42) -> DataFrame:

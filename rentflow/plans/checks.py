@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.operators.payments import amount_due
-from rentflow.operators.relational import bounded_broadcast
 from rentflow.sources.schemas import MONEY_SUM
 
 Db = Mapping[str, DataFrame]
@@ -212,7 +211,7 @@ def category_matching_items(db: Db) -> DataFrame:
     lists = db["price_list"].select("price_number", "cat_number")
     list_counts = lists.groupBy("cat_number").agg(F.count(F.lit(1)).alias("lists"))
     items = db["price_item"].select("price_number", "article", F.col("cat_number").alias("_item_cat"))
-    matching = items.join(bounded_broadcast(lists), on="price_number", how="inner") \
+    matching = items.join(lists, on="price_number", how="inner") \
         .where(F.col("_item_cat") == F.col("cat_number")).groupBy("cat_number").agg(
             F.count(F.lit(1)).alias("matching_items"),
             F.sum(F.col("article").cast("decimal(38,0)")).alias("article_sum"),

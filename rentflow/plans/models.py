@@ -131,30 +131,29 @@ def predict_late_return(db: Db, holdout: DataFrame | None = None, seed: int = 7)
                          .alias("p_late"))
 
 
-def forecast_article_demand(db: Db, horizon_weeks: int = 4, alpha: float = 0.3, history_weeks: int = 26,
-                            last_week=None) -> DataFrame:
-    """Units of each article expected in each of the next ``horizon_weeks`` weeks.
-
-    Units rented per article and issue week are smoothed exponentially (weight
-    ``alpha`` on the latest week, weeks without rentals counting as zero) over the
-    ``history_weeks`` weeks up to ``last_week`` (by default the latest week with an
-    issue).  The smoothed level is the forecast for every coming week.
+def forecast_article_demand(db: Db, horizon_weeks: int = 4, alpha: float = 0.3, last_week=None) -> DataFrame:
+    """Units of each article expected in each of the ``horizon_weeks`` weeks after ``last_week``.
+
+    Units rented per article and issue week are smoothed exponentially over all weeks:
+    ``alpha`` is the weight of the latest one, and weeks without rentals count as zero.
+    The smoothed level is the forecast for every coming week.  ``last_week`` (its
+    Monday) is by default the last week that the documents cover to its end.
     """
     docs = db["rent_doc"].where(F.col("date_leave").isNotNull()).select(
-        DOC, F.date_trunc("week", F.col("date_leave")).cast("date").alias("week"))
+        DOC, F.to_date("date_leave").alias("day"), F.date_trunc("week", F.col("date_leave")).cast("date").alias("week"))
     weekly = db["rent_line"].select(DOC, "article", "rent_quantity").join(docs, on=DOC, how="inner") \
         .groupBy("article", "week").agg(F.sum("rent_quantity").alias("units"))
-    end = F.lit(last_week).cast("date") if last_week is not None else docs.agg(F.max("week")).scalar()
+    complete = F.date_sub(F.trunc(F.date_add(F.max("day"), 1), "week"), 7)
+    end = F.lit(last_week).cast("date") if last_week is not None else docs.agg(complete).scalar()
+    weeks = F.datediff(end, docs.agg(F.min("week")).scalar()) / 7 + 1
     age = (F.datediff(end, F.col("week")) / 7).cast("int")
-    recent = weekly.where((age >= 0) & (age < history_weeks))
-    norm = 1.0 - (1.0 - alpha) ** history_weeks
-    level = recent.groupBy("article").agg(
-        (F.sum(F.col("units") * F.lit(alpha) * F.pow(F.lit(1.0 - alpha), age)) / F.lit(norm)).alias("level"))
+    level = weekly.where(age >= 0).groupBy("article").agg(
+        F.sum(F.col("units") * F.lit(alpha) * F.pow(F.lit(1.0 - alpha), age)).alias("level"))
     products = db["product"].select("article").join(level, on="article", how="left")
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("step")
     return products.select("article", F.coalesce(F.col("level"), F.lit(0.0)).alias("level"), steps).select(
         "article", F.date_add(end, F.col("step") * 7).alias("week_start"), "step",
-        F.col("level").alias("forecast_units"))
+        (F.col("level") / (1.0 - F.pow(F.lit(1.0 - alpha), weeks))).alias("forecast_units"))
 
 
 def payment_anomaly_scores(db: Db) -> DataFrame:
@@ -162,7 +161,8 @@ def payment_anomaly_scores(db: Db) -> DataFrame:
 
     Parts: distance of the amount from the document's amount due, distance from
     the renter's usual payment (median and median absolute deviation of its
-    recorded payments), an unknown payment type and an unknown document.
+    recorded payments), an unknown payment type and an unknown document.  A distance
+    x counts as x / (1 + x), so a larger one always scores higher.
     """
     due = amount_due(db["rent_line"]).select(DOC, F.col("amount_due").cast("double").alias("due"))
     docs = db["rent_doc"].select(DOC, "id", F.lit(True).alias("_doc"))
@@ -177,13 +177,14 @@ def payment_anomaly_scores(db: Db) -> DataFrame:
     mad = history.join(med, on="id").groupBy("id").agg(
         F.percentile_approx(F.abs(F.col("paid") - F.col("_med")), 0.5, 1000).alias("_mad"))
     rows = rows.join(med, on="id", how="left").join(mad, on="id", how="left")
-    def capped(c):
-        return F.least(c, F.lit(10.0)) / 10.0
+
+    def bounded(c):
+        return c / (1.0 + c)
 
     amount_part = F.when(F.col("paid").isNull() | F.col("due").isNull(), F.lit(1.0)).otherwise(
-        capped(F.abs(F.col("paid") - F.col("due")) / F.greatest(F.abs(F.col("due")), F.lit(1.0))))
+        bounded(F.abs(F.col("paid") - F.col("due")) / F.greatest(F.abs(F.col("due")), F.lit(1.0))))
     renter_part = F.coalesce(
-        capped(F.abs(F.col("paid") - F.col("_med")) / F.greatest(F.col("_mad"), F.lit(1.0))), F.lit(0.0))
+        bounded(F.abs(F.col("paid") - F.col("_med")) / F.greatest(F.col("_mad"), F.lit(1.0))), F.lit(0.0))
     type_part = F.when(F.col("pay_type").isin(1, 2, 3), F.lit(0.0)).otherwise(F.lit(1.0))
     doc_part = F.when(F.col("_doc"), F.lit(0.0)).otherwise(F.lit(1.0))
     score = 0.5 * amount_part + 0.3 * renter_part + 0.1 * type_part + 0.1 * doc_part

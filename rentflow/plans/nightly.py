@@ -8,20 +8,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentflow.functions.rental import DEFAULT_AS_OF
+from rentflow.functions.rental import call_time
 from rentflow.plans import reports
-from rentflow.sources.sinks import new_run_id, write_run
+from rentflow.sources.sinks import finish_run, new_run, write_table
 
 Db = Mapping[str, DataFrame]
 
-REPORTS = (
-    "report_product_rentals",
-    "report_renter_accounts",
-    "report_top_products",
-    "report_top_renters",
-    "report_top_categories",
-)
-
 
 def build_reports(db: Db, as_of: dt.datetime) -> dict[str, DataFrame]:
     """The five reports; the two renter reports share one pass over documents and lines."""
@@ -36,38 +28,18 @@ def build_reports(db: Db, as_of: dt.datetime) -> dict[str, DataFrame]:
 
 
 def nightly_reports(db: Db, out: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Write each report to ``out/<report>/run=<id>`` and return rows written per report.
+    """Write the reports to ``out/run=<id>/<report>`` and return the rows written for each.
 
-    A rerun writes a newer run folder, which then is the current version of each
-    report; earlier runs stay untouched.
+    A rerun writes a newer run, which becomes the current version of all five at once.
     """
-    as_of = as_of or DEFAULT_AS_OF
-    run_id = new_run_id()
-    built = build_reports(db, as_of)
-    counts = []
-    for name in REPORTS:
-        folder = write_run(built[name], out, name, run_id)
-        spark = built[name].sparkSession
-        counts.append(spark.read.parquet(folder).select(F.lit(1).alias("_n")).agg(
-            F.lit(name).alias("report"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count")))
+    spark = db["rent_doc"].sparkSession
+    run = new_run(out)
+    built = build_reports(db, as_of or call_time(spark))
+    counts = [
+        write_table(report, run, name).agg(F.lit(name).alias("report"), F.count(F.lit(1)).cast("long").alias("row_count"))
+        for name, report in built.items()]
+    finish_run(spark, run)
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
-
-
-def _count(sql: str) -> str:
-    return f"CAST((SELECT COUNT(*) FROM ({sql}) r) AS BIGINT)"
-
-
-# Reference SQL for DuckDB: rows each report writes, at the default report time.
-NIGHTLY_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, {_count(sql)} AS row_count"
-    for name, sql in (
-        ("report_product_rentals", reports.PRODUCT_RENTALS_SQL),
-        ("report_renter_accounts", reports.RENTER_ACCOUNTS_SQL),
-        ("report_top_products", reports.TOP_PRODUCTS_SQL),
-        ("report_top_renters", reports.TOP_RENTERS_SQL),
-        ("report_top_categories", reports.TOP_CATEGORIES_SQL),
-    )
-)

@@ -1,9 +1,9 @@
 """Posting jobs: run the posting rules on the stored feeds and write every change.
 
-Each run writes to new folders under ``out`` (see ``rentflow.sources.sinks``):
+Each run writes one new folder under ``out`` (see ``rentflow.sources.sinks``):
 ``outcomes`` (one status per request), ``rejects`` (refusals with their reason)
-and each changed table.  Statuses are computed once, written, and everything
-else is derived from the written outcomes.
+and each changed table.  Readers see all of a run's tables or, until it is
+complete, those of the run before.
 """
 
 from __future__ import annotations
@@ -14,24 +14,32 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentflow.operators import posting
-from rentflow.sources.sinks import new_run_id, write_run
+from rentflow.operators import payments, posting
+from rentflow.sources.sinks import finish_run, new_run, write_table
 
 Db = Mapping[str, DataFrame]
 
 
 def _write(result: posting.Posting, out: str, commit_tables: bool = True) -> DataFrame:
     spark = result.outcomes.sparkSession
-    run_id = new_run_id()
-    folder = write_run(result.outcomes, out, "outcomes", run_id)
-    outcomes = spark.read.parquet(folder)
-    write_run(posting.rejects(outcomes), out, "rejects", run_id)
+    run = new_run(out)
+    outcomes = write_table(result.outcomes, run, "outcomes")
+    write_table(posting.rejects(outcomes), run, "rejects")
     if commit_tables:
         for name, table in sorted(result.tables.items()):
-            write_run(table, out, name, run_id)
+            write_table(table, run, name)
+    finish_run(spark, run)
     return outcomes
 
 
+def append_payments(db: Db, accepted: DataFrame, out: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Write the payment table with the accepted requests appended, and return it."""
+    run = new_run(out)
+    written = write_table(payments.append_payments(db["payment"], accepted, as_of), run, "payment")
+    finish_run(written.sparkSession, run)
+    return written
+
+
 def post_payments(db: Db, out: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Post the payment feed; writes outcomes, rejects, payment and rent_doc."""
     return _write(posting.post_payments(db, as_of), out)

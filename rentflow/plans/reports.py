@@ -26,7 +26,7 @@ from rentflow.functions.rental import (
     long_label,
     short_label,
 )
-from rentflow.operators.relational import bounded_broadcast, top_with_ties
+from rentflow.operators.relational import top_with_ties
 from rentflow.sources.schemas import MONEY_SUM, PENALTY
 
 Db = Mapping[str, DataFrame]
@@ -108,7 +108,8 @@ def report_renter_accounts(db: Db, as_of: dt.datetime | None = None,
 
     Payments and overdue flags repeat once per joined line row, as in a plain
     renter-document-line-payment join; the per-document facts carry that row count.
-    Sorted by category, NULL first.  ``facts`` may pass in ``document_facts(db, as_of)``
+    Sorted by category, NULL first, then by renter, so that a large category is sorted by
+    many tasks.  ``facts`` may pass in ``document_facts(db, as_of)``
     already computed.
     """
     facts = facts if facts is not None else document_facts(db, as_of)
@@ -123,7 +124,7 @@ def report_renter_accounts(db: Db, as_of: dt.datetime | None = None,
     )
     named = _renter_names(db).join(per_renter, on="id", how="left")
     return (
-        named.orderBy(F.col("cat_number").asc_nulls_first())
+        named.orderBy(F.col("cat_number").asc_nulls_first(), "id")
         .select(
             "cat_number",
             F.coalesce("firm_name", "fio").alias("name"),
@@ -142,7 +143,8 @@ def report_renter_accounts(db: Db, as_of: dt.datetime | None = None,
 def report_top_products(db: Db) -> DataFrame:
     """Products with the greatest total agreed rental days, every tie kept.
 
-    Counts only lines whose document exists and whose document's renter exists.
+    Counts only lines whose document exists and whose document's renter exists.  The
+    sums per product are written once, for the maximum and the rows that reach it.
     """
     docs = db["rent_doc"].select("number_rent_doc", "id", "time_for_rent") \
         .join(db["renter"].select("id"), on="id", how="left_semi")
@@ -170,7 +172,7 @@ def report_top_products(db: Db) -> DataFrame:
         "quantity",
         F.col("quatity_in_rent").cast("long").alias("quatity_in_rent"),
     )
-    return top_with_ties(grouped, "sum_time_rent")
+    return top_with_ties(grouped.checkpoint(), "sum_time_rent")
 
 
 def report_top_renters(db: Db, facts: DataFrame | None = None) -> DataFrame:
@@ -230,7 +232,7 @@ def report_top_categories(db: Db) -> DataFrame:
     of that size is built.  Equal category names pool their categories.
     """
     items = db["price_item"].select("price_number", "article", F.col("cat_number").alias("item_cat"))
-    lists = bounded_broadcast(db["price_list"].select("price_number", "cat_number"))
+    lists = db["price_list"].select("price_number", "cat_number")
     matching = (
         items.join(lists, on="price_number", how="inner")
         .where(F.col("item_cat") == F.col("cat_number"))
@@ -255,7 +257,7 @@ def report_top_categories(db: Db) -> DataFrame:
     )
     executors = (
         db["rent_doc"].select("cat_number", "id").where(F.col("id").isNotNull())
-        .join(bounded_broadcast(categories), on="cat_number", how="inner")
+        .join(categories, on="cat_number", how="inner")
         .join(qualifying.select("cat_number"), on="cat_number", how="left_semi")
         .groupBy("cat_name").agg(F.count_distinct("id").alias("id_execution"))
     )
@@ -269,111 +271,3 @@ def report_top_categories(db: Db) -> DataFrame:
         F.coalesce(F.col("id_execution"), F.lit(0)).cast("long").alias("id_execution"),
     )
     return top_with_ties(result, "count_ndr")
-
-
-AS_OF_SQL = "TIMESTAMP '2026-01-01 12:00:00'"
-
-# Reference SQL of each report for DuckDB, over views named like the tables, at the default report time.
-PRODUCT_RENTALS_SQL = f"""
-SELECT p.product_name || ' - art. ' ||
-         CASE WHEN length(CAST(p.article AS VARCHAR)) <= 3 THEN CAST(p.article AS VARCHAR) ELSE '*' END AS name_art,
-       p.manufacturer, p.quantity,
-       CAST(SUM(l.rent_quantity) AS BIGINT) AS in_rent,
-       CAST(SUM(CASE WHEN COALESCE(d.date_return, {AS_OF_SQL}) > d.date_leave + to_days(d.time_for_rent)
-                     THEN l.rent_quantity ELSE 0 END) AS BIGINT) AS bad_rent
-FROM product p
-LEFT JOIN rent_line l ON p.article = l.article
-LEFT JOIN rent_doc d ON l.number_rent_doc = d.number_rent_doc
-GROUP BY p.article, p.product_name, p.manufacturer, p.quantity
-ORDER BY p.article
-"""
-
-RENTER_ACCOUNTS_SQL = f"""
-SELECT r.cat_number, COALESCE(lp.firm_name, pp.fio) AS name, r.adress, r.phone,
-       CAST(COUNT(DISTINCT d.number_rent_doc) AS BIGINT) AS cont_docrent,
-       CAST(SUM(l.price) AS DECIMAL(38,4)) AS sum_price,
-       CAST(SUM(p.paid_sum) AS DECIMAL(38,4)) AS paid,
-       CAST(SUM(CASE WHEN COALESCE(d.date_return, {AS_OF_SQL}) > d.date_leave + to_days(d.time_for_rent)
-                     THEN 1 ELSE 0 END) AS BIGINT) AS bad_rent_doc,
-       CAST(SUM(CASE WHEN COALESCE(d.date_return, {AS_OF_SQL}) > d.date_leave + to_days(d.time_for_rent)
-                     THEN CAST(l.price * 0.01 * date_diff('day', d.date_leave + to_days(d.time_for_rent),
-                                                          COALESCE(d.date_return, {AS_OF_SQL})) AS DECIMAL(20,2))
-                     ELSE 0 END) AS DECIMAL(38,2)) AS penalty,
-       CAST(MAX(CASE WHEN d.date_leave IS NOT NULL AND d.date_return IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS not_return
-FROM renter r
-LEFT JOIN legal_person lp ON r.id = lp.id
-LEFT JOIN private_person pp ON r.id = pp.id
-LEFT JOIN rent_doc d ON d.id = r.id
-LEFT JOIN rent_line l ON l.number_rent_doc = d.number_rent_doc
-LEFT JOIN payment p ON d.number_rent_doc = p.number_rent_doc
-GROUP BY r.cat_number, lp.firm_name, pp.fio, r.adress, r.phone, r.id
-ORDER BY r.cat_number NULLS FIRST
-"""
-
-TOP_PRODUCTS_SQL = """
-WITH s3 AS (
-  SELECT p.manufacturer || ' - art. ' || CAST(p.article AS VARCHAR) AS name_art,
-         CAST(SUM(d.time_for_rent) AS BIGINT) AS sum_time_rent,
-         CAST(CASE WHEN COUNT(d.time_for_rent) > 0 THEN SUM(d.time_for_rent) // COUNT(d.time_for_rent) END AS BIGINT)
-           AS avg_time_rent,
-         CAST(COUNT(l.article) AS BIGINT) AS maxcount_docrent,
-         CAST(COUNT(DISTINCT r.id) AS BIGINT) AS count_id,
-         CAST(SUM(l.price) AS DECIMAL(38,4)) AS sum_price,
-         p.quantity,
-         CAST(SUM(l.rent_quantity) AS BIGINT) AS quatity_in_rent
-  FROM product p
-  LEFT JOIN rent_line l ON p.article = l.article
-  JOIN rent_doc d ON l.number_rent_doc = d.number_rent_doc
-  JOIN renter r ON r.id = d.id
-  GROUP BY p.article, p.manufacturer, p.quantity)
-SELECT * FROM s3 WHERE sum_time_rent = (SELECT MAX(sum_time_rent) FROM s3)
-"""
-
-TOP_RENTERS_SQL = """
-WITH s4 AS (
-  SELECT r.cat_number, COALESCE(lp.firm_name, pp.fio) AS name, r.adress, r.phone,
-         CAST(COUNT(DISTINCT d.number_rent_doc) AS BIGINT) AS cont_docrent,
-         CAST(SUM(l.price) AS DECIMAL(38,4)) AS sum_price,
-         CAST(SUM(DISTINCT p.paid_sum) AS DECIMAL(38,4)) AS paid,
-         CAST(SUM(l.rent_quantity) AS BIGINT) AS rent_quantity,
-         CAST(SUM(CASE WHEN d.date_leave IS NOT NULL AND d.date_return IS NULL THEN l.rent_quantity ELSE 0 END)
-              AS BIGINT) AS on_hands,
-         CAST(SUM(d.time_for_rent) AS BIGINT) AS sum_time_rent
-  FROM renter r
-  LEFT JOIN rent_doc d ON d.id = r.id
-  LEFT JOIN legal_person lp ON r.id = lp.id
-  LEFT JOIN private_person pp ON r.id = pp.id
-  LEFT JOIN rent_line l ON d.number_rent_doc = l.number_rent_doc
-  LEFT JOIN payment p ON d.number_rent_doc = p.number_rent_doc
-  GROUP BY lp.firm_name, pp.fio, r.adress, r.phone, r.cat_number, d.id)
-SELECT * FROM s4 WHERE cont_docrent = (SELECT MAX(cont_docrent) FROM s4)
-"""
-
-# The category report's row set is too large to join literally; this states the same result
-# through per-category counts (documents D, renters R, matching tariffs) weighted by D x R.
-TOP_CATEGORIES_SQL = """
-WITH m AS (
-  SELECT pl.cat_number AS c, SUM(CAST(pi.article AS HUGEINT)) AS s, COUNT(*) AS n
-  FROM price_list pl JOIN price_item pi
-    ON pi.price_number = pl.price_number AND pi.cat_number = pl.cat_number
-  GROUP BY pl.cat_number),
-d AS (SELECT cat_number AS c, COUNT(*) AS nd FROM rent_doc GROUP BY cat_number),
-r AS (SELECT cat_number AS c, COUNT(*) AS nr FROM renter GROUP BY cat_number),
-q AS (
-  SELECT cat.cat_number AS c, cat.cat_name, m.s, m.n, d.nd, r.nr
-  FROM category cat JOIN m ON m.c = cat.cat_number JOIN d ON d.c = cat.cat_number
-  JOIN r ON r.c = cat.cat_number),
-ie AS (
-  SELECT q.cat_name, COUNT(DISTINCT e.id) AS id_execution
-  FROM rent_doc e JOIN q ON e.cat_number = q.c GROUP BY q.cat_name),
-s5 AS (
-  SELECT q.cat_name,
-         CAST(SUM(q.s * q.nd * q.nr) // SUM(q.n * q.nd * q.nr) AS BIGINT) AS avg_art_un_price,
-         CAST((SELECT COUNT(DISTINCT article) FROM price_item) AS BIGINT) AS art_in_cat,
-         CAST(SUM(q.nd) AS BIGINT) AS count_ndr,
-         CAST(SUM(q.nr) AS BIGINT) AS count_id,
-         CAST(COALESCE(MAX(ie.id_execution), 0) AS BIGINT) AS id_execution
-  FROM q LEFT JOIN ie ON ie.cat_name = q.cat_name
-  GROUP BY q.cat_name)
-SELECT * FROM s5 WHERE count_ndr = (SELECT MAX(count_ndr) FROM s5)
-"""

@@ -8,7 +8,6 @@ folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,9 +60,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run of a job."""
+    """A new, unique path under the shared checkpoint folder for one run of a job."""
     base = ensure_checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/rentflow/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/rentflow/{purpose}/{uuid.uuid4().hex}"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a job's outputs under the checkpoint setting, the same for every session."""
+    base = ensure_checkpoint_dir(spark)
+    return f"{spark.conf.get(CHECKPOINT_CONF, base).rstrip('/')}/rentflow/output/{name}"

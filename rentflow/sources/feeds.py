@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentflow.sources.sinks import new_run_id, write_run
+from rentflow.sources.sinks import finish_run, new_run, write_table
 
 Db = Mapping[str, DataFrame]
 
@@ -41,17 +41,16 @@ def flag_requests(db: Db) -> dict[str, DataFrame]:
 def clean_request_feed(db: Db, out: str) -> DataFrame:
     """Write kept and quarantined requests of both feeds and return per-feed counts."""
     spark = db["payment_request"].sparkSession
-    run_id = new_run_id()
+    run = new_run(out)
     flagged = flag_requests(db)
     results = []
     for name in FEEDS:
         f = flagged[name]
-        kept_dir = write_run(f.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"),
-                             out, name, run_id)
-        bad_dir = write_run(f.where(F.col("quarantine_reason").isNotNull()), out, f"{name}_quarantine", run_id)
+        kept = write_table(f.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"), run, name)
+        bad = write_table(f.where(F.col("quarantine_reason").isNotNull()), run, f"{name}_quarantine")
         read = db[name].select(F.lit(1).alias("_r"), F.lit(0).alias("_k"), F.lit(0).alias("_q"))
-        kept = spark.read.parquet(kept_dir).select(F.lit(0).alias("_r"), F.lit(1).alias("_k"), F.lit(0).alias("_q"))
-        bad = spark.read.parquet(bad_dir).select(F.lit(0).alias("_r"), F.lit(0).alias("_k"), F.lit(1).alias("_q"))
+        kept = kept.select(F.lit(0).alias("_r"), F.lit(1).alias("_k"), F.lit(0).alias("_q"))
+        bad = bad.select(F.lit(0).alias("_r"), F.lit(0).alias("_k"), F.lit(1).alias("_q"))
         counts = read.unionByName(kept).unionByName(bad).agg(
             F.coalesce(F.sum("_r"), F.lit(0)).alias("rows_read"),
             F.coalesce(F.sum("_k"), F.lit(0)).alias("kept"),
@@ -64,6 +63,7 @@ def clean_request_feed(db: Db, out: str) -> DataFrame:
             F.col("quarantined").cast("long").alias("quarantined"),
             F.col("kept").cast("long").alias("kept"),
         ))
+    finish_run(spark, run)
     return results[0].unionByName(results[1])
 
 

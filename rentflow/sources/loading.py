@@ -8,12 +8,11 @@ rows go to a quarantine table per source with the reason.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.sources.schemas import KEYS, RENTAL_TABLES
-from rentflow.sources.sinks import new_run_id
+from rentflow.sources.sinks import finish_run, new_run
 from rentflow.sources.tables import read_table, table_path
 
 NULL_KEY = "null_key"
@@ -32,7 +31,7 @@ def flag_bad_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     repeated = (
         df.where(~null_key).groupBy(*keys).count().where(F.col("count") > 1)
         .select(*keys, F.lit(True).alias("_repeated"))
-    )
+    ).checkpoint()
     joined = df.join(repeated, on=list(keys), how="left").select(*df.columns, "_repeated")
     reason = F.when(null_key, F.lit(NULL_KEY)).when(F.col("_repeated"), F.lit(REPEATED_KEY))
     return joined.withColumn("quarantine_reason", reason).drop("_repeated")
@@ -45,34 +44,29 @@ def load_rental_tables(spark: SparkSession, source: str, out: str) -> tuple[str,
     their data path) and bad rows to ``<run>/quarantine/<table>.parquet``.  Returns the
     run folder and one row per table: rows read, kept and quarantined.
     """
-    run = f"{out.rstrip('/')}/run={new_run_id()}"
+    run = new_run(out)
     counts = []
     for name in RENTAL_TABLES:
         raw = read_table(spark, source, name)
-        flagged = flag_bad_keys(raw, KEYS[name]).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = flag_bad_keys(raw, KEYS[name])
         kept_path = table_path(run, name)
         bad_path = table_path(f"{run}/quarantine", name)
         flagged.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason") \
             .write.mode("errorifexists").parquet(kept_path)
         flagged.where(F.col("quarantine_reason").isNotNull()) \
             .write.mode("errorifexists").parquet(bad_path)
-        flagged.unpersist()
-        kept = spark.read.parquet(kept_path).select(F.lit(1).alias("_k"), F.lit(0).alias("_q"))
-        bad = spark.read.parquet(bad_path).select(F.lit(0).alias("_k"), F.lit(1).alias("_q"))
-        counts.append(kept.unionByName(bad).agg(
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.sum("_k"), F.lit(0)).alias("rows_kept"),
-            F.coalesce(F.sum("_q"), F.lit(0)).alias("rows_quarantined"),
-        ))
+        found = None
+        for part, rows in (("rows_read", raw), ("rows_kept", spark.read.parquet(kept_path)),
+                           ("rows_quarantined", spark.read.parquet(bad_path))):
+            one = rows.select(F.lit(part).alias("part"))
+            found = one if found is None else found.unionByName(one)
+        counts.append(found.agg(F.lit(name).alias("table_name"), *[
+            F.count_if(F.col("part") == part).cast("long").alias(part)
+            for part in ("rows_read", "rows_kept", "rows_quarantined")]))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
-    result = result.select(
-        "table_name",
-        (F.col("rows_kept") + F.col("rows_quarantined")).cast("long").alias("rows_read"),
-        F.col("rows_kept").cast("long").alias("rows_kept"),
-        F.col("rows_quarantined").cast("long").alias("rows_quarantined"),
-    )
+    finish_run(spark, run)
     return run, result
 
 

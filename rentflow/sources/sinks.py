@@ -1,9 +1,9 @@
 """Writing job outputs so that readers only ever see complete results.
 
-Every write goes to a new folder named by a sortable run id; nothing already on
-storage is overwritten or removed.  A table's current version is the newest run
-folder whose write finished (Spark's committer writes ``_SUCCESS`` last), so a
-rerun replaces what readers see without touching older runs.
+All tables of one run go to a new folder named by a sortable run id, and a marker is
+written there last.  Readers take the newest folder with a marker, so they see either
+every table of a run or none, and a rerun replaces what they see; nothing already on
+storage is overwritten or removed.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS = "_SUCCESS"
 
 
-def new_run_id() -> str:
-    """Sortable, unique run id: UTC time to the microsecond plus a random suffix."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+def new_run(out: str) -> str:
+    """A new run folder under ``out``, named by UTC time to the microsecond and a random suffix."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{out.rstrip('/')}/run={now}-{uuid.uuid4().hex[:8]}"
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -41,25 +42,31 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def write_run(df: DataFrame, out: str, name: str, run_id: str) -> str:
-    """Write ``df`` as Parquet to ``out/name/run=<run_id>`` and return that folder."""
-    target = f"{out.rstrip('/')}/{name}/run={run_id}"
+def write_table(df: DataFrame, run: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` of a run and return it as read from there."""
+    target = f"{run}/{name}"
     df.write.mode("errorifexists").parquet(target)
-    return target
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Mark a run as complete, which makes all its tables current at once."""
+    fs, marker = filesystem(spark, f"{run}/{SUCCESS}")
+    fs.create(marker, False).close()
 
 
 def latest_run(spark: SparkSession, out: str, name: str) -> str | None:
-    """Folder of the newest complete run of table ``name`` under ``out``, if any."""
-    base = f"{out.rstrip('/')}/{name}"
-    for child in reversed(list_children(spark, base)):
-        if child.startswith("run=") and path_exists(spark, f"{base}/{child}/{SUCCESS}"):
-            return f"{base}/{child}"
+    """Folder of the newest complete run under ``out`` that wrote table ``name``, if any."""
+    for child in reversed(list_children(spark, out)):
+        run = f"{out.rstrip('/')}/{child}"
+        if child.startswith("run=") and path_exists(spark, f"{run}/{SUCCESS}") and path_exists(spark, f"{run}/{name}"):
+            return run
     return None
 
 
 def read_latest(spark: SparkSession, out: str, name: str) -> DataFrame:
     """The current version of table ``name`` under ``out``."""
-    folder = latest_run(spark, out, name)
-    if folder is None:
+    run = latest_run(spark, out, name)
+    if run is None:
         raise FileNotFoundError(f"no complete run of {name} under {out}")
-    return spark.read.parquet(folder)
+    return spark.read.parquet(f"{run}/{name}")

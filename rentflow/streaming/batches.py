@@ -9,12 +9,13 @@ twice; an attempt cut off before its marker is simply never read.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.sources.sinks import SUCCESS, list_children, path_exists
+from rentflow.sources.sinks import SUCCESS, filesystem, list_children, path_exists
 
 DONE = "_DONE"
 
@@ -23,6 +24,8 @@ class BatchStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._done: dict[int, str] = {}
+        self._claimed = False
 
     @property
     def batches_dir(self) -> str:
@@ -30,13 +33,29 @@ class BatchStore:
 
     def completed(self) -> dict[int, str]:
         """Batch id to the folder of its first complete attempt."""
-        done: dict[int, str] = {}
         for child in list_children(self.spark, self.batches_dir):
-            batch, _, _attempt = child.partition("-")
+            batch = int(child.partition("-")[0])
             folder = f"{self.batches_dir}/{child}"
-            if int(batch) not in done and path_exists(self.spark, f"{folder}/{DONE}/{SUCCESS}"):
-                done[int(batch)] = folder
-        return done
+            if batch not in self._done and path_exists(self.spark, f"{folder}/{DONE}/{SUCCESS}"):
+                self._done[batch] = folder
+        return self._done
+
+    def claim(self, checkpoint: str) -> None:
+        """Tie this folder to the stream of ``checkpoint``; refuse it if it belongs to another.
+
+        Batch numbers start again with a new checkpoint, so the batches finished under
+        another one say nothing about those to come.
+        """
+        if self._claimed:
+            return
+        stream = json.loads(self.spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        owner = list_children(self.spark, f"{self.folder}/stream")
+        if not owner:
+            fs, path = filesystem(self.spark, f"{self.folder}/stream/{stream}")
+            fs.mkdirs(path)
+        elif owner != [stream]:
+            raise ValueError(f"{self.folder} holds the state of another checkpoint than {checkpoint}")
+        self._claimed = True
 
     def is_done(self, batch_id: int) -> bool:
         return batch_id in self.completed()

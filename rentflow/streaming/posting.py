@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.functions.rental import DEFAULT_AS_OF
+from rentflow.functions.rental import call_time
 from rentflow.operators import posting
 from rentflow.sources.schemas import MONEY
 from rentflow.sources.tables import Tables, load_tables, read_table, table_path
@@ -134,33 +134,37 @@ def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_d
     Each micro-batch reads the latest table snapshot plus the accepted outcomes
     since, so its cost does not grow with the whole history; every
     ``snapshot_every`` micro-batches the changed tables are written whole.
+    ``state_dir`` belongs to ``checkpoint``; with any other checkpoint the query fails.
     Returns the running ``StreamingQuery``.
     """
     spark = db.spark
-    as_of = as_of or DEFAULT_AS_OF
     store = BatchStore(spark, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        store.claim(checkpoint)
         if store.is_done(batch_id):
+            # Posted before a crash.  Reading it lets Spark save what its deduplication has seen.
+            batch.write.format("noop").mode("overwrite").save()
             return
+        posted_at = as_of or call_time(spark)
         attempt = store.new_attempt(batch_id)
         batch.write.mode("errorifexists").parquet(f"{attempt}/requests")
         batch = spark.read.schema(batch.schema).parquet(f"{attempt}/requests")
         base, snapshot_batch = _state(store, db)
         since = store.read("accepted", OUTCOME_SCHEMA, after=snapshot_batch).checkpoint()
-        current = current_tables(base, since, as_of)
+        current = current_tables(base, since, posted_at)
         pays = batch.where(F.col("kind") == "payment").select(*posting.PAYMENT_FIELDS) \
             if "payment" in kinds else None
         lines = batch.where(F.col("kind") == "line").select(*posting.LINE_FIELDS) if "line" in kinds else None
-        result = posting.post(current, pays, lines, as_of, materialize_inputs=True)
+        result = posting.post(current, pays, lines, posted_at, materialize_inputs=True)
         result.outcomes.write.mode("errorifexists").parquet(f"{attempt}/outcomes")
         written = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{attempt}/outcomes")
         written.where(F.col("status") == posting.ACCEPTED).write.mode("errorifexists").parquet(f"{attempt}/accepted")
         posting.rejects(written).write.mode("errorifexists").parquet(f"{attempt}/rejects")
-        write_changes(current, written, attempt, kinds, as_of)
+        write_changes(current, written, attempt, kinds, posted_at)
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             now = written.where(F.col("status") == posting.ACCEPTED).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            tables = current_tables(base, since.unionByName(now), as_of)
+            tables = current_tables(base, since.unionByName(now), posted_at)
             for name in SNAPSHOT_TABLES:
                 tables[name].write.mode("errorifexists").parquet(table_path(f"{attempt}/tables", name))
         if after_batch is not None:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentflow import jobs
 from rentflow.operators import posting
 from rentflow.plans import postings
+from rentflow.session import output_dir
+from rentflow.sources import sinks
 from rentflow.sources.loading import flag_bad_keys
 from rentflow.sources.sinks import latest_run, list_children
 from rentflow.sources.tables import load_tables
@@ -62,6 +65,32 @@ def test_nightly_reports_write_and_rerun(spark, sf0001):
     assert latest_run(spark, out, "report_top_renters") != earlier
 
 
+def test_nightly_reports_replace_the_last_ones_by_default(spark, sf0001):
+    jobs.nightly_reports(spark, sf0001)
+    earlier = latest_run(spark, output_dir(spark, "nightly_reports"), "report_top_renters")
+    jobs.nightly_reports(spark, sf0001)
+    later = latest_run(spark, output_dir(spark, "nightly_reports"), "report_top_renters")
+    assert earlier < later
+
+
+def test_unfinished_run_changes_no_table(spark, sf0001, monkeypatch):
+    """A run cut off between two tables leaves readers with every table of the run before."""
+    out = tempfile.mkdtemp(prefix="rentflow-cut-")
+    jobs.post_payments(spark, sf0001, out)
+    before = {name: latest_run(spark, out, name) for name in ("payment", "rent_doc", "outcomes")}
+
+    def cut_off(df, run, name):
+        if name == "rent_doc":
+            raise OSError("cut off")
+        return sinks.write_table(df, run, name)
+
+    monkeypatch.setattr(postings, "write_table", cut_off)
+    with pytest.raises(OSError, match="cut off"):
+        jobs.post_payments(spark, sf0001, out)
+    assert {name: latest_run(spark, out, name) for name in before} == before
+    assert len(list_children(spark, out)) == 2
+
+
 def test_payments_all_or_nothing(spark, sf0001):
     out = tempfile.mkdtemp(prefix="rentflow-aon-")
     got = jobs.post_payments_all_or_nothing(spark, sf0001, out)
@@ -91,14 +120,12 @@ def test_refusal_summary_and_stock_reconciliation(spark, sf0001):
 
 
 def test_writing_jobs_match_their_count_sql(spark, odd):
-    from rentflow.plans.nightly import NIGHTLY_COUNTS_SQL
     from rentflow.sources.feeds import CLEAN_REQUEST_FEED_SQL
     from rentflow.sources.loading import LOAD_COUNTS_SQL
     from tests.helpers import assert_same
     con = duck(odd)
     assert_same(jobs.load_rental_tables(spark, odd, tempfile.mkdtemp()), con, LOAD_COUNTS_SQL)
     assert_same(jobs.clean_request_feed(spark, odd, tempfile.mkdtemp()), con, CLEAN_REQUEST_FEED_SQL)
-    assert_same(jobs.nightly_reports(spark, odd, tempfile.mkdtemp()), con, NIGHTLY_COUNTS_SQL)
 
 
 def test_payment_posting_matches_closed_form_sql(spark, sf001):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -34,7 +35,6 @@ def test_demand_forecast_beats_zero_on_held_out_weeks(spark, sf001):
     weeks = db["rent_doc"].where(F.col("date_leave").isNotNull()) \
         .select(F.date_trunc("week", "date_leave").cast("date").alias("w"))
     last = weeks.agg(F.max("w")).first()[0]
-    import datetime as dt
     cut = last - dt.timedelta(weeks=5)
     forecast = models.forecast_article_demand(db, horizon_weeks=4, last_week=cut)
     docs = db["rent_doc"].select("number_rent_doc", F.date_trunc("week", "date_leave").cast("date").alias("week_start"))
@@ -49,6 +49,17 @@ def test_demand_forecast_beats_zero_on_held_out_weeks(spark, sf001):
     assert abs(err["forecast_total"] - err["actual_total"]) <= 0.5 * err["actual_total"]
 
 
+def test_demand_forecast_leaves_out_a_week_that_has_only_begun(spark):
+    """Made-up rentals: 10 units every week, the last week cut off on its Tuesday."""
+    days = [dt.datetime(2024, 1, 3, 9) + dt.timedelta(weeks=i) for i in range(60)] + [dt.datetime(2025, 2, 25, 9)]
+    docs = spark.createDataFrame(list(enumerate(days)), "number_rent_doc long, date_leave timestamp_ntz")
+    lines = spark.createDataFrame([(i, 7, 10 if i < 60 else 1) for i in range(61)], "number_rent_doc long, article long, rent_quantity int")
+    products = spark.createDataFrame([(7,), (8,)], "article long")
+    db = {"rent_doc": docs, "rent_line": lines, "product": products}
+    found = {(r["article"], str(r["week_start"])): round(r["forecast_units"], 6) for r in models.forecast_article_demand(db, 2).collect()}
+    assert found == {(7, "2025-02-24"): 10, (7, "2025-03-03"): 10, (8, "2025-02-24"): 0, (8, "2025-03-03"): 0}
+
+
 def test_payment_anomalies_rank_mismatches_higher(spark, sf001):
     db = load_tables(spark, sf001)
     scores = models.payment_anomaly_scores(db)

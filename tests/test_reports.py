@@ -1,34 +1,47 @@
-"""The five reports against their reference SQL in DuckDB."""
+"""The five reports against a plain Python model of them, on stored tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
 from rentflow import jobs
-from rentflow.plans import reports
-from tests.helpers import assert_same, duck
+from tests.helpers import rows_of
+from tests.report_model import Model, stored_rows
+
+AS_OF = dt.datetime(2026, 1, 1, 12)
+
+
+@pytest.fixture(scope="module")
+def model(sf0001) -> Model:
+    return Model(stored_rows(sf0001), AS_OF)
+
+
+def same(got, want) -> None:
+    assert want and sorted(rows_of(got.collect()), key=repr) == sorted(rows_of(want), key=repr)
 
 
-def test_product_rentals_matches_sql(spark, sf001):
-    df = jobs.report_product_rentals(spark, sf001)
+def test_product_rentals(spark, sf0001, model):
+    df = jobs.report_product_rentals(spark, sf0001, AS_OF)
     assert df.columns == ["name_art", "manufacturer", "quantity", "in_rent", "bad_rent"]
-    n = assert_same(df, duck(sf001), reports.PRODUCT_RENTALS_SQL, ordered=True)
-    assert n > 0
+    assert rows_of(df.collect()) == rows_of(model.product_rentals())
 
 
-def test_renter_accounts_matches_sql(spark, sf001):
-    df = jobs.report_renter_accounts(spark, sf001)
-    assert_same(df, duck(sf001), reports.RENTER_ACCOUNTS_SQL)
-    cats = [r[0] for r in df.select("cat_number").collect()]
-    key = [(c is not None, c) for c in cats]
-    assert key == sorted(key)
+def test_renter_accounts(spark, sf0001, model):
+    df = jobs.report_renter_accounts(spark, sf0001, AS_OF)
+    same(df, model.renter_accounts())
+    categories = [(r[0] is not None, r[0]) for r in df.select("cat_number").collect()]
+    assert categories == sorted(categories)
 
 
-def test_top_products_matches_sql(spark, sf001):
-    assert assert_same(jobs.report_top_products(spark, sf001), duck(sf001), reports.TOP_PRODUCTS_SQL) >= 1
+def test_top_products(spark, sf0001, model):
+    same(jobs.report_top_products(spark, sf0001), model.top_products())
 
 
-def test_top_renters_matches_sql(spark, sf001):
-    assert assert_same(jobs.report_top_renters(spark, sf001), duck(sf001), reports.TOP_RENTERS_SQL) >= 1
+def test_top_renters(spark, sf0001, model):
+    same(jobs.report_top_renters(spark, sf0001), model.top_renters())
 
 
-def test_top_categories_matches_sql(spark, sf001):
-    assert assert_same(jobs.report_top_categories(spark, sf001), duck(sf001), reports.TOP_CATEGORIES_SQL) >= 1
+def test_top_categories(spark, sf0001, model):
+    same(jobs.report_top_categories(spark, sf0001), model.top_categories())

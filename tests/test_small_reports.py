@@ -1,16 +1,16 @@
-"""The five reports on the small hand-made fixture, and the category report against a literal join."""
+"""The five reports on the small hand-made fixture, and the category report on random tables."""
 
 from __future__ import annotations
 
 import random
 from decimal import Decimal
 
-import duckdb
 import pytest
 
 from rentflow.plans import reports
 from rentflow.sources.tables import Tables
 from tests.helpers import rows_of
+from tests.report_model import Model
 from tests.test_posting import AS_OF, small_db
 
 D = Decimal
@@ -65,26 +65,6 @@ def test_small_top_categories(spark):
     assert _rows(got) == _want([("retail", 101, 3, 2, 1, 1), ("wholesale", 667, 3, 2, 1, 1)])
 
 
-# The category report written as the literal join (matching tariffs x all tariffs x documents x renters).
-LITERAL_CATEGORIES_SQL = """
-WITH s5 AS (
-  SELECT e8.cat_name,
-         CAST(SUM(e9.article) // COUNT(e9.article) AS BIGINT) AS avg_art_un_price,
-         COUNT(DISTINCT e9_1.article) AS art_in_cat,
-         COUNT(DISTINCT e7.number_rent_doc) AS count_ndr,
-         COUNT(DISTINCT e1.id) AS count_id,
-         COUNT(DISTINCT e7.id) AS id_execution
-  FROM category e8
-  JOIN price_list e5 ON e8.cat_number = e5.cat_number
-  JOIN price_item e9 ON e5.price_number = e9.price_number
-  JOIN price_item e9_1 ON e5.cat_number = e9.cat_number
-  JOIN rent_doc e7 ON e8.cat_number = e7.cat_number
-  JOIN renter e1 ON e8.cat_number = e1.cat_number
-  GROUP BY e8.cat_name)
-SELECT * FROM s5 WHERE count_ndr = (SELECT MAX(count_ndr) FROM s5)
-"""
-
-
 def _random_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
 
@@ -103,7 +83,7 @@ def _random_tables(seed: int) -> dict[str, list[tuple]]:
 
 
 @pytest.mark.parametrize("seed", range(12))
-def test_top_categories_equals_literal_join(spark, seed):
+def test_top_categories_of_random_tables(spark, seed):
     t = _random_tables(seed)
     frames = {
         "category": spark.createDataFrame(t["category"], "cat_number long, cat_name string"),
@@ -114,17 +94,5 @@ def test_top_categories_equals_literal_join(spark, seed):
         "renter": spark.createDataFrame(t["renter"], "id long, cat_number long"),
     }
     got = reports.report_top_categories(Tables(spark, None, frames))
-    con = duckdb.connect()
-    con.execute("CREATE TABLE category (cat_number BIGINT, cat_name VARCHAR)")
-    con.execute("CREATE TABLE price_list (price_number BIGINT, cat_number BIGINT)")
-    con.execute("CREATE TABLE price_item (price_number BIGINT, article BIGINT, cat_number BIGINT)")
-    con.execute("CREATE TABLE rent_doc (number_rent_doc BIGINT, id BIGINT, cat_number BIGINT)")
-    con.execute("CREATE TABLE renter (id BIGINT, cat_number BIGINT)")
-    for name, rows in (("category", t["category"]), ("price_list", t["price_list"]),
-                       ("price_item", [(k[0], k[1], v) for k, v in t["price_item"]]),
-                       ("rent_doc", t["rent_doc"]), ("renter", t["renter"])):
-        if rows:
-            marks = ",".join("?" * len(rows[0]))
-            con.executemany(f"INSERT INTO {name} VALUES ({marks})", rows)
-    want = con.execute(LITERAL_CATEGORIES_SQL).fetchall()
-    assert _rows(got) == _want(want)
+    rows = {name: [r.asDict() for r in frame.collect()] for name, frame in frames.items()}
+    assert _rows(got) == _want(Model(rows, AS_OF).top_categories())

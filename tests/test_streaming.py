@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rentflow import jobs
@@ -141,3 +142,25 @@ def test_stream_ledger_with_snapshots_equals_batch(spark, sf0001, batch_ledger):
         {r["article"]: r["quantity"] for r in batch.tables["product"].collect()}
     assert {r[0] for r in final["payment"].select("number_rent_doc").collect()} == \
         {r[0] for r in batch.tables["payment"].select("number_rent_doc").collect()}
+
+
+def test_restart_after_a_crash_before_the_commit(spark, sf0001):
+    """The last batch is posted but Spark's checkpoint does not know; the stream goes on and loses nothing."""
+    want = _status_map(posting.post_payments(load_tables(spark, sf0001)).outcomes)
+    folder = _feed_folder(spark, sf0001, pieces=4, first=2)
+    state, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    jobs.stream_post_payments(spark, folder, state, ckpt, max_files_per_trigger=1)
+    last = max(int(f) for f in os.listdir(f"{ckpt}/commits") if f.isdigit())
+    crashed = os.path.join(tempfile.mkdtemp(), "checkpoint")
+    shutil.copytree(ckpt, crashed, ignore=lambda d, names: [
+        n for n in names if d.endswith("commits") and n.strip(".").split(".")[0] == str(last)])
+    _add_pieces(spark, sf0001, folder, 4, start=2)
+    got = jobs.stream_post_payments(spark, folder, state, crashed, max_files_per_trigger=1)
+    assert _status_map(got) == want
+
+
+def test_state_of_another_checkpoint_is_refused(spark, sf0001):
+    folder, state = _feed_folder(spark, sf0001, pieces=2, first=1), tempfile.mkdtemp()
+    jobs.stream_post_payments(spark, folder, state, tempfile.mkdtemp())
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        jobs.stream_post_payments(spark, folder, state, tempfile.mkdtemp())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from rentflow import jobs
@@ -49,13 +51,21 @@ CASES = [
 ]
 
 
+DATED = {"overdue_documents", "late_penalty_lines", "unpaid_documents_aging", "top_renters_by_penalty"}
+
+
+def view(spark, path, name):
+    """The job's result, at the report time that the SQL states where it depends on one."""
+    return getattr(jobs, name)(spark, path, *[dt.datetime(2026, 1, 1, 12)] * (name in DATED))
+
+
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_view_matches_sql(spark, sf001, name, sql):
-    df = getattr(jobs, name)(spark, sf001)
+    df = view(spark, sf001, name)
     assert_same(df, duck(sf001), sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_view_matches_sql_on_odd_rows(spark, odd, name, sql):
-    df = getattr(jobs, name)(spark, odd)
+    df = view(spark, odd, name)
     assert_same(df, duck(odd), sql)
