@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rentflow.operators import posting as posting_rules
-from rentflow.plans import activity, approx, checks, identity, models, nightly, postings, reports, rules
+from rentflow.plans import accounts, activity, approx, checks, fleet, identity, models, nightly, postings, reports, rules
 from rentflow.session import output_dir, work_dir
 from rentflow.sources import feeds, loading
 from rentflow.sources.tables import Tables, load_tables
@@ -76,6 +76,12 @@ def nightly_reports(spark: SparkSession, path: str, out: str | None = None,
     return nightly.nightly_reports(_db(spark, path), out or output_dir(spark, "nightly_reports"), as_of)
 
 
+def close_business_day(spark: SparkSession, path: str, out: str | None = None,
+                       as_of: dt.datetime | None = None) -> DataFrame:
+    """Post both feeds and write the reports on the result, replacing the last run; rows and totals per report."""
+    return nightly.close_business_day(_db(spark, path), out or output_dir(spark, "close_business_day"), as_of)
+
+
 # Posting
 
 
@@ -310,6 +316,34 @@ def rank_renters_by_documents(spark: SparkSession, path: str) -> DataFrame:
     return activity.rank_renters_by_documents(_db(spark, path))
 
 
+# Invoices, statements and fleet planning
+
+
+def issue_invoices(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write one invoice, with its lines, for every document that can be paid."""
+    return accounts.issue_invoices(_db(spark, path), _out(spark, out, "issue_invoices"))
+
+
+def renter_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Charges and payments of every renter in order of time, with running balance."""
+    return accounts.renter_statements(_db(spark, path))
+
+
+def peak_units_out(spark: SparkSession, path: str) -> DataFrame:
+    """Most units of each product ever out at one moment, and since when."""
+    return fleet.peak_units_out(_db(spark, path))
+
+
+def products_rented_together(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs of products on the same document, with their lift."""
+    return fleet.products_rented_together(_db(spark, path))
+
+
+def stock_movements(spark: SparkSession, path: str) -> DataFrame:
+    """Units reserved and released per article and day by accepted line requests."""
+    return fleet.stock_movements(_db(spark, path))
+
+
 # Streams
 
 

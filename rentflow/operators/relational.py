@@ -57,6 +57,25 @@ def dense_rank_desc(df: DataFrame, column: str, rank_name: str = "dense_rank") -
     return df.join(ranked, on=column, how="left")
 
 
+def running_totals(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the sum of ``value`` within ``key`` up to and including each row.
+
+    ``key`` is never NULL, and ``order`` (ascending, NULL first) tells its rows apart.
+    Rows are cut into slices by ranges of key and order and written once.  Every slice
+    sums its own rows; only a key that reaches over a cut takes over the total of its
+    earlier slices, so even a key with most of the rows is shared by many tasks.  At most
+    one key reaches over each cut, which bounds the totals that are broadcast.
+    """
+    sliced = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(key, "_slice").agg(F.sum(value).alias("_sum")) \
+        .select(key, "_slice", F.sum("_sum").over(earlier).alias("_carried")).where(F.col("_carried").isNotNull())
+    inside = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.withColumn(name, F.sum(value).over(inside)) \
+        .join(F.broadcast(carried), on=[key, "_slice"], how="left") \
+        .withColumn(name, F.col(name) + F.coalesce(F.col("_carried"), F.lit(0))).drop("_slice", "_carried")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for inputs whose rows with equal keys are identical copies."""
     return df.dropDuplicates(list(keys))

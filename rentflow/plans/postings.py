@@ -20,15 +20,18 @@ from rentflow.sources.sinks import finish_run, new_run, write_table
 Db = Mapping[str, DataFrame]
 
 
-def _write(result: posting.Posting, out: str, commit_tables: bool = True) -> DataFrame:
-    spark = result.outcomes.sparkSession
-    run = new_run(out)
+def write_posting(result: posting.Posting, run: str, commit_tables: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Write outcomes, refusals and changed tables to the folder ``run``; the outcomes and tables as written."""
     outcomes = write_table(result.outcomes, run, "outcomes")
     write_table(posting.rejects(outcomes), run, "rejects")
-    if commit_tables:
-        for name, table in sorted(result.tables.items()):
-            write_table(table, run, name)
-    finish_run(spark, run)
+    changed = sorted(result.tables.items()) if commit_tables else []
+    return outcomes, {name: write_table(table, run, name) for name, table in changed}
+
+
+def _write(result: posting.Posting, out: str, commit_tables: bool = True) -> DataFrame:
+    run = new_run(out)
+    outcomes, _ = write_posting(result, run, commit_tables)
+    finish_run(outcomes.sparkSession, run)
     return outcomes
 
 

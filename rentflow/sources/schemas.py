@@ -1,4 +1,4 @@
-"""Declared schemas of the rental tables and the two request feeds.
+"""Declared schemas of the rental tables, the two request feeds and their receipt times.
 
 Tables are always read with these schemas, never with inference.  Integer keys
 are 64-bit, quantities and days 32-bit, money ``decimal(19,4)`` and times carry
@@ -84,6 +84,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("rent_quantity", T.IntegerType()),
         T.StructField("price", MONEY),
     ]),
+    "request_receipt": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]),
 }
 
 # Key columns of each stored table; every key is unique and never NULL in clean data.

@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from rentflow.sources.schemas import REQUEST_FEEDS, RENTAL_TABLES
+from rentflow.sources.schemas import SCHEMAS
 
 
 def duck(path: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view per table under ``path``."""
     con = duckdb.connect()
-    for name in RENTAL_TABLES + REQUEST_FEEDS:
+    for name in SCHEMAS:
         file = os.path.join(path, f"{name}.parquet")
         if os.path.exists(file):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{file}')")

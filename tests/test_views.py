@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from rentflow import jobs
-from rentflow.plans import activity, checks, rules
+from rentflow.plans import accounts, activity, checks, fleet, rules
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -48,6 +48,10 @@ CASES = [
     ("top_renters_by_penalty", activity.TOP_RENTERS_BY_PENALTY_SQL),
     ("rank_renters_by_documents", activity.RANK_RENTERS_BY_DOCUMENTS_SQL),
     ("renter_late_history", activity.RENTER_LATE_HISTORY_SQL),
+    ("renter_statements", accounts.RENTER_STATEMENTS_SQL),
+    ("peak_units_out", fleet.PEAK_UNITS_OUT_SQL),
+    ("products_rented_together", fleet.PRODUCTS_RENTED_TOGETHER_SQL),
+    ("stock_movements", fleet.STOCK_MOVEMENTS_SQL),
 ]
 
 
