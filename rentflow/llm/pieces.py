@@ -38,10 +38,10 @@ from sentencepiece import SentencePieceProcessor
 DROPOUT = 0.1
 SEED = 7
 VARIANTS = 4
-REMEMBERED = 100_000  # words kept per variant before a worker starts afresh
+REMEMBERED = 25_000  # words kept per variant before a worker starts afresh
 
-SLICE = 1 << 22  # bytes of text whose pieces are returned at a time
-STRETCH = 1 << 21  # characters whose words are held at a time
+SLICE = 1 << 20  # bytes of text whose pieces are returned at a time
+STRETCH = 1 << 19  # characters whose words are held at a time
 SHORT = 40  # longest word that is cut together with others
 TOGETHER = 4096  # words cut together, so that their tables stay in the processor's cache
 NONE = np.iinfo(np.int32).max
