@@ -1,14 +1,15 @@
 """Subword encoding with seeded merge-dropout, and its exact decoding.
 
 Encodes with the pieces and merge order of a SentencePiece BPE model.  Every candidate
-merge is put on an agenda by rank; when its turn comes, a keyed hash decides whether it
-is skipped.  Texts are so cut in varied ways, which makes a language model robust, and
+merge is put on an agenda by rank; when its turn comes, chance decides whether it is
+skipped.  Texts are so cut in varied ways, which makes a language model robust, and
 every cut decodes to the same text.  With ``dropout`` 0 the pieces are those of the
 model itself.
 
-The decisions depend on the seed, the word and one of ``VARIANTS`` keys that the
-document draws, so each worker can remember the words it has cut.  Words not seen
-before are cut together, all taking their next merge at the same time.
+Chance is a hash of the seed, the document, its row and the word's place in the text, so
+every occurrence of a word is cut anew, also where a document is repeated.  A cut follows
+from the word and the turns at which a merge was skipped; each worker remembers cuts by
+these.  Cuts not seen before are made together, all taking their next merge at the same time.
 
 Odd input: a NULL text gives NULL and an empty one no pieces.  Characters without a
 piece are encoded as bytes.
@@ -18,12 +19,10 @@ from __future__ import annotations
 
 import heapq
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain
-from zlib import crc32
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -37,8 +36,7 @@ from sentencepiece import SentencePieceProcessor
 
 DROPOUT = 0.1
 SEED = 7
-VARIANTS = 4
-REMEMBERED = 25_000  # words kept per variant before a worker starts afresh
+REMEMBERED = 100_000  # cuts kept before a worker starts afresh
 
 SLICE = 1 << 20  # bytes of text whose pieces are returned at a time
 STRETCH = 1 << 19  # characters whose words are held at a time
@@ -48,7 +46,7 @@ NONE = np.iinfo(np.int32).max
 
 WORD_START = re.compile(r"(?<! ) ")
 WORD = re.compile(r" *[^ \n]+| +|\n")
-MASK = 0xFFFFFFFF
+NEVER = 1 << 31  # above every turn
 
 ENCODED = StructType([StructField("doc_id", LongType()), StructField("ids", ArrayType(IntegerType())),
                       StructField("n_pieces", IntegerType()), StructField("lossless", BooleanType())])
@@ -79,6 +77,39 @@ def packed(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<i4").tobytes()
 
 
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """A hash of each 64-bit number."""
+    h = (numbers ^ numbers >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ h >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return h ^ h >> np.uint64(31)
+
+
+def gaps(keys: np.ndarray, n: int | np.ndarray, dropout: float) -> np.ndarray:
+    """Merges taken between the skipped merges ``n`` - 1 and ``n`` (from 0), if each is skipped with chance ``dropout``."""
+    if not 0 < dropout < 1:
+        return np.full(np.broadcast(keys, n).shape, 0 if dropout else NEVER)
+    chance = (mixed(keys + np.asarray(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) * 2.0 ** -53
+    return np.minimum(np.log1p(-chance) / np.log1p(-dropout), NEVER).astype(np.int64)
+
+
+@dataclass
+class Cuts:
+    """Cuts by number: packed pieces and turns taken, -1 for a word too long to remember.
+
+    ``numbers`` finds the cut without skipped merges by its word, and any other by the
+    cut with one skipped merge less and the turn of the last one.
+    """
+
+    numbers: dict[str | int, int] = field(default_factory=dict)
+    pieces: list[bytes] = field(default_factory=list)
+    turns: np.ndarray = field(default_factory=lambda: np.empty(0, dtype=np.int64))
+
+    def add(self, names: list[str] | list[int], pieces: list[bytes], turns: np.ndarray) -> None:
+        self.numbers.update(zip(names, count(len(self.pieces)), strict=False))
+        self.pieces += pieces
+        self.turns = np.r_[self.turns, turns]
+
+
 @dataclass
 class Vocabulary:
     """Pieces by text (spaces as spaces) with id and rank, and the bytes of every id."""
@@ -87,7 +118,7 @@ class Vocabulary:
     ranks: dict[str, float]
     byte_ids: list[int]
     content: list[bytes]
-    seen: dict[tuple[int, float], list[dict[str, bytes]]] = field(default_factory=dict, repr=False)
+    seen: Cuts = field(default_factory=Cuts, repr=False)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -110,23 +141,27 @@ class Vocabulary:
         return not any(" " in p.lstrip(" ") or len(p) > 1 and "\n" in p for p in self.ids)
 
     def cut(self, word: str, key: int, dropout: float) -> list[int]:
-        """Piece ids of one word; ``key`` and the word decide which merges are skipped."""
+        """Piece ids of one word; ``key`` decides which merges are skipped."""
+        most = 3 * len(word)  # turns: one for each pair at first, and two more after a merge
+        skipped = np.cumsum(gaps(np.array([key], dtype=np.uint64), np.arange(most), dropout) + 1) - 1
+        return self.cut_skipping(word, skipped.tolist())[0]
+
+    def cut_skipping(self, word: str, skipped: list[int]) -> tuple[list[int], int]:
+        """Piece ids of one word if the merges at the turns ``skipped`` are left out, and the turns taken."""
         ranks, ids = self.ranks, self.ids
         parts: list[str] = list(word)
         n = len(parts)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         agenda = [(ranks[pair], i, i + 1, pair) for i in range(n - 1) if (pair := parts[i] + parts[i + 1]) in ranks]
         heapq.heapify(agenda)
-        salt, least = key ^ crc32(word.encode("utf-8", "replace")), int(dropout * (MASK + 1))
+        turn, left_out = -1, set(skipped)
         while agenda:
             _, i, j, pair = heapq.heappop(agenda)
             if not parts[i] or not parts[j] or len(parts[i]) + len(parts[j]) != len(pair):
                 continue
-            if least:
-                h = (ids[pair] * 0x9E3779B1 + i * 0x85EBCA6B ^ salt) & MASK
-                h = (h ^ h >> 15) * 0x2C1B3C6D & MASK
-                if h ^ h >> 12 < least:
-                    continue
+            turn += 1
+            if turn in left_out:
+                continue
             parts[i], parts[j] = pair, ""
             k = after[i] = after[j]
             if k < n:
@@ -142,7 +177,7 @@ class Vocabulary:
                 out.append(ids[part])
             elif part:
                 out += [self.byte_ids[b] for b in part.encode("utf-8", "replace")]
-        return out
+        return out, turn + 1
 
     @cached_property
     def merges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,11 +216,12 @@ class Vocabulary:
         at = np.searchsorted(pairs, wanted)
         return np.where(pairs[at] == wanted, ranks[at], NONE), joint[at]
 
-    def cut_together(self, words: list[str], key: int, dropout: float) -> list[bytes]:
-        """``cut``, ``packed``, for many short words: in each step every word takes its best merge.
+    def cut_rows(self, words: list[str], skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """``cut_skipping``, ``packed``, for many short words: in each turn every word takes its best merge.
 
-        The words lie one after another in rows, each closed by an unknown character, which
-        joins with nothing.  A part stays in the cell of its first character.
+        ``skipped`` has a row for each word.  The words lie one after another in rows, each
+        closed by an unknown character, which joins with nothing.  A part stays in the cell
+        of its first character.
         """
         lengths = np.array(list(map(len, words)))
         width, unknown = int(lengths.max()) + 1, self.base - 1
@@ -197,18 +233,18 @@ class Vocabulary:
         ranks, joint = self.joined(part, np.roll(part, -1))
         rank, after = ranks.reshape(-1, width), np.arange(1, len(part) + 1, dtype=np.int32)
         before = after - 2
-        salt = key ^ np.array([crc32(w.encode("utf-8", "replace")) for w in words], dtype=np.int64)
-        rows, least = np.arange(len(words)), int(dropout * (MASK + 1))
-        while len(rows):
+        rows, turns = np.arange(len(words)), np.zeros(len(words), dtype=np.int64)
+        for turn in count():
             at = rows * width + rank[rows].argmin(axis=1)
             going = ranks[at] < NONE
+            turns[rows[~going]] = turn
             rows, at = rows[going], at[going]
-            if least:
-                h = (joint[at].astype(np.int64) * 0x9E3779B1 + at % width * 0x85EBCA6B ^ salt[rows]) & MASK
-                h = (h ^ h >> 15) * 0x2C1B3C6D & MASK
-                skipped = h ^ h >> 12 < least
-                ranks[at[skipped]] = NONE
-                at = at[~skipped]
+            if not len(rows):
+                break
+            if skipped.shape[1]:
+                left_out = (skipped[rows] == turn).any(axis=1)
+                ranks[at[left_out]] = NONE
+                at = at[~left_out]
             gone = after[at]
             follows, leads = after[gone], before[at]
             part[at], part[gone], ranks[gone] = joint[at], -1, NONE
@@ -220,36 +256,64 @@ class Vocabulary:
         ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
         out = [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
         for i in odd.tolist():
-            out[i] = packed(self.cut(words[i], key, dropout))
-        return out
-
-    def learn_words(self, words: set[str], known: dict[str, bytes], key: int, dropout: float) -> None:
-        """Add the pieces of ``words`` to ``known``."""
-        by_length = sorted(words, key=len)
-        short = bisect_right(by_length, SHORT, key=len)
+            ids, turns[i] = self.cut_skipping(words[i], skipped[i].tolist())
+            out[i] = packed(ids)
+        return out, turns
+
+    def learn_cuts(self, names: list[str] | list[int], words: list[str], skipped: np.ndarray) -> None:
+        """Remember the cut of each word that leaves out the merges at its turns ``skipped``."""
+        lengths = np.array(list(map(len, words)), dtype=np.int64)
+        by_length = np.argsort(lengths, kind="stable")
+        short = int((lengths <= SHORT).sum())
         for at in range(0, short, TOGETHER):
             some = by_length[at:min(at + TOGETHER, short)]
-            known.update(zip(some, self.cut_together(some, key, dropout), strict=True))
-        for word in by_length[short:]:
-            known[word] = packed(self.cut(word, key, dropout))
+            self.seen.add([names[i] for i in some], *self.cut_rows([words[i] for i in some], skipped[some]))
+        long = by_length[short:]
+        self.seen.add([names[i] for i in long], [b""] * len(long), np.full(len(long), -1))
+
+    def cut_together(self, words: list[str], key: int | np.ndarray, dropout: float) -> list[bytes]:
+        """``cut``, ``packed``, for many words; ``key`` is one for all or one for each."""
+        if len(self.seen.pieces) > REMEMBERED:
+            self.seen = Cuts()
+        seen, keys = self.seen, np.broadcast_to(np.asarray(key, dtype=np.uint64), len(words))
+        new = list(set(words).difference(seen.numbers))
+        self.learn_cuts(new, new, np.empty((len(new), 0), dtype=np.int64))
+        cut = np.fromiter(map(seen.numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        last = gaps(keys, 0, dropout)
+        rest = np.nonzero(last < seen.turns[cut])[0]  # words with one more skipped merge
+        skipped = last[rest, None]
+        while len(rest):
+            names, first, place = np.unique(cut[rest] << 32 | skipped[:, -1], return_index=True, return_inverse=True)
+            names = names.tolist()
+            new = [i for i, name in enumerate(names) if name not in seen.numbers]
+            self.learn_cuts([names[i] for i in new], [words[i] for i in rest[first[new]]], skipped[first[new]])
+            cut[rest] = np.array([seen.numbers[name] for name in names])[place]
+            following = skipped[:, -1] + 1 + gaps(keys[rest], skipped.shape[1], dropout)
+            more = following < seen.turns[cut[rest]]
+            rest, skipped = rest[more], np.c_[skipped, following][more]
+        out = list(map(seen.pieces.__getitem__, cut.tolist()))
+        for i in np.nonzero(seen.turns[cut] < 0)[0].tolist():
+            out[i] = packed(self.cut(words[i], int(keys[i]), dropout))
+        return out
 
-    def encode(self, text: str, variant: int = 0, dropout: float = DROPOUT, seed: int = SEED) -> np.ndarray:
+    def encode(self, text: str, key: int = 0, dropout: float = DROPOUT, seed: int = SEED) -> np.ndarray:
         """Piece ids of a text."""
-        return self.encode_all([text], [variant], dropout, seed)[0]
+        return self.encode_all([text], [key], dropout, seed)[0]
 
-    def encode_all(self, texts: list[str], variants: list[int], dropout: float = DROPOUT, seed: int = SEED) -> list[np.ndarray]:
-        """Piece ids of each text."""
+    def encode_all(self, texts: list[str], keys: list[int], dropout: float = DROPOUT, seed: int = SEED) -> list[np.ndarray]:
+        """Piece ids of each text; its key, the seed and a word's place decide how the word is cut."""
         out: list[list[bytes]] = [[] for _ in texts]
-        known = self.seen.setdefault((seed, dropout), [{} for _ in range(VARIANTS)])
+        drawn = mixed(np.array(keys, dtype=np.int64).astype(np.uint64) ^ mixed(np.array([seed], dtype=np.uint64)))
+        places = [0] * len(texts)
         for block in stretches(texts):
             parts = [(i, WORD.findall(part) if self.by_word else [part]) for i, part in block]
-            for variant in {variants[i] for i, _ in parts}:
-                if len(known[variant]) > REMEMBERED:
-                    known[variant].clear()
-                words = set().union(*(w for i, w in parts if variants[i] == variant)).difference(known[variant])
-                self.learn_words(words, known[variant], crc32(b"%d %d" % (seed, variant)), dropout)
+            at = []
+            for i, words in parts:
+                at.append(mixed(drawn[i] + np.arange(places[i], places[i] + len(words), dtype=np.uint64)))
+                places[i] += len(words)
+            cuts = iter(self.cut_together([w for _, words in parts for w in words], np.concatenate(at), dropout))
             for i, words in parts:
-                out[i].append(b"".join(map(known[variants[i]].__getitem__, words)))
+                out[i].append(b"".join(islice(cuts, len(words))))
         return [np.frombuffer(b"".join(ids), dtype="<i4") for ids in out]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -274,22 +338,22 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def encoded(documents: DataFrame, vocabulary: Broadcast, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
     """(doc_id, ids, n_pieces, lossless) of documents: their pieces, and whether these decode to the text.
 
-    The document's id draws its variant.
+    The document's id and its row in ``documents`` decide the cuts, so repeated rows differ.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary.value
         for part in chain.from_iterable(map(slices, batches)):
             texts = part["text"].to_pylist()
-            ids = pieces.encode_all([t or "" for t in texts], part["variant"].to_pylist(), dropout, seed)
+            ids = pieces.encode_all([t or "" for t in texts], part["key"].to_pylist(), dropout, seed)
             lossless = [t is None or pieces.decode(i) == t for t, i in zip(texts, ids, strict=True)]
             counts = np.array([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(
                 np.cumsum(counts, dtype=np.int32), np.concatenate(ids), mask=pa.array([t is None for t in texts]))
             yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(counts[1:]), pa.array(lossless)], names=ENCODED.names)
-        pieces.seen.clear()  # a worker outlives its tasks
+        pieces.seen = Cuts()  # a worker outlives its tasks
 
-    return documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).alias("variant")) \
+    return documents.select("doc_id", "text", F.xxhash64("doc_id", F.monotonically_increasing_id()).alias("key")) \
         .mapInArrow(encode, StructType([documents.schema["doc_id"], *ENCODED.fields[1:]]))
 
 

@@ -63,3 +63,20 @@ def test_column_round_trip(spark, folder, path):
     rows = found.select("doc_id", "n_pieces", "lossless", decoded("ids", shared(spark, path)).alias("text")).collect()
     assert {r["doc_id"]: r["text"] for r in rows} == dict(enumerate(texts, 1))
     assert all(r["lossless"] for r in rows) and {r["n_pieces"] for r in rows if not r["text"]} == {0}
+
+
+def test_every_occurrence_is_cut_anew(vocabulary):
+    word = " internationalisation"
+    cuts = [tuple(np.frombuffer(ids, dtype="<i4")) for ids in vocabulary.cut_together([word] * 20_000, np.arange(20_000), 0.1)]
+    _, turns = vocabulary.cut_skipping(word, [])
+    assert len(set(cuts)) > 40
+    whole = cuts.count(tuple(vocabulary.cut(word, 0, 0))) / len(cuts)
+    assert whole >= 0.9 ** turns - 0.02  # no merge skipped, or skipped without effect
+    text = (word * 500)[1:]
+    assert len({tuple(vocabulary.encode(text, key, 0.1)) for key in range(20)}) == 20
+
+
+def test_repeated_rows_are_cut_anew(spark, folder, path):
+    row = documents(["Renters return drills and internationalisation manuals on Monday. " * 9])[0]
+    found = jobs.subword_pieces(spark, folder("documents", [row] * 12), path).collect()
+    assert all(r["lossless"] for r in found) and len({tuple(r["ids"]) for r in found}) == 12
