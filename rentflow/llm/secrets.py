@@ -16,6 +16,7 @@ import json
 import re
 from base64 import b64decode, urlsafe_b64decode
 from binascii import Error
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,16 @@ ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
+# Line ends within an encoded key may be escaped, as in JSON and environment files.
+LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)"
+LINE_ENDS = re.compile(LINE_END)
+LINE_PARTS = re.compile(rf"{LINE_END}|[A-Za-z0-9+/]+")
+
 # An encoded key starts with a DER sequence: "M" in base64, "30" in hex.
-KEY_BASE64 = re.compile(r"M[A-I][A-Za-z0-9+/]{18,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+KEY_START = re.compile(r"M[A-I][A-Za-z0-9+/]{18,}")
+SSH_START = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]*")
+KEY_BASE64, SSH_BASE64 = (re.compile(rf"{start.pattern}(?:{LINE_END}[A-Za-z0-9+/]+)*={{0,2}}") for start in (KEY_START, SSH_START))
 KEY_HEX = re.compile(r"30[0-9A-Fa-f]{38,}")
-SSH_BASE64 = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]*(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 # The look-behind tries each run once, so that a long one takes time in proportion to its length.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 
@@ -67,12 +74,12 @@ def der_tags(data: bytes, start: int, end: int) -> list[int] | None:
     return tags
 
 
-def private_key_size(data: bytes) -> int:
-    """Bytes of the private key that ``data`` starts with, or 0.
+def private_key_size(data: bytes, at: int = 0) -> int:
+    """Bytes of the private key that starts at ``at``, or 0.
 
     Accepts RSA and elliptic-curve keys and the plain and encrypted general forms.
     """
-    outer = der_item(data, 0)
+    outer = der_item(data, at)
     if outer is None or outer[0] != SEQUENCE:
         return 0
     _, start, end = outer
@@ -84,16 +91,16 @@ def private_key_size(data: bytes) -> int:
     curve = tags[:2] == [INTEGER, OCTETS] and data[first[1]:first[2]] == b"\x01"
     general = tags[:3] == [INTEGER, SEQUENCE, OCTETS]
     encrypted = tags == [SEQUENCE, OCTETS] and (der_tags(data, first[1], first[2]) or [0])[0] == OID
-    return end if rsa or curve or general or encrypted else 0
+    return end - at if rsa or curve or general or encrypted else 0
 
 
-def ssh_key_size(data: bytes) -> int:
-    """Bytes of the SSH private key that ``data`` starts with, or 0.
+def ssh_key_size(data: bytes, at: int = 0) -> int:
+    """Bytes of the SSH private key that starts at ``at``, or 0.
 
     After the magic come cipher, key derivation and its options, the number of keys,
     the public keys and the private part, each with its length before it.
     """
-    at = len(b"openssh-key-v1\0")
+    first, at = at, at + len(b"openssh-key-v1\0")
 
     def skip(at: int) -> int:
         end = at + 4 + int.from_bytes(data[at:at + 4])
@@ -110,26 +117,48 @@ def ssh_key_size(data: bytes) -> int:
         at = skip(at)
         if at < 0:
             return 0
-    return at
+    return at - first
 
 
 def encoded_end(text: str, start: int, chars: int) -> int:
     """Position after ``chars`` characters from ``start``, line ends and padding not counted."""
-    while chars:
-        chars -= text[start] not in "\r\n"
-        start += 1
+    for part in LINE_PARTS.finditer(text, start):
+        if not LINE_ENDS.match(part[0]):
+            start = part.start() + min(chars, len(part[0]))
+            chars -= start - part.start()
+            if not chars:
+                break
     while text[start:start + 1] == "=":
         start += 1
     return start
 
 
-def decoded(encoded: str) -> bytes:
+def decoded(plain: str) -> bytes:
     """Base64 without line ends or padding, cut to whole groups of characters."""
-    plain = encoded.replace("\r", "").replace("\n", "").rstrip("=")
     plain = plain[:len(plain) - (len(plain) % 4 == 1)]
     return b64decode(plain + "=" * (-len(plain) % 4))
 
 
+def encoded_keys(text: str, start: int, end: int, first: re.Pattern[str], size: Callable[[bytes, int], int]) -> Iterator[tuple[int, int]]:
+    """Spans of the keys in the base64 lines from ``start`` to ``end``; a key may begin on any line.
+
+    Lines are decoded together, once for each of the four ways to group their characters.
+    """
+    plain = LINE_ENDS.sub("", text[start:end]).rstrip("=")
+    data: dict[int, bytes] = {}
+    at, free = 0, start  # characters before ``start``, and the end of the last key
+    for line in first.finditer(text, start, end):
+        at, start = at + len(LINE_ENDS.sub("", text[start:line.start()])), line.start()
+        if start < free:
+            continue
+        group = at % 4
+        if group not in data:
+            data[group] = decoded(plain[group:])
+        if n := size(data[group], at // 4 * 3):
+            free = encoded_end(text, start, -(-n * 4 // 3))
+            yield start, free
+
+
 def is_token(candidate: str) -> bool:
     """True if the first part decodes to a JSON object that names a signing algorithm."""
     header = candidate.split(".", 1)[0]
@@ -143,10 +172,9 @@ def is_token(candidate: str) -> bool:
 def confirmed(text: str) -> list[tuple[str, int, int]]:
     """Spans of encoded keys and tokens whose structure parses."""
     found = [("signed_token", *m.span()) for m in TOKEN.finditer(text) if is_token(m[0])]
-    for kind, pattern, size in (("private_key", KEY_BASE64, private_key_size), ("ssh_key", SSH_BASE64, ssh_key_size)):
+    for kind, pattern, first, size in (("private_key", KEY_BASE64, KEY_START, private_key_size), ("ssh_key", SSH_BASE64, SSH_START, ssh_key_size)):
         for m in pattern.finditer(text):
-            if n := size(decoded(m[0])):
-                found.append((kind, m.start(), encoded_end(text, m.start(), -(-n * 4 // 3))))
+            found += [(kind, *span) for span in encoded_keys(text, *m.span(), first, size)]
     for m in KEY_HEX.finditer(text):
         if n := private_key_size(bytes.fromhex(m[0][:len(m[0]) // 2 * 2])):
             found.append(("private_key", m.start(), m.start() + 2 * n))

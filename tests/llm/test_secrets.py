@@ -56,6 +56,25 @@ def test_private_keys(key):
         assert kind == "private_key" and around[start:end] == text
 
 
+@pytest.mark.parametrize("key", [RSA, GENERAL, CURVE, ENCRYPTED, SSH])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", "\\r\\n", "\\\\n"])
+def test_keys_with_escaped_line_ends(key, line_end):
+    encoded = b64encode(key).decode()
+    wrapped = line_end.join(encoded[i:i + 64] for i in range(0, len(encoded), 64))
+    text = f'{{"key": "-----BEGIN KEY-----{line_end}{wrapped}{line_end}-----END KEY-----{line_end}"}}'
+    ((_, start, end),) = secrets.confirmed(text)
+    assert text[start:end] == wrapped
+
+
+@pytest.mark.parametrize("size", [87, 88, 89, 90, 91, 92])
+def test_keys_after_other_values(size):
+    """A key is found on the line after a public key, a word or another key, with or without padding."""
+    public = b64encode(der(0x30, der(0x30, OID), der(0x03, b"\0" + b"p" * size))).decode().rstrip("=")
+    keys = [b64encode(k).decode() for k in (GENERAL, CURVE, RSA)]
+    text = "\n".join([public, keys[0], "MAINTENANCEMANUALSANDMORE", keys[1].rstrip("="), keys[2]])
+    assert [text[start:end] for _, start, end in secrets.confirmed(text)] == [keys[0], keys[1].rstrip("="), keys[2]]
+
+
 def test_other_encoded_data_is_left_alone():
     assert kinds(b64encode(PUBLIC).decode()) == []
     assert kinds(b64encode(RSA[:-20]).decode()) == []  # a length points past the end
@@ -70,7 +89,8 @@ def test_tokens_and_ssh_keys():
 
 
 def test_long_runs_stay_fast():
-    for run in ("ey" * 1_000_000, "MAMB" * 500_000, "30" * 1_000_000, "token" * 400_000):
+    lines = ("MIMBAAAC" + "A" * 56 + "\n") * 40_000
+    for run in ("ey" * 1_000_000, "MAMB" * 500_000, "30" * 1_000_000, "token" * 400_000, lines, lines.replace("\n", "\\n")):
         secrets.spans(run)
 
 
