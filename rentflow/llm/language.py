@@ -7,8 +7,10 @@ learning, so all escape chains are worked out once into a table of code lengths;
 a text's code length in each language is then a sum of table look-ups, and the
 shortest one names the language.
 
-The trees are learnt from at most ``SAMPLE`` labelled documents, evenly drawn by a
-hash, and keep the commonest contexts that fit ``CELLS`` table entries.
+The trees are learnt from about ``SAMPLE`` labelled documents, or all if fewer.  They are
+drawn by a hash, as many of each language; one with fewer documents than that is learnt
+from all of them, and the others share what it leaves.  The trees keep the commonest
+contexts that fit ``CELLS`` table entries.
 
 Odd input: a NULL text, or one without a letter, is ``und`` with score 0, as is every
 text if no labelled document exists; rows with a NULL language teach nothing.
@@ -26,8 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from rentflow.llm.common import drawn
-
 SAMPLE = 20_000
 CELLS = 12_000_000
 SYMBOLS = 160  # distinct bytes told apart; rarer ones share a symbol
@@ -156,10 +156,28 @@ def escape(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(seen > 0, seen / np.maximum(total + kinds * (rest > 0), 1), shorter * scale)
 
 
+def shares(sizes: dict[str, int], sample: int) -> dict[str, int]:
+    """How many documents to draw of each language, given how many it has."""
+    drawn, left = {}, sample
+    for i, lang in enumerate(sorted(sizes, key=sizes.get)):
+        drawn[lang] = min(sizes[lang], max(left // (len(sizes) - i), 1))
+        left -= drawn[lang]
+    return drawn
+
+
+def drawn_by_language(documents: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` rows of ``documents``, shared among the languages; reruns agree."""
+    sizes = {r["lang"]: r["count"] for r in documents.groupBy("lang").count().collect()}
+    wanted = [(lang, sizes[lang], n) for lang, n in shares(sizes, sample).items()]
+    limits = documents.sparkSession.createDataFrame(wanted, "of string, n_documents long, n_drawn long")
+    return documents.join(F.broadcast(limits), F.col("lang") == F.col("of")) \
+        .where(F.pmod(F.xxhash64("doc_id", "text"), "n_documents") < F.col("n_drawn"))
+
+
 def learn(documents: DataFrame, sample: int = SAMPLE) -> ContextTrees | None:
     """Trees from the (text, lang, doc_id) of labelled documents, or None if there are none."""
-    usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = drawn(usable, "doc_id", sample)[0].select("lang", "text") \
+    usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    counts = drawn_by_language(usable, sample).select("lang", "text") \
         .mapInPandas(gram_counts, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     return grow(counts) if len(counts) else None

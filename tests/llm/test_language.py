@@ -91,3 +91,16 @@ def test_unseen_documents(spark, folder):
     unseen = [r for i, r in found.items() if r["held_out"] and i < 400]
     assert len(unseen) > 50 and sum(r["lang_pred"] == langs[r["doc_id"]] for r in unseen) / len(unseen) > 0.97
     assert all(0 <= r["score"] <= 1 for r in found.values())
+
+
+def test_rare_languages_are_learnt(spark):
+    """A bounded sample takes all documents of a rare language and shares the rest among the others."""
+    assert language.shares({"en": 10_000, "de": 500, "fr": 7}, 207) == {"fr": 7, "de": 100, "en": 100}
+    rng = random.Random(9)
+    langs = ["fr"] * 7 + ["de"] * 500 + ["en"] * 10_000
+    docs = spark.createDataFrame([(i, text(rng, lang, 20), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    found = {r["lang"]: r["count"] for r in language.drawn_by_language(docs, 207).groupBy("lang").count().collect()}
+    assert found["fr"] == 7 and 60 < found["de"] < 140 and 60 < found["en"] < 140
+    trees = language.learn(docs, 207)
+    assert trees.langs == ["de", "en", "fr"]
+    assert trees.predict(pd.Series([text(rng, "fr", 20)])).iloc[0]["lang_pred"] == "fr"
