@@ -117,10 +117,14 @@ def in_training_order(documents: DataFrame) -> DataFrame:
     """``documents`` as the mixture reads them: in training order, repeated or left out as planned.
 
     Columns are unchanged.  Rows that repeat a doc_id count once in the plan and share
-    its places.  A document that a target cuts through is kept whole.
+    its places; rows without one are planned one by one, by a number that is written
+    with them.  A document that a target cuts through is kept whole.
     """
-    plan = saved(mixture(saved(sizes(documents).dropDuplicates(["doc_id"]), "mixing")), "mixing").select(
-        F.col("doc_id").alias("planned_id"), F.explode("positions").alias("position"), "place")
-    rows = documents.select(F.struct("*").alias("row"), "doc_id")
-    return rows.join(plan, F.col("doc_id").eqNullSafe(F.col("planned_id"))) \
-        .orderBy("position", "place").select("row.*")
+    row, known = F.struct("*").alias("row"), F.col("doc_id").isNotNull()
+    unnamed = saved(documents.where(~known).select(row, F.monotonically_increasing_id().alias("number")), "mixing")
+    rows = documents.where(known).select(row, F.lit(None).cast("long").alias("number")).unionByName(unnamed) \
+        .select("row", F.struct("row.doc_id", "number").alias("key"))
+    sized = sizes(rows.select(F.col("key").alias("doc_id"), "row.source", "row.text")).dropDuplicates(["doc_id"])
+    plan = saved(mixture(saved(sized, "mixing")), "mixing").select(
+        F.col("doc_id").alias("planned"), F.explode("positions").alias("position"), "place")
+    return rows.join(plan, F.col("key") == F.col("planned")).orderBy("position", "place").select("row.*")

@@ -70,3 +70,13 @@ def test_training_order(spark):
     assert 590 <= len(found) <= 610
     first, last = found[:len(found) // 2].count("b"), found[len(found) // 2:].count("b")
     assert last > 1.5 * first
+
+
+def test_rows_without_id_are_planned_one_by_one(spark):
+    """Each counts with its own size and source, equal ones too, so sources meet their targets."""
+    rows = [(None, "a b c d" if i % 3 else "a b", "ab"[i % 2]) for i in range(400)] + [(i, "a b c", "a") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = {s: sum(len(t.split()) for _, t, source in rows if source == s) for s in "ab"}
+    found = mixing.in_training_order(docs).collect()
+    for source, target in plain_targets(words).items():
+        assert abs(sum(len(r["text"].split()) for r in found if r["source"] == source) - target) <= 8
