@@ -39,6 +39,8 @@ def test_phrases(spark, folder):
     ("SPDX-License-Identifier: GPL-3.0-or-later", ["gpl-3"]),
     ("the GNU General Public License, version 2, and the GNU General Public License", ["gpl", "gpl-2"]),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ["mit"]),
+    ("Neither the name of the University of California, Lawrence Berkeley National Laboratory, U.S. Dept. of Energy nor the names of "
+     "its contributors may be used to endorse or promote products derived from this software", ["bsd-3-clause"]),
     ("We commit to a license for every driver; by the way, unlimited apache helicopters.", []),
 ])
 def test_labels(text, labels):
