@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import language, licenses, mixing, neighbours, pieces, quality, secrets, simhash, topk, warc
+from rentflow.llm import (
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    periods,
+    pieces,
+    prefixes,
+    quality,
+    secrets,
+    simhash,
+    topk,
+    warc,
+)
 from rentflow.llm.common import held_out, saved, table
 from rentflow.llm.vectors import usable
 from rentflow.session import work_dir
@@ -96,3 +109,22 @@ def encoded_documents(documents: DataFrame, model: str | None = None) -> DataFra
     """(doc_id, ids, n_pieces, lossless) for the rows of ``documents``."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encoded(documents, pieces.shared(documents.sparkSession, model))
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in every text: their number, the longest, and digests of all and of the text without them."""
+    found = documents.select("doc_id", periods.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("less"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), "longest.length",
+        (-F.col("longest.less")).alias("period"),
+        F.floor(F.col("longest.length") * 1000 / -F.col("longest.less")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_trie(turns: DataFrame, silent: DataFrame | None = None) -> DataFrame:
+    """Nodes of the prefix trie of conversations; ``silent`` names those without turns."""
+    return prefixes.trie(turns, silent)
