@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm import (
+    graphs,
     language,
     licenses,
     mixing,
@@ -111,6 +112,12 @@ def encoded_documents(documents: DataFrame, model: str | None = None) -> DataFra
     return pieces.encoded(documents, pieces.shared(documents.sparkSession, model))
 
 
+def near_duplicate_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Links of every vector with those of cosine 0.95 or more, and the smallest vec_id of its group."""
+    found = graphs.groups(table(spark, path, "embeddings", "vec_id", "embedding"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """Runs of repeated words in every text: their number, the longest, and digests of all and of the text without them."""
     found = documents.select("doc_id", periods.periodic_runs("text").alias("found")).select("doc_id", "found.*")
