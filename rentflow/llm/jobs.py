@@ -107,9 +107,16 @@ def subword_pieces(spark: SparkSession, path: str, model: str | None = None) ->
 
 
 def encoded_documents(documents: DataFrame, model: str | None = None) -> DataFrame:
-    """(doc_id, ids, n_pieces, lossless) for the rows of ``documents``."""
+    """(doc_id, ids, n_pieces, lossless) for the rows of ``documents``, which come straight from Parquet files.
+
+    Where ids repeat, a row's place in its file makes each repetition differ.  Otherwise
+    the pieces do not depend on how the rows are spread over files.
+    """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encoded(documents, pieces.shared(documents.sparkSession, model))
+    once = documents.groupBy("doc_id").count().where("count > 1").isEmpty()
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    return pieces.encoded(documents, pieces.shared(documents.sparkSession, model),
+                          None if once else F.xxhash64(part, "_metadata.row_index"))
 
 
 def near_duplicate_vectors(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ skipped.  Texts are so cut in varied ways, which makes a language model robust,
 every cut decodes to the same text.  With ``dropout`` 0 the pieces are those of the
 model itself.
 
-Chance is a hash of the seed, the document, its row and the word's place in the text, so
+Chance is a hash of the seed, the document, its turn and the word's place in the text, so
 every occurrence of a word is cut anew, also where a document is repeated.  A cut follows
 from the word and the turns at which a merge was skipped; each worker remembers cuts by
 these.  Cuts not seen before are made together, all taking their next merge at the same time.
@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain, count, islice
+from itertools import chain, compress, count, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -41,8 +42,11 @@ REMEMBERED = 100_000  # cuts kept before a worker starts afresh
 SLICE = 1 << 20  # bytes of text whose pieces are returned at a time
 STRETCH = 1 << 19  # characters whose words are held at a time
 SHORT = 40  # longest word that is cut together with others
+SKIPS = 8  # skipped merges drawn at first for a word
 TOGETHER = 4096  # words cut together, so that their tables stay in the processor's cache
 NONE = np.iinfo(np.int32).max
+SLOTS = 20  # bits; far more slots than pairs, so that few share one
+FIRST = np.uint64(0x9E3779B97F4A7C15)
 
 WORD_START = re.compile(r"(?<! ) ")
 WORD = re.compile(r" *[^ \n]+| +|\n")
@@ -84,6 +88,11 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint64(31)
 
 
+def slot(pairs: np.ndarray, factor: np.uint64) -> np.ndarray:
+    """Slot of each pair among 2 ** ``SLOTS``."""
+    return (pairs.view(np.uint64) * factor >> np.uint64(64 - SLOTS)).view(np.int64)
+
+
 def gaps(keys: np.ndarray, n: int | np.ndarray, dropout: float) -> np.ndarray:
     """Merges taken between the skipped merges ``n`` - 1 and ``n`` (from 0), if each is skipped with chance ``dropout``."""
     if not 0 < dropout < 1:
@@ -209,11 +218,27 @@ class Vocabulary:
                 table[ord(piece)] = i
         return table
 
+    @cached_property
+    def slots(self) -> tuple[np.ndarray, tuple[np.ndarray, np.uint64]]:
+        """Places in ``merges`` by a hash of the pair, and by another hash for pairs whose slot another one took."""
+        pairs = self.merges[0]
+        first = np.full(1 << SLOTS, len(pairs) - 1, dtype=np.int32)
+        first[slot(pairs, FIRST)] = np.arange(len(pairs))
+        rest = np.nonzero(first[slot(pairs, FIRST)] != np.arange(len(pairs)))[0]
+        second, factor = np.full(1 << SLOTS, len(pairs) - 1, dtype=np.int32), FIRST
+        while True:
+            factor = np.uint64(int(factor) * int(FIRST) % (1 << 64))
+            if len(np.unique(slot(pairs[rest], factor))) == len(rest):
+                second[slot(pairs[rest], factor)] = rest
+                return first, (second, factor)
+
     def joined(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and joint piece of neighbouring pieces; rank ``NONE`` if they do not join."""
-        pairs, ranks, joint = self.merges
+        (pairs, ranks, joint), (first, (second, factor)) = self.merges, self.slots
         wanted = left.astype(np.int64) * self.base + right
-        at = np.searchsorted(pairs, wanted)
+        at = first[slot(wanted, FIRST)]
+        missed = np.nonzero(pairs[at] != wanted)[0]
+        at[missed] = second[slot(wanted[missed], factor)]
         return np.where(pairs[at] == wanted, ranks[at], NONE), joint[at]
 
     def cut_rows(self, words: list[str], skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
@@ -272,13 +297,52 @@ class Vocabulary:
         self.seen.add([names[i] for i in long], [b""] * len(long), np.full(len(long), -1))
 
     def cut_together(self, words: list[str], key: int | np.ndarray, dropout: float) -> list[bytes]:
-        """``cut``, ``packed``, for many words; ``key`` is one for all or one for each."""
+        """``cut``, ``packed``, for many words; ``key`` is one for all or one for each.
+
+        A new word that occurs once among them is cut straight away with its own skipped
+        merges.  The others are cut by what is remembered.
+        """
         if len(self.seen.pieces) > REMEMBERED:
             self.seen = Cuts()
-        seen, keys = self.seen, np.broadcast_to(np.asarray(key, dtype=np.uint64), len(words))
-        new = list(set(words).difference(seen.numbers))
+        keys = np.broadcast_to(np.asarray(key, dtype=np.uint64), len(words))
+        numbers = np.fromiter(map(self.seen.numbers.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        new = np.nonzero(numbers < 0)[0].tolist()
+        counts = Counter(map(words.__getitem__, new))
+        alone = [i for i in new if counts[words[i]] == 1 and len(words[i]) <= SHORT]
+        others = np.ones(len(words), dtype=bool)
+        others[alone] = False
+        out = np.empty(len(words), dtype=object)
+        out[alone] = self.cut_once([words[i] for i in alone], keys[alone], dropout)
+        out[others] = self.cut_again(list(compress(words, others.tolist())), numbers[others], keys[others], dropout)
+        return out.tolist()
+
+    def cut_once(self, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
+        """Cuts of short words that differ; those without a skipped merge are remembered."""
+        out = [b""] * len(words)
+        by_length = np.argsort(np.array(list(map(len, words)), dtype=np.int64), kind="stable")
+        for at in range(0, len(words), TOGETHER):
+            some = by_length[at:at + TOGETHER]
+            named = [words[i] for i in some.tolist()]
+            skipped = np.cumsum(gaps(keys[some, None], np.arange(SKIPS), dropout) + 1, axis=1) - 1
+            cuts, turns = self.cut_rows(named, skipped)
+            for i in np.nonzero(turns > skipped[:, -1])[0].tolist():  # more merges may have been skipped than were drawn
+                cuts[i] = packed(self.cut(named[i], int(keys[some[i]]), dropout))
+            for i, cut in zip(some.tolist(), cuts, strict=True):
+                out[i] = cut
+            whole = np.nonzero(turns <= skipped[:, 0])[0]
+            self.seen.add([named[i] for i in whole.tolist()], [cuts[i] for i in whole.tolist()], turns[whole])
+        return out
+
+    def cut_again(self, words: list[str], cut: np.ndarray, keys: np.ndarray, dropout: float) -> list[bytes]:
+        """Cuts of words that repeat: each is made once for every way in which merges are skipped.
+
+        ``cut`` numbers the remembered cut of each word without skipped merges, -1 if there is none.
+        """
+        seen, unseen = self.seen, np.nonzero(cut < 0)[0]
+        names = [words[i] for i in unseen.tolist()]
+        new = list(set(names))
         self.learn_cuts(new, new, np.empty((len(new), 0), dtype=np.int64))
-        cut = np.fromiter(map(seen.numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        cut[unseen] = [seen.numbers[name] for name in names]
         last = gaps(keys, 0, dropout)
         rest = np.nonzero(last < seen.turns[cut])[0]  # words with one more skipped merge
         skipped = last[rest, None]
@@ -335,10 +399,11 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def encoded(documents: DataFrame, vocabulary: Broadcast, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
+def encoded(documents: DataFrame, vocabulary: Broadcast, turn: Column | None = None, dropout: float = DROPOUT,
+            seed: int = SEED) -> DataFrame:
     """(doc_id, ids, n_pieces, lossless) of documents: their pieces, and whether these decode to the text.
 
-    The document's id and its row in ``documents`` decide the cuts, so repeated rows differ.
+    The document's id and ``turn`` decide the cuts; ``turn`` tells apart rows that repeat an id.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -353,7 +418,7 @@ def encoded(documents: DataFrame, vocabulary: Broadcast, dropout: float = DROPOU
             yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(counts[1:]), pa.array(lossless)], names=ENCODED.names)
         pieces.seen = Cuts()  # a worker outlives its tasks
 
-    return documents.select("doc_id", "text", F.xxhash64("doc_id", F.monotonically_increasing_id()).alias("key")) \
+    return documents.select("doc_id", "text", F.xxhash64("doc_id", F.lit(0) if turn is None else turn).alias("key")) \
         .mapInArrow(encode, StructType([documents.schema["doc_id"], *ENCODED.fields[1:]]))
 
 

@@ -80,3 +80,12 @@ def test_repeated_rows_are_cut_anew(spark, folder, path):
     row = documents(["Renters return drills and internationalisation manuals on Monday. " * 9])[0]
     found = jobs.subword_pieces(spark, folder("documents", [row] * 12), path).collect()
     assert all(r["lossless"] for r in found) and len({tuple(r["ids"]) for r in found}) == 12
+
+
+def test_pieces_do_not_depend_on_files(spark, tmp_path, path):
+    rows = spark.createDataFrame([(i, TEXTS[0] * 5) for i in range(60)], "doc_id long, text string")
+    cuts = []
+    for parts in (1, 8):
+        rows.repartition(parts).write.parquet(f"{tmp_path}/{parts}/documents.parquet")
+        cuts.append({r["doc_id"]: r["ids"] for r in jobs.subword_pieces(spark, f"{tmp_path}/{parts}", path).collect()})
+    assert cuts[0] == cuts[1] and len({tuple(ids) for ids in cuts[0].values()}) > 50
