@@ -18,7 +18,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from rentflow.llm.common import drawn, saved
 from rentflow.llm.vectors import matrix, ranked, searched, usable
@@ -129,10 +128,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
     parts = int(min(max(rows ** 0.5 / 8, 1), PARTS))
     router = train(matrix(known), parts, k, recall)
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def routed(embedding: pd.Series) -> pd.Series:
-        return pd.Series(list(router.order(directions(matrix(embedding)))[:, :router.visits].astype("int32"))
-                         if len(embedding) else [], dtype=object)
+    def routed(embedding: pd.Series, sizes: np.ndarray | None = None) -> pd.Series:
+        """The parts to visit: ``router.visits``, and more where these hold no ``k`` rows besides the query's own."""
+        if not len(embedding):
+            return pd.Series([], dtype=object)
+        order = router.order(directions(matrix(embedding))).astype("int32")
+        if sizes is None:
+            return pd.Series(order[:, 0])
+        visits = np.maximum((sizes[order].cumsum(axis=1) <= k).sum(axis=1) + 1, router.visits)
+        return pd.Series([parts[:n] for parts, n in zip(order, visits.tolist(), strict=True)], dtype=object)
 
     def search(held: np.ndarray, ids: np.ndarray, asked: pd.DataFrame) -> pd.DataFrame:
         wanted, found = matrix(asked["embedding"]), []
@@ -148,9 +152,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
                 found.append(pd.DataFrame({"query_id": own, "vec_id": ids[close[best]], "score": exact[best]}))
         return pd.concat(found)
 
-    filed = vectors.select(routed("embedding")[0].alias("cell"), "vec_id", "embedding")
-    asked = queries.select(F.explode(routed("embedding")).alias("cell"), F.col("vec_id").alias("query_id"), "embedding")
-    return ranked(searched(saved(filed, "neighbours"), saved(asked, "neighbours"), min(UNIT, -(-rows // parts)), search, "double"), k)
+    filed = saved(vectors.select(F.pandas_udf(lambda e: routed(e), "int")("embedding").alias("cell"), "vec_id", "embedding"), "neighbours")
+    sizes = np.zeros(router.weights.shape[1], dtype=np.int64)
+    for cell, count in filed.groupBy("cell").count().collect():  # one row for each of at most PARTS parts
+        sizes[cell] = count
+    asked = queries.select(F.explode(F.pandas_udf(lambda e: routed(e, sizes), "array<int>")("embedding")).alias("cell"),
+                           F.col("vec_id").alias("query_id"), "embedding")
+    return ranked(searched(filed, saved(asked, "neighbours"), min(UNIT, -(-rows // parts)), search, "double"), k)
 
 
 def with_direction(vectors: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ SAMPLE = 4096
 SHARD = 20_000
 LEAF = 256
 
+EXACT = 2.0 ** 53  # whole numbers below it are exact in doubles
+ROUNDING = 1e-12  # of sums of doubles, generously
+NOBODY = np.iinfo(np.int64).max
+
 
 def leaves(vectors: np.ndarray, size: int = LEAF) -> list[np.ndarray]:
     """Row numbers of each KD-tree leaf; rows that are all equal stay together."""
@@ -50,15 +54,21 @@ def best_products(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own
     """Scores and ids (query by place) of the k largest inner products, ties to the smaller id.
 
     ``own`` is the id each query leaves out and ``bound`` a score that its k-th best
-    is known to reach.  Places not filled have score minus infinity.
+    is known to reach.  Places not filled have the id of ``NOBODY``.
     """
+    lowest = -np.inf
+    reach_most = float((np.abs(queries).max(initial=0) * np.abs(vectors)).sum(axis=1).max(initial=0))
+    slack = reach_most * ROUNDING
     parts = leaves(vectors)
     low = np.array([vectors[p].min(axis=0) for p in parts])
     high = np.array([vectors[p].max(axis=0) for p in parts])
     reach = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    if reach_most >= EXACT:  # doubles would round
+        vectors, queries, lowest = vectors.astype("i8"), queries.astype("i8"), np.iinfo(np.int64).min
+        reach, bound = reach + slack, bound - slack
     order = np.argsort(-reach, axis=1, kind="stable")
-    scores = np.full((len(queries), k), -np.inf)
-    found = np.full((len(queries), k), np.iinfo(np.int64).max)
+    scores = np.full((len(queries), k), lowest)
+    found = np.full((len(queries), k), NOBODY)
     open_ = np.arange(len(queries))
     for visit in range(len(parts)):
         leaf = order[open_, visit]
@@ -70,13 +80,13 @@ def best_products(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own
         for group in np.split(by_leaf, np.nonzero(np.diff(leaf[by_leaf]))[0] + 1):
             asking, part = open_[group], parts[leaf[group[0]]]
             products = queries[asking] @ vectors[part].T
-            products[own[asking][:, None] == ids[part]] = -np.inf
+            products[own[asking][:, None] == ids[part]] = lowest
             last, last_id = scores[asking, -1:], found[asking, -1:]
-            better = (products > last) | ((products == last) & (ids[part] < last_id) & (products > -np.inf))
+            better = (products > last) | ((products == last) & (ids[part] < last_id) & (products > lowest))
             for i in np.nonzero(better.any(axis=1))[0]:
                 q, new = asking[i], better[i]
                 merged, names = np.r_[scores[q], products[i, new]], np.r_[found[q], ids[part][new]]
-                best = np.lexsort((names, -merged))[:k]
+                best = np.lexsort((-names, merged))[::-1][:k]
                 scores[q], found[q] = merged[best], names[best]
     return scores, found
 
@@ -89,7 +99,8 @@ def whole_numbers(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each of ``queries``, itself left out.
 
-    Both hold (vec_id, embedding) with whole-number components, whose products are exact.
+    Both hold (vec_id, embedding) with whole-number components.  Scores are exact as long as they
+    and the sums on the way fit a long.
     Returns query_id, rank, vec_id and score (long).
     """
     known = drawn(vectors, "vec_id", SAMPLE)[0].toPandas()
@@ -106,7 +117,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     def search(held: np.ndarray, ids: np.ndarray, asked: pd.DataFrame) -> pd.DataFrame:
         own = asked["query_id"].to_numpy()
         scores, found = best_products(held, ids, matrix(asked["embedding"]), own, asked["bound"].to_numpy(), k)
-        filled = scores > -np.inf
+        filled = found < NOBODY
         return pd.DataFrame({"query_id": np.repeat(own, filled.sum(axis=1)), "vec_id": found[filled],
                              "score": scores[filled].astype("int64")})
 

@@ -82,3 +82,26 @@ def test_few_candidates(spark, folder, job):
     rows = [(0, [1.0, 0.0], 1, "c"), (3, [0.5, 0.5], 1, "c"), (2, [0.5, 0.5], 1, "c"), (7, [-1.0, 0.0], 1, "c")]
     found = job(spark, folder("embeddings", rows, SCHEMA)).collect()
     assert [(r["rank"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 2), (2, 3), (3, 7)]
+
+
+def test_large_components_have_exact_scores(spark, folder):
+    rng = np.random.default_rng(5)
+    rows = [(i, (1e5 + rng.normal(size=64)).tolist(), 1, "c") for i in range(0, 600, 3)]
+    found = jobs.largest_inner_products(spark, folder("embeddings", rows, SCHEMA.replace("float", "double"))).collect()
+    whole = {i: [math.floor(1024 * x) for x in e] for i, e, *_ in rows}
+    for r in found:
+        assert r["score"] == sum(map(int.__mul__, whole[r["query_id"]], whole[r["vec_id"]]))
+        assert r["score"] > 2 ** 53
+    best = {q: sorted(-sum(map(int.__mul__, whole[q], e)) for i, e in whole.items() if i != q)[:10] for q in (0, 300)}
+    assert {q: [-r["score"] for r in found if r["query_id"] == q] for q in best} == best
+
+
+def test_every_query_gets_its_neighbours(spark, folder, monkeypatch):
+    """Parts of very uneven size: a few rows lie far from a crowd."""
+    monkeypatch.setattr(neighbours, "SAMPLE", 800)
+    rng = np.random.default_rng(6)
+    points = np.abs(rng.normal(size=(8000, 8))) * 0.02 + np.eye(8)[0]
+    points[::400] = rng.normal(size=(20, 8))
+    rows = [(i * 25, p, 1, "c") for i, p in enumerate(points.astype("float32").tolist())]
+    found = jobs.nearest_vectors(spark, folder("embeddings", rows, SCHEMA)).groupBy("query_id").count().collect()
+    assert len(found) == 4000 and {r["count"] for r in found} == {5}
