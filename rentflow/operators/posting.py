@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from rentflow.functions.rental import call_time
 from rentflow.operators.lines import adjust_stock, line_total, stored_lines, unit_prices
 from rentflow.operators.payments import amount_due, append_payments, document_state, mark_docs_paid
-from rentflow.operators.relational import first_per_key, upsert_by_key
+from rentflow.operators.relational import first_per_key, running_totals, upsert_by_key
 from rentflow.sources.schemas import MONEY, MONEY_SUM
 
 Db = Mapping[str, DataFrame]
@@ -65,6 +65,8 @@ LEDGER_FIELDS = ["seq", "kind", DOC, "article", "rent_quantity", "paid_sum", "st
 
 DEFAULT_MAX_ROUNDS = 64
 
+HOT_ARTICLE = 1_000_000  # requests of one article that a single task may walk
+
 WALK_SCHEMA = "seq long, accepted boolean, previous long"
 
 
@@ -140,9 +142,54 @@ def _walk_partition(batches):
                             "previous": np.array(previous, dtype=np.int64)})
 
 
-def walk_stock(cands: DataFrame) -> DataFrame:
+def _without_refusals(cands: DataFrame) -> DataFrame:
+    """``cands`` with ``early``: whether no request of the article up to this one can lack stock.
+
+    As long as nothing is refused, stock is a running total of what requests give back and
+    take, which ``running_totals`` spreads over many tasks.  Requests for more than an
+    article can ever have at hand are refused at once and count as early.  ``stock0`` and
+    ``prev0`` of the others become the state that their walk begins with.
+    """
+    pair = Window.partitionBy("doc_key", "article", F.when(~F.col("doc_known"), F.col("seq"))).orderBy("seq")
+    give = F.when(F.row_number().over(pair) == 1, F.greatest("prev0", F.lit(0))).otherwise(0) + F.greatest(-F.col("rent_quantity"), F.lit(0))
+    most = cands.withColumn("_give", give).groupBy("article").agg((F.max("stock0") + F.sum("_give")).alias("_most"))
+    known = cands.join(most, on="article")
+    hopeless = known.where(F.col("rent_quantity") > F.col("_most")).withColumn("early", F.lit(True)) \
+        .withColumn("accepted", F.lit(False)).drop("_most")
+    possible = known.where(F.col("rent_quantity") <= F.col("_most")).drop("_most").withColumn(
+        "prev0", F.coalesce(F.lag("rent_quantity").over(pair).cast("long"), F.col("prev0")))
+    totals = running_totals(possible.withColumn("_change", F.col("prev0") - F.col("rent_quantity")), "article", ["seq"], "_change", "_total")
+    placed = totals.withColumn("_left", F.col("stock0") + F.col("_total"))
+    shortage = placed.where("_left < 0").groupBy("article").agg(F.min("seq").alias("_short"))
+    decided = placed.join(shortage, on="article", how="left").select(
+        *[name for name in cands.columns if name != "stock0"], (F.col("_left") - F.col("_change")).alias("stock0"),
+        F.coalesce(F.col("seq") < F.col("_short"), F.lit(True)).alias("early"), F.lit(True).alias("accepted"))
+    return decided.unionByName(hopeless)
+
+
+def hot_articles(requests: DataFrame) -> DataFrame | None:
+    """Articles with more than ``HOT_ARTICLE`` requests, or None."""
+    hot = requests.groupBy("article").count().where((F.col("count") > HOT_ARTICLE) & F.col("article").isNotNull()).select("article")
+    return None if hot.isEmpty() else hot.checkpoint()
+
+
+def walk_stock(cands: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Accept or refuse line requests in seq order per article.
 
+    Of ``hot`` articles, requests before the first shortage are decided by many tasks;
+    only the later ones are walked.
+    """
+    if hot is None:
+        return _walked(cands)
+    split = _without_refusals(cands.join(hot, on="article", how="left_semi")).checkpoint()
+    early = split.where("early").select("seq", "accepted", F.col("prev0").alias("previous"))
+    late = split.where("not early").drop("early", "accepted")
+    return _walked(cands.join(hot, on="article", how="left_anti").unionByName(late)).unionByName(early)
+
+
+def _walked(cands: DataFrame) -> DataFrame:
+    """Accept or refuse line requests one after another.
+
     ``cands`` holds requests that only the stock check can still refuse, with
     ``stock0`` (article stock before the feed), ``prev0`` (quantity the document held
     before the feed), ``doc_key``/``doc_known`` (a NULL document never matches).
@@ -216,7 +263,7 @@ def _payment_inputs(db: Db, payments: DataFrame, state: DataFrame) -> DataFrame:
 # Rounds
 
 
-def _line_round(inputs: DataFrame, paid_in_feed: DataFrame | None) -> DataFrame:
+def _line_round(inputs: DataFrame, paid_in_feed: DataFrame | None, hot: DataFrame | None) -> DataFrame:
     """Statuses of all line requests given the payments accepted earlier in the feed."""
     x = inputs
     if paid_in_feed is not None:
@@ -226,7 +273,7 @@ def _line_round(inputs: DataFrame, paid_in_feed: DataFrame | None) -> DataFrame:
         paid_now = F.col("stored_paid")
     x = x.withColumn("_pre", F.when(paid_now, F.lit(ALREADY_PAID))
                      .when(F.col("rent_quantity").isNull() | F.col("stock0").isNull(), F.lit(OUT_OF_STOCK)))
-    walked = walk_stock(x.where(F.col("_pre").isNull()))
+    walked = walk_stock(x.where(F.col("_pre").isNull()), hot)
     out = x.join(walked.select("seq", "accepted", "previous"), on="seq", how="left")
     return out.withColumn(
         "status",
@@ -288,24 +335,44 @@ def _accepted_payments(pay_out: DataFrame) -> DataFrame:
 
 
 def _changed_docs(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Documents whose accepted payment (its seq, or whether there is one) differs."""
+    """Documents whose accepted payment (its seq, or whether there is one) differs, and since which seq that matters."""
     b = before.select(DOC, F.col("pay_seq").alias("_before"))
     a = after.select(DOC, F.col("pay_seq").alias("_after"))
-    return b.join(a, on=DOC, how="full").where(~F.col("_before").eqNullSafe(F.col("_after"))).select(DOC)
+    return b.join(a, on=DOC, how="full").where(~F.col("_before").eqNullSafe(F.col("_after"))) \
+        .select(DOC, F.least("_before", "_after").alias("_since"))
+
+
+def _replayed(line_in: DataFrame, lines_out: DataFrame, changed: DataFrame) -> DataFrame:
+    """The line requests that a changed payment can reach, with the state in which each article's replay begins.
+
+    Those are an article's requests from its first one after such a change on.  Stock and
+    holdings at that moment follow from the decisions on earlier requests, which stand.
+    """
+    reached = line_in.join(changed, on=DOC).where(F.col("seq") > F.col("_since"))
+    start = reached.where(F.col("article").isNotNull()).groupBy("article").agg(F.min("seq").alias("_start"))
+    earlier = lines_out.where(F.col("status") == ACCEPTED).join(start, on="article").where(F.col("seq") < F.col("_start"))
+    moved = earlier.groupBy("article").agg(F.sum(F.col("previous") - F.col("rent_quantity")).alias("_moved"))
+    held = earlier.where("doc_known").groupBy(DOC, "article").agg(F.max_by("rent_quantity", "seq").cast("long").alias("_held"))
+    later = line_in.join(start, on="article").where(F.col("seq") >= F.col("_start")).join(moved, on="article", how="left") \
+        .join(held, on=[DOC, "article"], how="left") \
+        .withColumn("stock0", F.col("stock0") + F.coalesce(F.col("_moved"), F.lit(0))) \
+        .withColumn("prev0", F.coalesce("_held", "prev0"))
+    return later.select(*line_in.columns).unionByName(reached.where(F.col("article").isNull()).select(*line_in.columns))
 
 
 def _fixed_point(line_in: DataFrame, pay_in: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame, int]:
     """Alternate the line and payment rules until the accepted payments stop changing.
 
     The first round walks every line assuming no payment in the feed.  Later rounds
-    redo only what a changed payment can reach: the articles with a line request on
-    a changed document (all of their requests, since stock links them) and the
-    payments of documents with a line request in those articles.  Everything else
-    keeps its earlier decision, which cannot have changed.
+    redo only what a changed payment can reach: of each article with a line request on a
+    changed document, the requests from that one on, since stock links them, and the
+    payments of documents with a redone line request.  Everything else keeps its earlier
+    decision, which cannot have changed.
     """
     spark = line_in.sparkSession
     before = spark.createDataFrame([], f"{DOC} long, pay_seq long")
-    lines_out = _line_round(line_in, before).checkpoint()
+    hot = hot_articles(line_in)
+    lines_out = _line_round(line_in, before, hot).checkpoint()
     pay_out = _payment_round(pay_in, _line_events(lines_out)).checkpoint()
     paid = _accepted_payments(pay_out).checkpoint()
     rounds = 1
@@ -316,13 +383,8 @@ def _fixed_point(line_in: DataFrame, pay_in: DataFrame, max_rounds: int) -> tupl
         if rounds >= max_rounds:
             raise RuntimeError(f"posting did not reach a fixed point within {max_rounds} rounds")
         rounds += 1
-        articles = line_in.join(changed, on=DOC, how="left_semi").where(F.col("article").isNotNull()) \
-            .select("article").distinct().withColumn("_by_article", F.lit(True))
-        redo = (line_in.join(articles, on="article", how="left")
-                .join(changed.withColumn("_by_doc", F.lit(True)), on=DOC, how="left")
-                .where(F.col("_by_article") | F.col("_by_doc"))
-                .drop("_by_article", "_by_doc")).checkpoint()
-        redone = _line_round(redo, paid)
+        redo = _replayed(line_in, lines_out, changed).checkpoint()
+        redone = _line_round(redo, paid, hot)
         lines_out = lines_out.join(redo.select("seq"), on="seq", how="left_anti") \
             .unionByName(redone).checkpoint()
         docs = redo.where(F.col(DOC).isNotNull()).select(DOC).distinct()
@@ -413,7 +475,7 @@ def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.
         pay_out = _payment_round(pay_in, None).checkpoint()
         rounds = 1
     elif pay_in is None:
-        lines_out = _line_round(line_in, None).checkpoint()
+        lines_out = _line_round(line_in, None, hot_articles(line_in)).checkpoint()
         rounds = 1
     else:
         lines_out, pay_out, rounds = _fixed_point(line_in, pay_in, max_rounds)

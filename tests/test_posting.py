@@ -59,6 +59,29 @@ def test_lines_walk_across_small_batches(spark, sf001):
     assert small == one
 
 
+@pytest.mark.parametrize("hot", [0, 20])
+def test_hot_articles_match_serial_model(spark, sf001, ledger_model, monkeypatch, hot):
+    """Requests before an article's first shortage are decided without a walk."""
+    monkeypatch.setattr(posting, "HOT_ARTICLE", hot)
+    db = load_tables(spark, sf001)
+    want, *_ = serial_post(sf001, use_payments=False)
+    assert _statuses(posting.post_lines(db).outcomes, "line") == want
+    got = posting.post_ledger(db)
+    assert _statuses(got.outcomes) == ledger_model[0]
+    assert {r["article"]: r["quantity"] for r in got.tables["product"].collect()} == ledger_model[1]
+
+
+def test_few_requests_are_walked(spark, monkeypatch):
+    """A hot article with an absurd request early on and a shortage near its end."""
+    walked = []
+    monkeypatch.setattr(posting, "HOT_ARTICLE", 10)
+    monkeypatch.setattr(posting, "_walked", lambda cands, walk=posting._walked: walked.append(cands.count()) or walk(cands))
+    rows = [(seq, seq % 50, True, 7, 10 ** 6 if seq == 3 else 1 + seq % 2 if seq < 900 else 90, 100, 0) for seq in range(1000)]
+    cands = spark.createDataFrame(rows, "seq long, doc_key long, doc_known boolean, article long, rent_quantity int, stock0 long, prev0 long")
+    found = {r["seq"]: r["accepted"] for r in posting.walk_stock(cands, posting.hot_articles(cands)).collect()}
+    assert len(found) == 1000 and all(found[seq] == (seq != 3) for seq in range(900)) and walked[0] <= 100
+
+
 def test_ledger_matches_serial_model(spark, sf001, ledger_model):
     want, stock, _lines, paid, _extra = ledger_model
     got = posting.post_ledger(load_tables(spark, sf001))
