@@ -13,10 +13,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rentflow.operators import posting as posting_rules
-from rentflow.plans import accounts, activity, approx, checks, fleet, identity, models, nightly, postings, reports, rules
+from rentflow.plans import (
+    accounts,
+    activity,
+    approx,
+    checks,
+    fleet,
+    history,
+    identity,
+    models,
+    nightly,
+    postings,
+    reports,
+    returns,
+    rules,
+)
 from rentflow.session import output_dir, work_dir
 from rentflow.sources import feeds, loading
 from rentflow.sources.tables import Tables, load_tables
+from rentflow.streaming import alerts
 from rentflow.streaming import posting as stream_posting
 
 
@@ -449,3 +464,38 @@ def payment_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
 def renter_late_history(spark: SparkSession, path: str) -> DataFrame:
     """Returned documents, late returns and days late per renter."""
     return activity.renter_late_history(_db(spark, path))
+
+
+# Follow-up of posting, customers and returns
+
+
+def renter_statement_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Opening balance, charges, payments and closing balance per renter and year."""
+    return accounts.renter_statement_summary(_db(spark, path))
+
+
+def plan_purchases(spark: SparkSession, path: str) -> DataFrame:
+    """Units that renters asked for and still lack after posting, and how many to buy."""
+    return history.plan_purchases(_db(spark, path))
+
+
+def document_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of each document that posting produces."""
+    return history.document_versions(_db(spark, path))
+
+
+def merge_duplicate_renters(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Merge the records of each customer into one and write the tables that change."""
+    return identity.merge_duplicate_renters(_db(spark, path), _out(spark, out, "merge_duplicate_renters"))
+
+
+def expected_returns(spark: SparkSession, path: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """For every document still out, the date by which its goods are as likely back as not."""
+    return returns.expected_returns(_db(spark, path), as_of)
+
+
+def stream_overdue_alerts(spark: SparkSession, path: str, state_dir: str | None = None, checkpoint: str | None = None,
+                          as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert, with the renter's contact, for every document that passed its due time with goods out."""
+    state, ckpt = _stream_dirs(spark, "stream_overdue_alerts", state_dir, checkpoint)
+    return alerts.stream_overdue_alerts(spark, path, state, ckpt, as_of, max_files_per_trigger)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentflow.operators.payments import amount_due
@@ -42,12 +42,8 @@ def issue_invoices(db: Db, out: str) -> DataFrame:
     return written
 
 
-def renter_statements(db: Db) -> DataFrame:
-    """Every charge and payment of every renter in order of time, with the balance after it.
-
-    A document is charged when its goods leave.  Entries without a time come first, and
-    charges come before payments of the same moment.
-    """
+def statement_entries(db: Db) -> DataFrame:
+    """Every charge and payment of every renter; a document is charged when its goods leave."""
     docs = db["rent_doc"].join(db["renter"].select("id"), on="id", how="left_semi").select(DOC, "id", "date_leave")
     due = amount_due(db["rent_line"]).where(F.col("priced_lines") > 0)
     charges = docs.join(due, on=DOC).select(
@@ -55,11 +51,35 @@ def renter_statements(db: Db) -> DataFrame:
     payments = docs.join(db["payment"], on=DOC).select(
         "id", DOC, F.lit("payment").alias("kind"), F.col("date_paid").alias("entry_time"),
         (-F.coalesce("paid_sum", F.lit(0))).cast(MONEY_SUM).alias("amount"))
-    entries = running_totals(charges.unionByName(payments), "id", ["entry_time", "kind", DOC], "amount", "balance")
+    return charges.unionByName(payments)
+
+
+def renter_statements(db: Db) -> DataFrame:
+    """``statement_entries`` in order of time, with the balance after each.
+
+    Entries without a time come first, and charges come before payments of the same moment.
+    """
+    entries = running_totals(statement_entries(db), "id", ["entry_time", "kind", DOC], "amount", "balance")
     return entries.select("id", DOC, "kind", "entry_time", "amount", F.col("balance").cast(MONEY_SUM).alias("balance"))
 
 
-RENTER_STATEMENTS_SQL = """
+def renter_statement_summary(db: Db) -> DataFrame:
+    """Per renter and year with entries: opening balance, charges, payments and closing balance.
+
+    Entries without a time form a year of their own, before all others.
+    """
+    charge = F.col("kind") == "charge"
+    years = statement_entries(db).groupBy("id", F.year("entry_time").alias("year")).agg(
+        F.coalesce(F.sum(F.when(charge, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("charges"),
+        F.coalesce(F.sum(F.when(~charge, -F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("payments"))
+    so_far = Window.partitionBy("id").orderBy(F.col("year").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.sum(F.col("charges") - F.col("payments")).over(so_far).cast(MONEY_SUM)
+    return years.withColumn("closing_balance", closing).select(
+        "id", "year", (F.col("closing_balance") - F.col("charges") + F.col("payments")).cast(MONEY_SUM).alias("opening_balance"),
+        "charges", "payments", "closing_balance")
+
+
+STATEMENT_ENTRY_CTE = """
 WITH entry AS (
   SELECT d.id, d.number_rent_doc, 'charge' AS kind, d.date_leave AS entry_time, SUM(l.price) AS amount
   FROM rent_doc d JOIN rent_line l ON l.number_rent_doc = d.number_rent_doc
@@ -67,7 +87,18 @@ WITH entry AS (
   UNION ALL
   SELECT d.id, d.number_rent_doc, 'payment', p.date_paid, -COALESCE(p.paid_sum, 0)
   FROM rent_doc d JOIN payment p ON p.number_rent_doc = d.number_rent_doc)
+"""
+
+RENTER_STATEMENTS_SQL = STATEMENT_ENTRY_CTE + """
 SELECT id, number_rent_doc, kind, entry_time, amount,
        SUM(amount) OVER (PARTITION BY id ORDER BY entry_time NULLS FIRST, kind, number_rent_doc) AS balance
 FROM entry WHERE id IN (SELECT id FROM renter)
 """
+
+RENTER_STATEMENT_SUMMARY_SQL = STATEMENT_ENTRY_CTE + """,
+y AS (SELECT id, YEAR(entry_time) AS year, COALESCE(SUM(amount) FILTER (kind = 'charge'), 0) AS charges,
+             COALESCE(-SUM(amount) FILTER (kind = 'payment'), 0) AS payments
+      FROM entry WHERE id IN (SELECT id FROM renter) GROUP BY ALL),
+b AS (SELECT *, SUM(charges - payments) OVER (PARTITION BY id ORDER BY year NULLS FIRST) AS closing_balance FROM y)
+SELECT id, year, closing_balance - charges + payments AS opening_balance, charges, payments, closing_balance FROM b
+"""

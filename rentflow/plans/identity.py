@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.plans.checks import phone_digits
+from rentflow.sources.sinks import finish_run, new_run, write_table
 
 Db = Mapping[str, DataFrame]
 
@@ -66,3 +67,40 @@ def renter_identity_clusters(db: Db) -> DataFrame:
     labels = connected_labels(contact_edges(renter), renter.select("id"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
     return labels.join(sizes, on="label").select("id", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+def _first_known(column: str):
+    """The stored value of the smallest id where it is not NULL."""
+    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("id"))).alias(column)
+
+
+def merged_renters(db: Db) -> dict[str, DataFrame]:
+    """The tables renter, legal_person, private_person and rent_doc with every customer's records merged into one.
+
+    The smallest id of a cluster stays and takes each value from the smallest id that has
+    one.  Subtypes and documents of ids that are no renter stay as they are.
+    """
+    clusters = renter_identity_clusters(db).select("id", "cluster_id", "cluster_size").checkpoint()
+    renter = db["renter"].join(clusters, on="id").groupBy("cluster_id").agg(*map(_first_known, ("cat_number", "adress", "phone")))
+    tables = {"renter": renter.withColumnRenamed("cluster_id", "id").select(db["renter"].columns)}
+    for name, column in (("legal_person", "firm_name"), ("private_person", "fio")):
+        own = db[name].join(clusters, on="id").groupBy("cluster_id").agg(_first_known(column)).withColumnRenamed("cluster_id", "id")
+        tables[name] = own.unionByName(db[name].select("id", column).join(clusters, on="id", how="left_anti"))
+    moved = clusters.where("id <> cluster_id").select("id", "cluster_id")
+    tables["rent_doc"] = db["rent_doc"].join(moved, on="id", how="left").withColumn("id", F.coalesce("cluster_id", "id")) \
+        .select(db["rent_doc"].columns)
+    tables["sizes"] = clusters.where("id = cluster_id").select("id", F.col("cluster_size").alias("merged"))
+    return tables
+
+
+def merge_duplicate_renters(db: Db, out: str) -> DataFrame:
+    """Write ``merged_renters`` to a new run under ``out``; per remaining renter, its details and what it stands for."""
+    run, tables = new_run(out), merged_renters(db)
+    sizes = tables.pop("sizes")
+    written = {name: write_table(table, run, name) for name, table in tables.items()}
+    finish_run(sizes.sparkSession, run)
+    documents = written["rent_doc"].groupBy("id").agg(F.count(F.lit(1)).alias("documents"))
+    return written["renter"].join(sizes, on="id").join(written["legal_person"], on="id", how="left") \
+        .join(written["private_person"], on="id", how="left").join(documents, on="id", how="left").select(
+            "id", "merged", "cat_number", "adress", "phone", "firm_name", "fio",
+            F.coalesce("documents", F.lit(0)).cast("long").alias("documents"))
