@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 import re
 from base64 import b64decode, urlsafe_b64decode
-from binascii import Error
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -30,8 +29,9 @@ ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Line ends within an encoded key may be escaped, as in JSON and environment files.
-LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)"
+# Line ends within an encoded key may be escaped, as in JSON and environment files, and the
+# lines indented or quoted.
+LINE_END = r"(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t>#]*)"
 LINE_ENDS = re.compile(LINE_END)
 LINE_PARTS = re.compile(rf"{LINE_END}|[A-Za-z0-9+/]+")
 
@@ -41,10 +41,13 @@ SSH_START = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]*")
 KEY_BASE64, SSH_BASE64 = (re.compile(rf"{start.pattern}(?:{LINE_END}[A-Za-z0-9+/]+)*={{0,2}}") for start in (KEY_START, SSH_START))
 KEY_HEX = re.compile(r"30[0-9A-Fa-f]{38,}")
 # The look-behind tries each run once, so that a long one takes time in proportion to its length.
-TOKEN = re.compile(r"(?<![A-Za-z0-9_-])ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
+OBJECT = re.compile(r'\{\s*"[^"]{1,40}"\s*:')
 
 INTEGER, BITS, OCTETS, OID, SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 
+JSON = json.JSONDecoder()
+
 SPANS = ArrayType(StructType([
     StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
@@ -159,19 +162,31 @@ def encoded_keys(text: str, start: int, end: int, first: re.Pattern[str], size:
             yield start, free
 
 
-def is_token(candidate: str) -> bool:
-    """True if the first part decodes to a JSON object that names a signing algorithm."""
-    header = candidate.split(".", 1)[0]
-    try:
-        found = json.loads(urlsafe_b64decode(header + "=" * (-len(header) % 4)))
-    except (Error, ValueError, RecursionError):
-        return False
-    return isinstance(found, dict) and isinstance(found.get("alg"), str)
+def header_start(part: str) -> int | None:
+    """Where in a token's first part its header begins: a JSON object that names a signing algorithm.
+
+    Letters before it may belong to an escape or a name, so each of the four ways to group
+    the characters is decoded.
+    """
+    starts = []
+    for shift in range(4):
+        plain = part[shift:]
+        text = urlsafe_b64decode(plain + "=" * (-len(plain) % 4)).decode("latin-1") if len(plain) % 4 != 1 else ""
+        for m in OBJECT.finditer(text) if text.rstrip().endswith("}") else ():
+            try:
+                found, end = JSON.raw_decode(text, m.start())
+            except (ValueError, RecursionError):
+                continue
+            if m.start() % 3 == 0 and not text[end:].strip() and isinstance(found.get("alg"), str):
+                starts.append(shift + m.start() // 3 * 4)
+                break
+    return min(starts, default=None)
 
 
 def confirmed(text: str) -> list[tuple[str, int, int]]:
     """Spans of encoded keys and tokens whose structure parses."""
-    found = [("signed_token", *m.span()) for m in TOKEN.finditer(text) if is_token(m[0])]
+    found = [("signed_token", m.start() + at, m.end()) for m in TOKEN.finditer(text)
+             if "ey" in m[1] and (at := header_start(m[1])) is not None]
     for kind, pattern, first, size in (("private_key", KEY_BASE64, KEY_START, private_key_size), ("ssh_key", SSH_BASE64, SSH_START, ssh_key_size)):
         for m in pattern.finditer(text):
             found += [(kind, *span) for span in encoded_keys(text, *m.span(), first, size)]

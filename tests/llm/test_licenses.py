@@ -62,3 +62,17 @@ def example(expression: str) -> bytes:
     expression = re.sub(r"\(\?:[^()]*\)\?|\[[^]]*\]\?|[^(]\?", "", expression)
     expression = re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", expression)
     return re.sub(r"\[(.)[^]]*\]", r"\1", expression).replace(".{1,80}", "x").encode()
+
+
+GRANTS = {
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided": "isc",
+    "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either\nversion 2.1 of": "lgpl-2.1",
+    "under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License.": "gpl-2",
+    "the terms of the Affero General Public License as published by Affero, Inc., either version 1 of the License": "agpl-1",
+    "the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License": "agpl-3",
+}
+
+
+@pytest.mark.parametrize("text", GRANTS)
+def test_versions_in_grants(text):
+    assert licenses.scan(text)[3] == [GRANTS[text]]

@@ -88,9 +88,23 @@ def test_tokens_and_ssh_keys():
     assert kinds(b64encode(SSH[:-30]).decode()) == []
 
 
+@pytest.mark.parametrize("before", ["%20", "\\n", "jwt_", "x-", "\n", "key=", "eyes_"])
+def test_tokens_after_other_letters(before):
+    text = f"see {before}{TOKEN} here"
+    assert [text[start:end] for _, start, end in secrets.confirmed(text)] == [TOKEN]
+
+
+@pytest.mark.parametrize("line_end", ["\n    ", "\n> ", " \n", "\n\t", " \r\n  > ", "\n# "])
+def test_indented_and_quoted_keys(line_end):
+    encoded = b64encode(RSA).decode()
+    wrapped = line_end.join(encoded[i:i + 64] for i in range(0, len(encoded), 64))
+    text = f"key: |{line_end}-----BEGIN KEY-----{line_end}{wrapped}{line_end}-----END KEY-----"
+    assert [text[start:end] for _, start, end in secrets.confirmed(text)] == [wrapped]
+
+
 def test_long_runs_stay_fast():
     lines = ("MIMBAAAC" + "A" * 56 + "\n") * 40_000
-    for run in ("ey" * 1_000_000, "MAMB" * 500_000, "30" * 1_000_000, "token" * 400_000, lines, lines.replace("\n", "\\n")):
+    for run in ("ey" * 1_000_000, "MAMB" * 500_000, "30" * 1_000_000, "token" * 400_000, "_eyJ" * 300_000 + ".aa.b", "eyJ7" * 300_000 + ".aa.b", " " * 1_000_000, lines, lines.replace("\n", "\\n")):
         secrets.spans(run)
 
 
