@@ -1,16 +1,14 @@
 """Language prediction by partial matching over bytes.
 
-For every language a tree of byte contexts, up to three bytes deep, holds how often
-each byte followed.  A byte not seen after a context escapes to the next shorter
-one, with the bytes already ruled out excluded.  The counts are frozen after
-learning, so all escape chains are worked out once into a table of code lengths;
-a text's code length in each language is then a sum of table look-ups, and the
-shortest one names the language.
-
-The trees are learnt from about ``SAMPLE`` labelled documents, or all if fewer.  They are
-drawn by a hash, as many of each language; one with fewer documents than that is learnt
-from all of them, and the others share what it leaves.  The trees keep the commonest
-contexts that fit ``CELLS`` table entries.
+Every language has a tree of byte contexts of its own, up to three bytes deep, that
+holds how often each byte followed.  A byte not seen after a context escapes to the
+next shorter one, with the bytes already ruled out excluded.  The counts are frozen
+after learning, so that exclusion comes down to one fixed number of bits per context.
+The language in which a text takes the fewest bits is the one predicted.
+
+A tree is learnt from about ``SAMPLE`` labelled documents of its language, or all if
+fewer, drawn by a hash, and from the ``GRAMS`` commonest runs of four bytes in them.
+It therefore does not change when other languages are added.
 
 Odd input: a NULL text, or one without a letter, is ``und`` with score 0, as is every
 text if no labelled document exists; rows with a NULL language teach nothing.
@@ -24,17 +22,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-SAMPLE = 20_000
-CELLS = 12_000_000
-SYMBOLS = 160  # distinct bytes told apart; rarer ones share a symbol
+SAMPLE = 5_000  # documents of each language
+GRAMS = 100_000  # runs of four bytes kept of each language
 
 ORDER = 3
 START = b" " * ORDER
-BLOCK = 1 << 19  # bytes scored at a time
+BYTES = 256
+BLOCK = 1 << 20  # bytes scored at a time
 UNDETERMINED = "und"
 
 PREDICTION = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
@@ -59,128 +57,133 @@ def segments(texts: Iterable[str]) -> Iterator[list[tuple[int, bytes, bytes]]]:
         yield block
 
 
+def grams(block: list[tuple[int, bytes, bytes]]) -> np.ndarray:
+    """Each byte of the block with the three before it, as one number; the first three of each part are to be skipped."""
+    b = np.frombuffer(b"".join(before + part for _, before, part in block), dtype=np.uint8).astype(np.uint32)
+    return b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
+
+
 def gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each run of four bytes occurs per language, batch by batch."""
     for batch in batches:
         for lang, rows in batch.groupby("lang"):
             for block in segments(rows["text"]):
-                codes = []
-                for _, before, part in block:
-                    b = np.frombuffer(before + part, dtype=np.uint8).astype(np.int64)
-                    codes.append(b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:])
-                gram, n = np.unique(np.concatenate(codes), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": gram, "n": n})
+                gram, n = np.unique(np.concatenate([grams([part]) for part in block]), return_counts=True)
+                yield pd.DataFrame({"lang": lang, "gram": gram.astype("int64"), "n": n})
 
 
 @dataclass(frozen=True)
-class ContextTrees:
-    """Code lengths, in bits, of every byte after every kept context, for each language.
+class Level:
+    """Contexts of one length: bits of each byte seen after them, and of the escape to the shorter context.
 
-    ``symbol`` maps bytes to symbols; ``node`` maps the last three symbols to the row of
-    their longest kept context; ``bits`` is row by next symbol by language.
+    ``grams`` are contexts with the byte that follows, as sorted numbers; so are ``contexts``.
     """
 
-    langs: list[str]
-    symbol: np.ndarray
-    node: np.ndarray
+    grams: np.ndarray
     bits: np.ndarray
+    contexts: np.ndarray
+    escape: np.ndarray
+
+
+def placed(wanted: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted number among the sorted known ones, and whether it is there."""
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return place, known[place] == wanted
+
+
+def grow(gram: np.ndarray, n: np.ndarray) -> list[Level]:
+    """One language's tree, the shortest contexts first, from its distinct runs of four bytes and their counts.
+
+    Unseen bytes share the escape chance, as many counts as there are distinct seen bytes,
+    in proportion to their chances after the shorter context.
+    """
+    levels = []
+    for order in range(ORDER + 1):
+        keys, which = np.unique(gram.astype(np.uint32) & np.uint32(BYTES ** (order + 1) - 1), return_inverse=True)
+        seen = np.bincount(which, weights=n)
+        contexts, which = np.unique(keys >> 8, return_inverse=True)
+        total, kinds = np.bincount(which, weights=seen), np.bincount(which)
+        shorter = np.full(len(keys), 1 / BYTES)
+        if levels:
+            shorter = np.exp2(-levels[-1].bits[placed(keys & np.uint32(BYTES ** order - 1), levels[-1].grams)[0]])
+        rest = np.maximum(1 - np.bincount(which, weights=shorter), 1e-9)
+        all_seen = kinds == BYTES
+        counts = total + np.where(all_seen, 0, kinds)
+        levels.append(Level(keys, -np.log2(seen / counts[which]), contexts, -np.log2(kinds / (counts * rest))))
+    return levels
+
+
+def gram_bits(levels: list[Level], gram: np.ndarray) -> np.ndarray:
+    """Bits that the last byte of each run takes after the three before it."""
+    bits, left = np.zeros(len(gram)), np.arange(len(gram))
+    for order in range(ORDER, -1, -1):
+        level, keys = levels[order], gram[left] & np.uint32(BYTES ** (order + 1) - 1)
+        place, seen = placed(keys, level.grams)
+        bits[left[seen]] += level.bits[place[seen]]
+        left, keys = left[~seen], keys[~seen]
+        place, known = placed(keys >> 8, level.contexts)
+        bits[left[known]] += level.escape[place[known]]
+    bits[left] += np.log2(BYTES)
+    return bits
+
+
+@dataclass(frozen=True)
+class ContextTrees:
+    """The frozen tree of every learnt language."""
+
+    trees: dict[str, list[Level]]
+
+    @property
+    def langs(self) -> list[str]:
+        return list(self.trees)
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits that each text takes in each language."""
-        total, size = np.zeros((len(texts), len(self.langs))), len(self.node)
+        total = np.zeros((len(texts), len(self.trees)))
         for block in segments(texts):
-            s = self.symbol[np.frombuffer(b"".join(before + part for _, before, part in block), dtype=np.uint8)]
-            context = self.node.reshape(-1)[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-            bits = np.vstack([self.bits[context, s[3:]], np.zeros((1, len(self.langs)), dtype=self.bits.dtype)])
+            which, distinct = pd.factorize(grams(block))
             lengths = np.array([len(part) for _, _, part in block])
             starts = np.cumsum(lengths + ORDER) - lengths - ORDER
-            sums = np.add.reduceat(bits, np.c_[starts, starts + lengths].reshape(-1), axis=0, dtype=float)[::2]
-            np.add.at(total, [i for i, _, _ in block], sums)
+            edges = np.c_[starts, starts + lengths].reshape(-1)
+            texts_of = [i for i, _, _ in block]
+            for column, tree in enumerate(self.trees.values()):
+                bits = np.append(gram_bits(tree, distinct)[which], 0.0)
+                np.add.at(total[:, column], texts_of, np.add.reduceat(bits, edges)[::2])
         return total
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """Language and its posterior chance among the learnt ones, for each text."""
         known = [isinstance(t, str) and any(map(str.isalpha, t)) for t in texts]
         bits = self.code_lengths([t if k else "" for t, k in zip(texts, known, strict=True)])
-        best = bits.argmin(axis=1)
+        langs, best = self.langs, bits.argmin(axis=1)
         odds = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
         return pd.DataFrame({
-            "lang_pred": [self.langs[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)],
+            "lang_pred": [langs[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)],
             "score": np.where(known, 1 / odds, 0.0)})
 
 
-def grow(counts: pd.DataFrame) -> ContextTrees:
-    """Trees from (lang, gram, n), gram being four bytes in one number."""
-    langs = sorted(counts["lang"].unique())
-    lang = np.searchsorted(langs, counts["lang"])
-    n, gram = counts["n"].to_numpy(dtype=float), counts["gram"].to_numpy(dtype=np.int64)
-    common = np.argsort(-np.bincount(gram & 255, weights=n, minlength=256), kind="stable")[:SYMBOLS - 1]
-    common = common[np.isin(common, gram & 255)]
-    symbol = np.zeros(256, dtype=np.int64)
-    symbol[common] = np.arange(1, len(common) + 1)
-    size = len(common) + 1
-    s = [symbol[gram >> shift & 255] for shift in (24, 16, 8, 0)]
-    node = np.zeros((size, size, size), dtype=np.int32)
-    seen = np.zeros((1, size, len(langs)))
-    np.add.at(seen, (0, s[3], lang), n)
-    chance = [escape(seen, np.full_like(seen, 1 / size))]
-    room = CELLS // (size * len(langs))
-    for order in range(1, ORDER + 1):
-        context = sum(s[3 - k] * size ** (k - 1) for k in range(1, order + 1))
-        weight = np.bincount(context, weights=n, minlength=size ** order)
-        kept = np.argsort(-weight, kind="stable")[:min(room, np.count_nonzero(weight > 1))]
-        room -= len(kept)
-        place = np.full(size ** order, -1)
-        place[kept] = np.arange(len(kept))
-        seen = np.zeros((len(kept), size, len(langs)))
-        held = place[context] >= 0
-        np.add.at(seen, (place[context[held]], s[3][held], lang[held]), n[held])
-        digits = [kept // size ** k % size for k in range(order)]  # the last symbol first
-        rows = np.concatenate(chance)
-        shorter = node[(0,) * (ORDER - order + 1) + tuple(digits[order - 2::-1])] if order > 1 else np.zeros(len(kept), dtype=int)
-        first = len(rows)
-        chance.append(escape(seen, rows[shorter]))
-        node[(slice(None),) * (ORDER - order) + tuple(digits[::-1])] = np.arange(first, first + len(kept))
-    return ContextTrees(langs, symbol, node, -np.log2(np.concatenate(chance)).astype(np.float32))
-
-
-def escape(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Chances of the next symbol (context, symbol, language) from counts and the shorter context's chances.
-
-    Unseen symbols share the escape chance, as many counts as there are distinct seen
-    symbols, in proportion to their chances after the shorter context.
-    """
-    total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-    rest = np.where(seen > 0, 0, shorter).sum(axis=1, keepdims=True)
-    scale = np.divide(kinds, (total + kinds) * rest, out=np.ones_like(total), where=(kinds > 0) & (rest > 0))
-    return np.where(seen > 0, seen / np.maximum(total + kinds * (rest > 0), 1), shorter * scale)
-
-
-def shares(sizes: dict[str, int], sample: int) -> dict[str, int]:
-    """How many documents to draw of each language, given how many it has."""
-    drawn, left = {}, sample
-    for i, lang in enumerate(sorted(sizes, key=sizes.get)):
-        drawn[lang] = min(sizes[lang], max(left // (len(sizes) - i), 1))
-        left -= drawn[lang]
-    return drawn
-
-
 def drawn_by_language(documents: DataFrame, sample: int) -> DataFrame:
-    """About ``sample`` rows of ``documents``, shared among the languages; reruns agree."""
-    sizes = {r["lang"]: r["count"] for r in documents.groupBy("lang").count().collect()}
-    wanted = [(lang, sizes[lang], n) for lang, n in shares(sizes, sample).items()]
-    limits = documents.sparkSession.createDataFrame(wanted, "of string, n_documents long, n_drawn long")
-    return documents.join(F.broadcast(limits), F.col("lang") == F.col("of")) \
-        .where(F.pmod(F.xxhash64("doc_id", "text"), "n_documents") < F.col("n_drawn"))
+    """About ``sample`` rows of each language of ``documents``, or all if fewer; reruns agree."""
+    sizes = documents.groupBy("lang").agg(F.count(F.lit(1)).alias("n_documents"))
+    return documents.join(F.broadcast(sizes), "lang") \
+        .where(F.pmod(F.xxhash64("doc_id", "text"), "n_documents") < sample).drop("n_documents")
 
 
 def learn(documents: DataFrame, sample: int = SAMPLE) -> ContextTrees | None:
-    """Trees from the (text, lang, doc_id) of labelled documents, or None if there are none."""
+    """Trees from the (text, lang, doc_id) of labelled documents, or None if there are none.
+
+    The driver receives at most ``GRAMS`` counts of each language.
+    """
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    commonest = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     counts = drawn_by_language(usable, sample).select("lang", "text") \
         .mapInPandas(gram_counts, "lang string, gram long, n long") \
-        .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    return grow(counts) if len(counts) else None
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n")) \
+        .withColumn("place", F.row_number().over(commonest)).where(F.col("place") <= GRAMS) \
+        .groupBy("lang").agg(F.collect_list("gram").alias("grams"), F.collect_list("n").alias("counts")).toArrow()
+    trees = {lang.as_py(): grow(gram.values.to_numpy(), n.values.to_numpy())
+             for lang, gram, n in zip(*counts.sort_by("lang").columns, strict=True)}
+    return ContextTrees(trees) if trees else None
 
 
 def predicted(text: Column | str, trees: Broadcast | None) -> Column:

@@ -22,49 +22,55 @@ def text(rng: random.Random, lang: str, n: int) -> str:
     return " ".join(rng.choices(SPEECH[lang].split(), k=n))
 
 
+def grown(known: str) -> list[language.Level]:
+    counts = pd.concat(language.gram_counts([pd.DataFrame({"lang": "any", "text": [known]})]))
+    return language.grow(counts["gram"].to_numpy(), counts["n"].to_numpy())
+
+
 @pytest.fixture(scope="module")
 def learnt() -> tuple[dict[str, str], language.ContextTrees]:
     rng = random.Random(6)
     texts = {lang: text(rng, lang, 400) for lang in SPEECH}
-    batch = pd.DataFrame({"lang": list(texts), "text": list(texts.values())})
-    return texts, language.grow(pd.concat(language.gram_counts([batch])))
+    return texts, language.ContextTrees({lang: grown(known) for lang, known in texts.items()})
+
+
+@pytest.mark.parametrize("context", [b"   ", b"the", b" th", b"xqe", b"\x00\xff ", b"\xc3\xbcb"])
+def test_chances_add_up(learnt, context):
+    runs = np.array([int.from_bytes(context + bytes([b])) for b in range(256)], dtype=np.uint32)
+    for tree in learnt[1].trees.values():
+        assert np.exp2(-language.gram_bits(tree, runs)).sum() == pytest.approx(1, abs=1e-6)
 
 
-def test_chances_add_up(learnt):
-    assert np.allclose(np.exp2(-learnt[1].bits.astype(float)).sum(axis=1), 1, atol=1e-4)
+def test_every_byte_seen():
+    """Contexts after which all bytes were seen need no escape."""
+    runs = np.arange(256, dtype=np.int64) + int.from_bytes(b"abc\0")
+    tree = language.grow(runs, np.ones(256))
+    assert language.gram_bits(tree, runs.astype(np.uint32)) == pytest.approx(8)
 
 
 def test_code_length_by_the_plain_rule(learnt):
     """Walk from the longest context to shorter ones, escaping past bytes already ruled out."""
     texts, trees = learnt
-    size, lang = len(trees.node), "de"
-    followed = {order: {} for order in range(4)}
-    everywhere = Counter()
-    for other, known in texts.items():
-        data = b"   " + known.encode().lower()
-        for i in range(3, len(data)):
-            for order in range(4):
-                context = data[i - order:i]
-                everywhere[context] += 1
-                if other == lang:
-                    followed[order].setdefault(context, Counter())[data[i]] += 1
+    lang = "de"
+    followed = {}
+    data = b"   " + texts[lang].encode().lower()
+    for i in range(3, len(data)):
+        for order in range(4):
+            followed.setdefault(data[i - order:i], Counter())[data[i]] += 1
 
     def chance(context: bytes, byte: int) -> float:
-        seen = followed[len(context)].get(context, Counter())
-        shorter = {b: 1 / size for b in range(size)} if not context else None
-        if byte in seen and context and everywhere[context] < 2:
-            return chance(context[1:], byte)
+        seen = followed.get(context, Counter())
         kinds, total = len(seen), sum(seen.values())
         if byte in seen:
             return seen[byte] / (total + kinds)
-        if shorter:
-            return kinds / (total + kinds) * (1 / size) / (1 - kinds / size)
+        if not context:
+            return kinds / (total + kinds) / (256 - kinds)
         if not kinds:
             return chance(context[1:], byte)
         rest = 1 - sum(chance(context[1:], b) for b in seen)
         return kinds / (total + kinds) * chance(context[1:], byte) / rest
 
-    sample = "über das wieder"
+    sample = "über das wieder zxq"
     data = b"   " + sample.encode()
     want = -sum(np.log2(chance(data[i - 3:i], data[i])) for i in range(3, len(data)))
     assert trees.code_lengths([sample])[0, trees.langs.index(lang)] == pytest.approx(want, rel=1e-3)
@@ -94,13 +100,22 @@ def test_unseen_documents(spark, folder):
 
 
 def test_rare_languages_are_learnt(spark):
-    """A bounded sample takes all documents of a rare language and shares the rest among the others."""
-    assert language.shares({"en": 10_000, "de": 500, "fr": 7}, 207) == {"fr": 7, "de": 100, "en": 100}
+    """A bounded sample takes all documents of a rare language and as many of each other one."""
     rng = random.Random(9)
     langs = ["fr"] * 7 + ["de"] * 500 + ["en"] * 10_000
     docs = spark.createDataFrame([(i, text(rng, lang, 20), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
-    found = {r["lang"]: r["count"] for r in language.drawn_by_language(docs, 207).groupBy("lang").count().collect()}
+    found = {r["lang"]: r["count"] for r in language.drawn_by_language(docs, 100).groupBy("lang").count().collect()}
     assert found["fr"] == 7 and 60 < found["de"] < 140 and 60 < found["en"] < 140
-    trees = language.learn(docs, 207)
+    trees = language.learn(docs, 100)
     assert trees.langs == ["de", "en", "fr"]
     assert trees.predict(pd.Series([text(rng, "fr", 20)])).iloc[0]["lang_pred"] == "fr"
+
+
+def test_other_languages_leave_a_tree_unchanged(spark):
+    rng = random.Random(10)
+    rows = [(i, text(rng, "de", 50), "de") for i in range(40)]
+    others = [(1000 + i, "".join(map(chr, rng.choices(range(0x400 + i * 20, 0x420 + i * 20), k=400))), f"x{i}") for i in range(50)]
+    alone, among = (language.learn(spark.createDataFrame(r, "doc_id long, text string, lang string")) for r in (rows, rows + others))
+    assert len(among.trees) == 51
+    for one, other in zip(alone.trees["de"], among.trees["de"], strict=True):
+        assert all(np.array_equal(getattr(one, part), getattr(other, part)) for part in ("grams", "bits", "contexts", "escape"))
