@@ -1,8 +1,8 @@
 """Web archives (WARC 1.1) written and read as tables of chunks.
 
 A page's payload becomes rows of record id, chunk number and at most ``CHUNK`` bytes,
-each with the digest of everything up to its end.  In the archive the chunks after
-the first are continuation records, as the format provides for long records, so
+each with the digest of everything up to its end.  Spark cuts the payloads, so Python
+never holds a whole one.  In the archive the chunks after the first are continuation records, as the format provides for long records, so
 neither side ever builds a whole oversized record.  A payload that occurred before is
 written as a revisit that refers to the page with the smallest id.
 
@@ -35,35 +35,42 @@ CHUNKS = "page_id long, url string, refers_to long, chunk int, last boolean, siz
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def cuts(payload: bytes, chunk: int = CHUNK) -> Iterator[bytes]:
-    """The payload in pieces of at most ``chunk`` bytes, none of which contains ``MARK``."""
+def cuts(part: bytes) -> Iterator[bytes]:
+    """A part of a payload in pieces, none of which contains ``MARK``."""
     at = 0
-    while at < len(payload) or not at:
-        end = min(at + chunk, len(payload))
-        mark = payload.find(MARK, at, end)
-        end = mark + 1 if mark >= 0 else end
-        yield payload[at:end]
-        if end >= len(payload):
-            return
-        at = end
+    while (mark := part.find(MARK, at)) >= 0:
+        yield part[at:mark + 1]
+        at = mark + 1
+    yield part[at:]
+
+
+def in_parts(pages: DataFrame) -> DataFrame:
+    """``with_revisits`` pages as rows of at most ``CHUNK`` payload bytes, in order; a revisit is one row without any."""
+    parts = F.when(F.col("refers_to").isNull(), F.ceil(F.greatest("size", F.lit(1)) / CHUNK)).otherwise(1)
+    return pages.withColumn("part", F.explode(F.sequence(F.lit(1).cast("long"), parts.cast("long")))).select(
+        "page_id", "url", "refers_to", "size", "digest", "part", (F.col("part") == parts).alias("last"),
+        F.when(F.col("refers_to").isNull(), F.substring("payload", (F.col("part") - 1).cast("int") * CHUNK + 1, F.lit(CHUNK))).alias("data"))
 
 
 def chunk_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of ``CHUNKS`` for pages (page_id, url, payload, refers_to), a few megabytes at a time.
+    """Rows of ``CHUNKS`` for the rows of ``in_parts``, a few megabytes at a time.
 
-    ``size`` and ``digest`` cover the payload up to the end of the chunk.  A revisit is one
-    row without data.
+    ``size`` and ``digest`` cover the payload up to the end of the chunk; those of a
+    revisit cover all of it.
     """
-    rows, held = [], 0
+    rows, held, running, size, number = [], 0, sha256(), 0, 0
     for batch in batches:
-        for page in batch.astype(object).where(batch.notna(), None).itertuples():
-            payload, running, size = bytes(page.payload or b""), sha256(), 0
-            for number, data in enumerate([payload] if page.refers_to is not None else cuts(payload)):
+        for part in batch.astype(object).where(batch.notna(), None).itertuples():
+            if part.refers_to is not None:
+                rows.append((part.page_id, part.url, part.refers_to, 0, True, part.size, part.digest, None))
+                continue
+            if part.part == 1:
+                running, size, number = sha256(), 0, 0
+            for data in cuts(bytes(part.data)):
                 running.update(data)
                 size += len(data)
-                rows.append((page.page_id, page.url, page.refers_to, number, size == len(payload), size, running.hexdigest(),
-                             None if page.refers_to is not None else data))
-                held += len(data)
+                rows.append((part.page_id, part.url, None, number, size == part.size, size, running.hexdigest(), data))
+                held, number = held + len(data), number + 1
                 if held > 4 * CHUNK:
                     yield frame(rows)
                     rows, held = [], 0
@@ -103,21 +110,23 @@ def records(batches: Iterator[pd.DataFrame], date: str) -> Iterator[pd.DataFrame
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
-    """``pages`` (page_id, url, payload) with ``refers_to``: the smallest page with the same payload, if another.
+    """``pages`` (page_id, url, payload) with the payload's size and digest, and ``refers_to``: the smallest page with
+    the same payload, if another.
 
     Only digests are grouped; payloads move once, by page, to meet what was found.
     """
-    pages = pages.withColumn("payload", F.coalesce("payload", F.lit(b""))).withColumn("digest", F.sha2("payload", 256))
-    prints = pages.where(F.octet_length("payload") >= REVISIT_FROM).select("page_id", "digest")
+    pages = pages.withColumn("payload", F.coalesce("payload", F.lit(b""))).withColumn("digest", F.sha2("payload", 256)) \
+        .withColumn("size", F.octet_length("payload").cast("long"))
+    prints = pages.where(F.col("size") >= REVISIT_FROM).select("page_id", "digest")
     firsts = prints.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeats = prints.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
-    return pages.join(repeats, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
+    return pages.join(repeats, ["page_id", "digest"], "left")
 
 
 def write(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (page_id, url, payload) as archives into the new folder ``path``."""
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    with_revisits(pages).mapInPandas(chunk_rows, CHUNKS) \
+    in_parts(with_revisits(pages.select("page_id", "url", "payload"))).mapInPandas(chunk_rows, CHUNKS) \
         .mapInPandas(lambda batches: records(batches, date), "record binary") \
         .select(F.col("record").cast("string")) \
         .write.option("lineSep", END.decode()).option("compression", "gzip").text(path)

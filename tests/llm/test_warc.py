@@ -59,12 +59,18 @@ def test_archive_format(spark, tmp_path):
     assert kinds.count(b"revisit") == 1 and kinds.count(b"response") == 6
 
 
-def test_chunks_are_small_and_carry_digests():
-    pages = pd.DataFrame({"page_id": [1], "url": ["u"], "payload": [LONG.encode()], "refers_to": pd.Series([None], dtype="Int64")})
-    rows = pd.concat(warc.chunk_rows([pages]))
-    assert rows["data"].map(len).max() <= warc.CHUNK and list(rows["chunk"]) == list(range(len(rows))) and len(rows) > 3
-    joined = b""
-    for r in rows.itertuples():
+def test_chunks_are_small_and_carry_digests(spark):
+    """No row that reaches Python holds more than a chunk, and the digests grow with the payload."""
+    payload = (LONG + warc.MARK.decode() * 2 + "end").encode()
+    pages = spark.createDataFrame([(1, "u", payload), (2, "v", b"short"), (3, "w", payload)], "page_id long, url string, payload binary")
+    parts = warc.in_parts(warc.with_revisits(pages).coalesce(1)).toPandas()
+    assert parts["data"].dropna().map(len).max() == warc.CHUNK
+    rows = pd.concat(warc.chunk_rows([parts[i:i + 1] for i in range(len(parts))]))
+    assert [(r.page_id, r.refers_to, r.data, r.size) for r in rows[rows["page_id"] == 3].itertuples()] == [(3, 1, None, len(payload))]
+    first, joined = rows[rows["page_id"] == 1], b""
+    assert list(first["chunk"]) == list(range(len(first))) and len(first) > 3
+    assert list(first["last"]) == [False] * (len(first) - 1) + [True]
+    for r in first.itertuples():
         joined += r.data
-        assert (r.size, r.digest) == (len(joined), sha256(joined).hexdigest())
-    assert joined == LONG.encode()
+        assert warc.MARK not in r.data and (r.size, r.digest) == (len(joined), sha256(joined).hexdigest())
+    assert joined == payload
