@@ -105,3 +105,31 @@ def test_every_query_gets_its_neighbours(spark, folder, monkeypatch):
     rows = [(i * 25, p, 1, "c") for i, p in enumerate(points.astype("float32").tolist())]
     found = jobs.nearest_vectors(spark, folder("embeddings", rows, SCHEMA)).groupBy("query_id").count().collect()
     assert len(found) == 4000 and {r["count"] for r in found} == {5}
+
+
+def test_shards_out_of_reach_are_skipped(spark, folder, monkeypatch):
+    """Far-apart clusters: queries go to few shards, and every answer is still exact."""
+    monkeypatch.setattr(topk, "SHARD", 250)
+    rng = np.random.default_rng(7)
+    points = 10 * rng.choice([-1, 1], size=(3000, 8)) + rng.normal(size=(3000, 8))
+    splits = topk.top_splits(points, 250)
+    shard = topk.shards(points, splits)
+    assert len(splits) >= 8 and np.bincount(shard).max() <= 250
+    low, high = (np.array([f(points[shard == i], axis=0) for i in range(len(splits) + 1)]) for f in (np.min, np.max))
+    products = points[::100] @ points.T
+    tenth = np.sort(products, axis=1)[:, -10]
+    reach = topk.within_reach(points[::100], tenth, low, high)
+    assert reach.mean() < 0.5
+    assert all(reach[q, shard[products[q] >= tenth[q]]].all() for q in range(30))
+
+    asked = []
+    plain = topk.searched
+    monkeypatch.setattr(topk, "searched", lambda rows, queries, *rest: asked.append(queries.count()) or plain(rows, queries, *rest))
+    rows = [(i, p, 1, "c") for i, p in enumerate(points.tolist())]
+    found = jobs.largest_inner_products(spark, folder("embeddings", rows, SCHEMA.replace("float", "double"))).collect()
+    assert asked[0] < 30 * (len(splits) + 1) / 2
+    whole = np.floor(1024 * points).astype("int64")
+    for q in range(0, 3000, 100):
+        scores = whole @ whole[q]
+        best = sorted((-int(s), i) for i, s in enumerate(scores) if i != q)[:10]
+        assert sorted((-r["score"], r["vec_id"]) for r in found if r["query_id"] == q) == best
