@@ -447,8 +447,6 @@ def _touched(db: Db, payments: DataFrame | None, lines: DataFrame | None,
         "rent_doc": db["rent_doc"].join(docs, on=DOC, how="left_semi"),
         "payment": db["payment"].join(docs, on=DOC, how="left_semi"),
         "rent_line": db["rent_line"].join(docs, on=DOC, how="left_semi"),
-        "product": db["product"],
-        "price_item": db["price_item"],
     }
     if lines is not None:
         articles = lines.select("article").where(F.col("article").isNotNull()).distinct()

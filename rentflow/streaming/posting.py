@@ -4,7 +4,9 @@ Within a micro-batch requests apply in ``seq`` order; micro-batches apply in
 arrival order, so a late request is judged against the state at its arrival.
 The state (payments made, stock, lines) is the stored tables plus every accepted
 outcome of the completed micro-batches; nothing expires, because a paid document
-stays paid forever.  A repeated delivery of a ``seq`` already posted is dropped.
+stays paid forever.  It is laid out by document and article, so that a micro-batch reads
+only what its requests touch (:mod:`rentflow.streaming.keyed`).  A repeated delivery of a
+``seq`` already posted is dropped.
 Effects are exactly-once through :class:`~rentflow.streaming.batches.BatchStore`
 and the stream's own checkpoint.
 """
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 
 from rentflow.functions.rental import call_time
 from rentflow.operators import posting
+from rentflow.operators.relational import update_by_key
 from rentflow.sources.schemas import MONEY
-from rentflow.sources.tables import Tables, load_tables, read_table, table_path
+from rentflow.sources.tables import Tables, load_tables
 from rentflow.streaming.batches import BatchStore
+from rentflow.streaming.keyed import KeyedTables, bucket_count
 from rentflow.streaming.sources import stream_table
 
 DOC = "number_rent_doc"
@@ -31,23 +35,32 @@ OUTCOME_SCHEMA = (
     "paid_sum decimal(19,4), status string, pay_type int, previous long, unit_price decimal(38,4)"
 )
 
+ACCEPTED_SCHEMA = OUTCOME_SCHEMA + ", posted_at timestamp_ntz"
+
 PAYMENT_COLUMNS = ["seq", DOC, "pay_type", "paid_sum", "status"]
 LINE_COLUMNS = ["seq", DOC, "article", "rent_quantity", "status"]
 
-# Micro-batches between two snapshots of the changed tables.
-SNAPSHOT_EVERY = 50
-SNAPSHOT_TABLES = ("payment", "rent_doc", "rent_line", "product")
+# Micro-batches after which the buckets that they changed are written anew.
+REWRITE_EVERY = 50
+
+# Tables that requests of a kind read, and those that they change.
+READ_BY = {"payment": {"rent_doc", "payment", "rent_line"},
+           "line": {"rent_doc", "payment", "rent_line", "product", "price_item"}}
+CHANGED_BY = {"payment": {"rent_doc", "payment"}, "line": {"rent_line", "product"}}
 
 # Hook called after a micro-batch is posted, to write derived views into the attempt folder.
 AfterBatch = Callable[[Tables, DataFrame, str, int], None]
 
 
-def current_tables(db: Tables, history: DataFrame, as_of: dt.datetime | None) -> Tables:
-    """The stored tables with every accepted outcome of completed micro-batches applied."""
-    pays = history.where(F.col("kind") == "payment")
+def current_tables(db: Tables, history: DataFrame) -> Tables:
+    """The tables ``db`` with the accepted outcomes ``history`` of later micro-batches applied."""
+    pays = history.where(F.col("kind") == "payment").select(
+        DOC, "pay_type", F.col("posted_at").alias("date_paid"), "paid_sum")
     lines = history.where(F.col("kind") == "line")
-    changed = posting.changed_tables(db, pays, lines, as_of, order=("batch_id", "seq"))
-    return db.replace(**changed)
+    return db.replace(
+        payment=db["payment"].select(*pays.columns).unionByName(pays),
+        rent_doc=update_by_key(db["rent_doc"], pays.select(DOC, "date_paid"), [DOC], ["date_paid"]),
+        **posting.changed_tables(db, None, lines, None, order=("batch_id", "seq")))
 
 
 def _as_requests(stream: DataFrame, kind: str) -> DataFrame:
@@ -98,42 +111,49 @@ def request_feed_stream(spark: SparkSession, path: str, kinds: tuple[str, ...],
 
 def post_stream(spark: SparkSession, path: str, kinds: tuple[str, ...], state_dir: str, checkpoint: str,
                 as_of: dt.datetime | None = None, max_files_per_trigger: int | None = None,
-                after_batch: AfterBatch | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> BatchStore:
+                after_batch: AfterBatch | None = None, rewrite_every: int = REWRITE_EVERY) -> BatchStore:
     """Run the posting stream over the feeds of ``kinds`` under ``path`` until all available input is posted."""
     stream = request_feed_stream(spark, path, kinds, max_files_per_trigger)
     query = start_posting(load_tables(spark, path), stream, kinds, state_dir, checkpoint, as_of, after_batch,
-                          available_now=True, snapshot_every=snapshot_every)
+                          available_now=True, rewrite_every=rewrite_every)
     query.awaitTermination()
     return BatchStore(spark, state_dir)
 
 
-def _state(store: BatchStore, db: Tables) -> tuple[Tables, int | None]:
-    """Tables as of the latest snapshot (or as stored) and the batch id of that snapshot."""
-    snap = store.latest_with("tables")
-    if snap is None:
-        return db, None
-    batch_id, folder = snap
-    return db.replace(**{name: read_table(db.spark, folder, name) for name in SNAPSHOT_TABLES}), batch_id
+def _history(store: BatchStore, layout: KeyedTables | None) -> DataFrame:
+    """Accepted outcomes of the micro-batches that ``layout`` does not hold yet."""
+    return store.read("accepted", ACCEPTED_SCHEMA, after=None if layout is None else layout.through)
 
 
-def current_state(store: BatchStore, db: Tables, as_of: dt.datetime | None) -> Tables:
-    """The tables as the completed micro-batches have left them."""
-    base, snapshot_batch = _state(store, db)
-    return current_tables(base, store.read("accepted", OUTCOME_SCHEMA, after=snapshot_batch), as_of)
+def _laid_out(store: BatchStore, db: Tables, layout: KeyedTables | None, since: DataFrame, kinds: tuple[str, ...],
+              attempt: str, batch_id: int) -> KeyedTables:
+    """The layout with the outcomes ``since`` in it: all tables the first time, then the buckets that changed."""
+    if layout is None:
+        names = set().union(*(READ_BY[kind] for kind in kinds))
+        layout = KeyedTables(store, batch_id - 1, bucket_count(db["rent_line"]), {})
+        tables = current_tables(db, since)
+    else:
+        names = set().union(*(CHANGED_BY[kind] for kind in kinds))
+        changed = {}
+        for kind in kinds:
+            changed |= layout.touched(since.where(F.col("kind") == kind), CHANGED_BY[kind])
+        tables = current_tables(db.replace(**layout.read(changed)), since)
+    return layout.rewritten({name: tables[name] for name in sorted(names)}, attempt, batch_id)
 
 
 def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_dir: str, checkpoint: str,
                   as_of: dt.datetime | None = None, after_batch: AfterBatch | None = None,
-                  available_now: bool = False, snapshot_every: int = SNAPSHOT_EVERY):
+                  available_now: bool = False, rewrite_every: int = REWRITE_EVERY):
     """Start posting ``stream`` (request columns plus ``kind``) against the tables ``db``.
 
     Works with any streaming source whose rows carry ``seq``, ``kind``,
     ``number_rent_doc``, ``article``, ``rent_quantity``, ``pay_type`` and
     ``paid_sum``.  Repeated deliveries are dropped by Spark's streaming
     deduplication on (kind, seq), whose state store keeps every seen request.
-    Each micro-batch reads the latest table snapshot plus the accepted outcomes
-    since, so its cost does not grow with the whole history; every
-    ``snapshot_every`` micro-batches the changed tables are written whole.
+    The first micro-batch reads the stored tables.  The second lays them out by document
+    and article; from then on a micro-batch opens only the buckets that its requests fall
+    into, plus the accepted outcomes since the layout.  Every ``rewrite_every``
+    micro-batches the buckets changed since are written anew.
     ``state_dir`` belongs to ``checkpoint``; with any other checkpoint the query fails.
     Returns the running ``StreamingQuery``.
     """
@@ -150,23 +170,27 @@ def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_d
         attempt = store.new_attempt(batch_id)
         batch.write.mode("errorifexists").parquet(f"{attempt}/requests")
         batch = spark.read.schema(batch.schema).parquet(f"{attempt}/requests")
-        base, snapshot_batch = _state(store, db)
-        since = store.read("accepted", OUTCOME_SCHEMA, after=snapshot_batch).checkpoint()
-        current = current_tables(base, since, posted_at)
+        layout = KeyedTables.latest(store)
+        since = _history(store, layout).checkpoint()
+        waiting = sum(1 for done in store.completed() if layout is None or done > layout.through)
+        if waiting >= (1 if layout is None else rewrite_every):
+            layout = _laid_out(store, db, layout, since, kinds, attempt, batch_id)
+            since = since.limit(0)
+        here = db
+        if layout is not None:
+            here = db.replace(**layout.read(layout.touched(batch, set().union(*(READ_BY[kind] for kind in kinds)))))
+        current = current_tables(here, since)
         pays = batch.where(F.col("kind") == "payment").select(*posting.PAYMENT_FIELDS) \
             if "payment" in kinds else None
         lines = batch.where(F.col("kind") == "line").select(*posting.LINE_FIELDS) if "line" in kinds else None
         result = posting.post(current, pays, lines, posted_at, materialize_inputs=True)
         result.outcomes.write.mode("errorifexists").parquet(f"{attempt}/outcomes")
         written = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{attempt}/outcomes")
-        written.where(F.col("status") == posting.ACCEPTED).write.mode("errorifexists").parquet(f"{attempt}/accepted")
+        written.where(F.col("status") == posting.ACCEPTED) \
+            .withColumn("posted_at", F.lit(posted_at).cast("timestamp_ntz")) \
+            .write.mode("errorifexists").parquet(f"{attempt}/accepted")
         posting.rejects(written).write.mode("errorifexists").parquet(f"{attempt}/rejects")
         write_changes(current, written, attempt, kinds, posted_at)
-        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
-            now = written.where(F.col("status") == posting.ACCEPTED).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            tables = current_tables(base, since.unionByName(now), posted_at)
-            for name in SNAPSHOT_TABLES:
-                tables[name].write.mode("errorifexists").parquet(table_path(f"{attempt}/tables", name))
         if after_batch is not None:
             after_batch(db, written, attempt, batch_id)
         store.finish(attempt, batch_id)
@@ -183,9 +207,10 @@ def posted_outcomes(store: BatchStore) -> DataFrame:
     return store.read("outcomes", OUTCOME_SCHEMA)
 
 
-def final_tables(store: BatchStore, db: Tables, as_of: dt.datetime | None) -> Tables:
-    """The tables as the stream has left them."""
-    return current_state(store, db, as_of)
+def final_tables(store: BatchStore, db: Tables) -> Tables:
+    """The tables as the completed micro-batches have left them."""
+    layout = KeyedTables.latest(store)
+    return current_tables(db if layout is None else db.replace(**layout.read()), _history(store, layout))
 
 
 def stream_post_payments(spark: SparkSession, path: str, state_dir: str, checkpoint: str,

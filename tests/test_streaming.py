@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 
 from rentflow import jobs
 from rentflow.operators import posting
-from rentflow.sources.schemas import RENTAL_TABLES
+from rentflow.sources.schemas import RENTAL_TABLES, SCHEMAS
 from rentflow.sources.tables import load_tables, read_table
+from rentflow.streaming import keyed
+from rentflow.streaming import posting as stream_posting
+from rentflow.streaming.batches import BatchStore
 
 
 def _edges(spark, source: str, pieces: int) -> list:
@@ -128,20 +132,41 @@ def test_stream_dedupe_emits_each_request_once(spark, sf0001):
     assert len(rows) == want
 
 
-def test_stream_ledger_with_snapshots_equals_batch(spark, sf0001, batch_ledger):
-    from rentflow.streaming import posting as stream_posting
-    db = load_tables(spark, sf0001)
-    batch = posting.post_ledger(db)
+def _rows(df, *columns):
+    return sorted(map(repr, df.select(*columns).collect()))
+
+
+def test_stream_with_rewritten_buckets_leaves_the_tables_of_the_batch(spark, sf0001, batch_ledger, monkeypatch):
+    monkeypatch.setattr(keyed, "LINES_PER_BUCKET", 1000)
+    as_of = dt.datetime(2026, 1, 1, 12)
+    batch = posting.post_ledger(load_tables(spark, sf0001), as_of)
     folder = _feed_folder(spark, sf0001, pieces=5)
     store = stream_posting.post_stream(spark, folder, ("payment", "line"), tempfile.mkdtemp(), tempfile.mkdtemp(),
-                                       max_files_per_trigger=1, snapshot_every=2)
-    assert store.latest_with("tables") is not None
+                                       as_of, max_files_per_trigger=1, rewrite_every=2)
+    layout = keyed.KeyedTables.latest(store)
+    assert layout.buckets > 1 and layout.through > 0
     assert _status_map(stream_posting.posted_outcomes(store)) == batch_ledger
-    final = stream_posting.final_tables(store, load_tables(spark, folder), None)
-    assert {r["article"]: r["quantity"] for r in final["product"].collect()} == \
-        {r["article"]: r["quantity"] for r in batch.tables["product"].collect()}
-    assert {r[0] for r in final["payment"].select("number_rent_doc").collect()} == \
-        {r[0] for r in batch.tables["payment"].select("number_rent_doc").collect()}
+    final = stream_posting.final_tables(store, load_tables(spark, folder))
+    for name in ("product", "payment", "rent_doc", "rent_line"):
+        columns = SCHEMAS[name].names
+        assert _rows(final[name], *columns) == _rows(batch.tables[name], *columns), name
+
+
+def test_requests_open_only_their_own_buckets(spark, sf0001):
+    db = load_tables(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="rentflow-keyed-")
+    names = list(keyed.BUCKET_KEYS)
+    empty = keyed.KeyedTables(BatchStore(spark, folder), -1, 16, {})
+    layout = empty.rewritten({name: db[name] for name in names}, f"{folder}/batches/000000000000-a", 0)
+    for name, whole in layout.read().items():
+        assert _rows(whole, *whole.columns) == _rows(db[name], *whole.columns)
+    doc, article = db["rent_line"].select("number_rent_doc", "article").first()
+    requests = spark.createDataFrame([(doc, article), (None, None)], "number_rent_doc long, article long")
+    near = layout.read(layout.touched(requests, names))
+    for name, part in near.items():
+        assert len(part.inputFiles()) == 1 < len(layout.read()[name].inputFiles())
+        key = F.col("article") == article if name in ("product", "price_item") else F.col("number_rent_doc") == doc
+        assert _rows(part.where(key), *part.columns) == _rows(db[name].where(key), *part.columns)
 
 
 def test_restart_after_a_crash_before_the_commit(spark, sf0001):
