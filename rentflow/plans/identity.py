@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.plans.checks import phone_digits
-from rentflow.sources.sinks import finish_run, new_run, write_table
+from rentflow.sources.sinks import finish_run, new_run, saved, write_table
 
 Db = Mapping[str, DataFrame]
 
@@ -41,10 +41,12 @@ def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     Each round pulls the smallest label across every key, then lets each node jump
     to its label's own label (pointer jumping), which shortens long chains to a
     logarithmic number of rounds.  Labels only ever decrease and stay inside their
-    component, so the loop ends when no label moved.
+    component, so the loop ends when no label moved.  Labels are as many as nodes, but
+    compress so well that Spark might take them for a small table: the hints keep them
+    from being gathered on the driver.
     """
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    edges = edges.checkpoint()
+    labels = saved(nodes.select("id", F.col("id").alias("label")), "labels").hint("merge")
+    edges = saved(edges, "edges").hint("merge")
     while True:
         key_label = edges.join(labels, on="id").groupBy("key").agg(F.min("label").alias("key_label"))
         pulled = edges.join(key_label, on="key").groupBy("id").agg(F.min("key_label").alias("pulled"))
@@ -52,12 +54,10 @@ def connected_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             "id", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
             F.col("label").alias("_old"))
         via = stepped.select(F.col("id").alias("label"), F.col("label").alias("_via"))
-        jumped = stepped.join(via, on="label", how="left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label"),
-            "_old").checkpoint()
-        moved = jumped.where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = jumped.drop("_old")
-        if moved == 0:
+        jumped = saved(stepped.join(via, on="label", how="left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label"), "_old"), "labels")
+        labels = jumped.drop("_old").hint("merge")
+        if jumped.where(F.col("label") < F.col("_old")).isEmpty():
             return labels
 
 

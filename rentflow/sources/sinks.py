@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentflow.session import work_dir
+
 SUCCESS = "_SUCCESS"
 
 
@@ -49,6 +51,18 @@ def write_table(df: DataFrame, run: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared work folder, compressed by column, and read back.
+
+    Spark estimates the size of what follows from the files.  After ``checkpoint()`` it keeps
+    the estimate of the plan, which every join multiplies: in a loop the number soon has
+    millions of digits and fills the memory of the driver.
+    """
+    path = f"{work_dir(df.sparkSession, purpose)}/rows.parquet"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def finish_run(spark: SparkSession, run: str) -> None:
     """Mark a run as complete, which makes all its tables current at once."""
     fs, marker = filesystem(spark, f"{run}/{SUCCESS}")

@@ -160,3 +160,13 @@ def test_identity_clusters_on_a_long_chain(spark):
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in renter_identity_clusters(db).collect()}
     assert all(got[length - i] == (1, length) for i in range(length))
     assert got[100] == (100, 2) and got[101] == (100, 2)
+
+
+def test_rounds_of_the_clusters_start_from_files(spark):
+    from rentflow.plans.identity import connected_labels
+
+    links = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b")], "id long, key string")
+    labels = connected_labels(links, spark.range(1, 5))
+    assert sorted(tuple(row) for row in labels.collect()) == [(1, 1), (2, 1), (3, 1), (4, 4)]
+    # Read from files, a round does not multiply the size estimates of all rounds before it.
+    assert labels.inputFiles()
