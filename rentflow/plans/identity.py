@@ -80,7 +80,7 @@ def merged_renters(db: Db) -> dict[str, DataFrame]:
     The smallest id of a cluster stays and takes each value from the smallest id that has
     one.  Subtypes and documents of ids that are no renter stay as they are.
     """
-    clusters = renter_identity_clusters(db).select("id", "cluster_id", "cluster_size").checkpoint()
+    clusters = saved(renter_identity_clusters(db), "clusters").hint("merge")
     renter = db["renter"].join(clusters, on="id").groupBy("cluster_id").agg(*map(_first_known, ("cat_number", "adress", "phone")))
     tables = {"renter": renter.withColumnRenamed("cluster_id", "id").select(db["renter"].columns)}
     for name, column in (("legal_person", "firm_name"), ("private_person", "fio")):
