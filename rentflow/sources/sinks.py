@@ -55,8 +55,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared work folder, compressed by column, and read back.
 
     Spark estimates the size of what follows from the files.  After ``checkpoint()`` it keeps
-    the estimate of the plan, which every join multiplies: in a loop the number soon has
-    millions of digits and fills the memory of the driver.
+    the estimate of the plan, which every join multiplies, so in a loop it grows with each round.
     """
     path = f"{work_dir(df.sparkSession, purpose)}/rows.parquet"
     df.write.option("compression", "zstd").parquet(path)
