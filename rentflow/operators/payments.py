@@ -31,17 +31,6 @@ def amount_due(rent_line: DataFrame) -> DataFrame:
     )
 
 
-def document_state(db: Db) -> DataFrame:
-    """One row per document number known to ``rent_doc`` or ``payment``: does it exist, is it paid."""
-    docs = db["rent_doc"].select(DOC, F.lit(True).alias("_exists"))
-    paid = db["payment"].select(DOC, F.lit(True).alias("_paid"))
-    return docs.join(paid, on=DOC, how="full").select(
-        DOC,
-        F.coalesce(F.col("_exists"), F.lit(False)).alias("doc_exists"),
-        F.coalesce(F.col("_paid"), F.lit(False)).alias("stored_paid"),
-    )
-
-
 def check_already_paid(requests: DataFrame, payment: DataFrame) -> DataFrame:
     """``already_paid``: the request's document has a recorded payment (NULL never matches)."""
     paid = payment.select(DOC, F.lit(True).alias("_paid"))

@@ -22,6 +22,12 @@ Mixed feed
     Every decision depends only on earlier ones, so the iteration reaches the serial
     result, and a fixed point is exactly it.  A round cap turns a non-converging run
     into an error.
+
+What moves between tasks
+    Requests first meet all that the tables say about their document, then all about
+    their article, and are written with it.  From then on a round deals lines out once by
+    article, and lines and payments that depend on each other once by document.  Requests
+    carry what the next step needs, so their decisions are never joined back to them.
 """
 
 from __future__ import annotations
@@ -30,16 +36,17 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from rentflow.functions.rental import call_time
-from rentflow.operators.lines import adjust_stock, line_total, stored_lines, unit_prices
-from rentflow.operators.payments import amount_due, append_payments, document_state, mark_docs_paid
+from rentflow.operators.lines import adjust_stock, line_total
+from rentflow.operators.payments import append_payments, mark_docs_paid
 from rentflow.operators.relational import first_per_key, running_totals, upsert_by_key
 from rentflow.sources.schemas import MONEY, MONEY_SUM
+from rentflow.sources.sinks import saved
 
 Db = Mapping[str, DataFrame]
 
@@ -67,7 +74,7 @@ DEFAULT_MAX_ROUNDS = 64
 
 HOT_ARTICLE = 1_000_000  # requests of one article that a single task may walk
 
-WALK_SCHEMA = "seq long, accepted boolean, previous long"
+SMALL_FEED = 100_000  # requests up to which only the rows they reach are taken from the tables
 
 
 @dataclass
@@ -103,19 +110,15 @@ def _walk_partition(batches):
     Batches arrive in partition order, so an article's requests may span batches;
     the state is carried across them.  A holding is kept only until the last
     request of its (document, article), so memory follows the number of open
-    pairs rather than the size of an article's feed.
+    pairs rather than the size of an article's feed.  All columns pass through.
     """
     current = None
     stock = 0
     held: dict[int, int] = {}
-    for pdf in batches:
-        arts = pdf["article"].to_numpy(dtype=np.int64).tolist()
-        docs = pdf["doc_key"].to_numpy(dtype=np.int64).tolist()
-        known = pdf["doc_known"].to_numpy(dtype=bool).tolist()
-        last = pdf["last_for_pair"].to_numpy(dtype=bool).tolist()
-        qty = pdf["rent_quantity"].to_numpy(dtype=np.int64).tolist()
-        prev0 = pdf["prev0"].to_numpy(dtype=np.int64).tolist()
-        stock0 = pdf["stock0"].to_numpy(dtype=np.int64).tolist()
+    for batch in batches:
+        arts, docs, known, last, qty, prev0, stock0 = (
+            batch.column(name).to_numpy(zero_copy_only=False).tolist()
+            for name in ("article", "doc_key", "doc_known", "last_for_pair", "rent_quantity", "prev0", "stock0"))
         n = len(arts)
         accepted = [False] * n
         previous = [0] * n
@@ -137,9 +140,9 @@ def _walk_partition(batches):
                     held.pop(d, None)
                 else:
                     held[d] = q if ok else p
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(dtype=np.int64),
-                            "accepted": np.array(accepted, dtype=bool),
-                            "previous": np.array(previous, dtype=np.int64)})
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(accepted, pa.bool_()), pa.array(previous, pa.int64())],
+            names=[*batch.schema.names, "accepted", "previous"])
 
 
 def _without_refusals(cands: DataFrame) -> DataFrame:
@@ -174,17 +177,19 @@ def hot_articles(requests: DataFrame) -> DataFrame | None:
 
 
 def walk_stock(cands: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Accept or refuse line requests in seq order per article.
+    """``cands`` with ``accepted`` and ``previous``, decided in seq order per article.
 
     Of ``hot`` articles, requests before the first shortage are decided by many tasks;
     only the later ones are walked.
     """
     if hot is None:
         return _walked(cands)
-    split = _without_refusals(cands.join(hot, on="article", how="left_semi")).checkpoint()
-    early = split.where("early").select("seq", "accepted", F.col("prev0").alias("previous"))
+    cands = cands.withColumns({"_stock0": F.col("stock0"), "_prev0": F.col("prev0")})
+    split = saved(_without_refusals(cands.join(hot, on="article", how="left_semi")), "early_requests")
+    early = split.where("early").drop("early").withColumn("previous", F.col("prev0"))
     late = split.where("not early").drop("early", "accepted")
-    return _walked(cands.join(hot, on="article", how="left_anti").unionByName(late)).unionByName(early)
+    return _walked(cands.join(hot, on="article", how="left_anti").unionByName(late)).unionByName(early) \
+        .withColumns({"stock0": F.col("_stock0"), "prev0": F.col("_prev0")}).drop("_stock0", "_prev0")
 
 
 def _walked(cands: DataFrame) -> DataFrame:
@@ -195,15 +200,13 @@ def _walked(cands: DataFrame) -> DataFrame:
     before the feed), ``doc_key``/``doc_known`` (a NULL document never matches).
     Requests are hash-partitioned by article and sorted by (article, seq) within each
     partition (an external sort that spills), then streamed through one pass; no
-    article's requests are ever held in memory at once.  Returns ``seq, accepted,
-    previous`` where ``previous`` is the quantity the document held just before.
+    article's requests are ever held in memory at once.  Adds ``accepted`` and
+    ``previous``, the quantity the document held just before.
     """
-    pair_last = cands.where("doc_known").groupBy("doc_key", "article").agg(F.max("seq").alias("_last_seq"))
-    marked = cands.join(pair_last, on=["doc_key", "article"], how="left").withColumn(
-        "last_for_pair", F.coalesce(F.col("seq") == F.col("_last_seq"), F.lit(True)))
-    cols = ["article", "seq", "doc_key", "doc_known", "last_for_pair", "rent_quantity", "stock0", "prev0"]
-    return (marked.select(*cols).repartition("article").sortWithinPartitions("article", "seq")
-            .mapInPandas(_walk_partition, WALK_SCHEMA))
+    pair = Window.partitionBy("article", "doc_key").orderBy("seq")
+    marked = cands.repartition("article").withColumn("last_for_pair", F.lead("seq").over(pair).isNull())
+    schema = StructType([*marked.schema.fields]).add("accepted", BooleanType()).add("previous", LongType())
+    return marked.sortWithinPartitions("article", "seq").mapInArrow(_walk_partition, schema).drop("last_for_pair")
 
 
 # ---------------------------------------------------------------------------
@@ -220,178 +223,121 @@ def distinct_lines(requests: DataFrame) -> DataFrame:
     return first_per_key(requests, ["seq"]).select(*LINE_FIELDS)
 
 
-def _line_inputs(db: Db, lines: DataFrame, state: DataFrame) -> DataFrame:
-    """Everything a line request needs that does not change while the feed is posted."""
+def _with_documents(db: Db, payments: DataFrame | None, lines: DataFrame | None) -> DataFrame:
+    """All requests with what the tables say about their document, and about the line they would change.
+
+    Tables and requests are dealt out by document together, once.  ``linked`` marks
+    requests of documents that a payment in the feed may still settle.
+    """
+    held = db["rent_line"].where(F.col(DOC).isNotNull()).select(
+        DOC, "article", "rent_quantity", F.col("price").cast(MONEY).alias("paid_sum"),
+        F.lit(None).cast("long").alias("seq"), F.lit(None).cast("int").alias("pay_type"), F.lit(None).cast("boolean").alias("is_payment"))
+    together = held
+    if payments is not None:
+        together = together.unionByName(
+            payments.select(*PAYMENT_FIELDS, F.lit(True).alias("is_payment")), allowMissingColumns=True)
+    if lines is not None:
+        together = together.unionByName(
+            lines.select(*LINE_FIELDS, F.lit(False).alias("is_payment")), allowMissingColumns=True)
+    known = together \
+        .join(db["rent_doc"].select(DOC, "price_number", "time_for_rent", F.lit(True).alias("_exists")), on=DOC, how="left") \
+        .join(db["payment"].select(DOC, F.lit(True).alias("_paid")), on=DOC, how="left")
+    document, line = Window.partitionBy(DOC), Window.partitionBy(DOC, "article")
+    stored = F.col("is_payment").isNull()
+    price = F.when(stored, F.col("paid_sum"))
+    return known.withColumns({
+        "doc_exists": F.coalesce("_exists", F.lit(False)),
+        "stored_paid": F.coalesce("_paid", F.lit(False)),
+        "_payable": F.coalesce(F.max("is_payment").over(document), F.lit(False)),
+        "base_due": F.coalesce(F.sum(price).over(document), F.lit(0)).cast(MONEY_SUM),
+        "base_priced": F.count(price).over(document),
+    }).withColumns({
+        "prev0": F.coalesce(F.max(F.when(stored, F.col("rent_quantity"))).over(line), F.lit(0)).cast("long"),
+        "old_price": F.max(price).over(line),
+        "linked": F.col("_payable") & F.col("doc_exists") & ~F.col("stored_paid"),
+    }).where(~stored).drop("_exists", "_paid", "_payable")
+
+
+def _with_articles(db: Db, lines: DataFrame) -> DataFrame:
+    """Line requests with the stock of their article and its price per unit on their document."""
+    tariffs = db["price_item"].groupBy("article").agg(F.collect_list(F.struct("price_number", "price")).alias("_tariffs"))
     stock = db["product"].select("article", F.col("quantity").cast("long").alias("stock0"))
-    joined = (
-        lines.join(state.select(DOC, "stored_paid"), on=DOC, how="left")
-        .join(stock, on="article", how="left")
-        .join(stored_lines(db["rent_line"]), on=[DOC, "article"], how="left")
-    )
-    priced = unit_prices(joined, db["rent_doc"], db["price_item"])
-    return priced.select(
-        *LINE_FIELDS,
-        F.coalesce(F.col("stored_paid"), F.lit(False)).alias("stored_paid"),
-        "stock0",
-        F.coalesce(F.col("old_quantity"), F.lit(0)).cast("long").alias("prev0"),
-        F.coalesce(F.col("has_line"), F.lit(False)).alias("has_line"),
-        "old_price",
-        "unit_price",
-        F.col(DOC).isNotNull().alias("doc_known"),
-        F.coalesce(F.col(DOC), F.lit(0)).alias("doc_key"),
-    )
-
-
-def _payment_inputs(db: Db, payments: DataFrame, state: DataFrame) -> DataFrame:
-    due = amount_due(db["rent_line"]).select(
-        DOC, F.coalesce(F.col("amount_due"), F.lit(0)).cast(MONEY_SUM).alias("base_due"),
-        F.col("priced_lines").alias("base_priced"))
-    return (
-        payments.join(state, on=DOC, how="left")
-        .join(due, on=DOC, how="left")
-        .select(
-            *PAYMENT_FIELDS,
-            F.coalesce(F.col("doc_exists"), F.lit(False)).alias("doc_exists"),
-            F.coalesce(F.col("stored_paid"), F.lit(False)).alias("stored_paid"),
-            F.coalesce(F.col("base_due"), F.lit(0).cast(MONEY_SUM)).alias("base_due"),
-            F.coalesce(F.col("base_priced"), F.lit(0)).alias("base_priced"),
-        )
-    )
+    tariff = F.get(F.filter("_tariffs", lambda t: t["price_number"] == F.col("price_number")), F.lit(0))["price"]
+    return lines.join(stock.join(tariffs, on="article", how="full"), on="article", how="left").select(
+        *LINE_FIELDS, "stored_paid", "linked", "stock0", "prev0", "old_price",
+        (tariff * F.col("time_for_rent")).alias("unit_price"),
+        F.col(DOC).isNotNull().alias("doc_known"), F.coalesce(F.col(DOC), F.lit(0)).alias("doc_key"))
 
 
 # ---------------------------------------------------------------------------
 # Rounds
 
 
-def _line_round(inputs: DataFrame, paid_in_feed: DataFrame | None, hot: DataFrame | None) -> DataFrame:
-    """Statuses of all line requests given the payments accepted earlier in the feed."""
-    x = inputs
-    if paid_in_feed is not None:
-        x = x.join(paid_in_feed, on=DOC, how="left")
-        paid_now = F.col("stored_paid") | F.coalesce(F.col("seq") > F.col("pay_seq"), F.lit(False))
-    else:
-        paid_now = F.col("stored_paid")
-    x = x.withColumn("_pre", F.when(paid_now, F.lit(ALREADY_PAID))
-                     .when(F.col("rent_quantity").isNull() | F.col("stock0").isNull(), F.lit(OUT_OF_STOCK)))
-    walked = walk_stock(x.where(F.col("_pre").isNull()), hot)
-    out = x.join(walked.select("seq", "accepted", "previous"), on="seq", how="left")
-    return out.withColumn(
-        "status",
-        F.coalesce(F.col("_pre"), F.when(F.col("accepted"), F.lit(ACCEPTED)).otherwise(F.lit(OUT_OF_STOCK))),
-    ).drop("_pre", "pay_seq")
-
-
-def _line_events(lines_out: DataFrame) -> DataFrame:
-    """Change of each document's amount due caused by each accepted line request."""
-    acc = lines_out.where((F.col("status") == ACCEPTED) & F.col("doc_known"))
-    new_price = line_total("rent_quantity", "unit_price")
-    w = Window.partitionBy(DOC, "article").orderBy("seq")
-    acc = acc.withColumn("_new", new_price).withColumn("_rn", F.row_number().over(w))
-    old = F.when(F.col("_rn") == 1, F.col("old_price").cast(MONEY_SUM)).otherwise(F.lag("_new").over(w))
-    acc = acc.withColumn("_old", old)
-    return acc.select(
-        DOC, "seq",
-        (F.coalesce(F.col("_new"), F.lit(0)) - F.coalesce(F.col("_old"), F.lit(0))).cast(MONEY_SUM)
-        .alias("d_sum"),
-        (F.col("_new").isNotNull().cast("long") - F.col("_old").isNotNull().cast("long")).alias("d_cnt"),
-    )
-
-
-def _payment_round(inputs: DataFrame, events: DataFrame | None) -> DataFrame:
-    """Statuses of all payment requests given the line changes accepted in the feed."""
-    pre = F.when(F.col("stored_paid"), F.lit(ALREADY_PAID)).when(~F.col("doc_exists"), F.lit(NO_DOCUMENT))
-    x = inputs.withColumn("_pre", pre)
-    cands = x.where(F.col("_pre").isNull())
-    if events is None:
-        due = F.when(F.col("base_priced") > 0, F.col("base_due"))
-        cands = cands.withColumn("due", due)
-    else:
-        relevant = events.join(cands.select(DOC).distinct(), on=DOC, how="left_semi")
-        timeline = relevant.select(DOC, "seq", "d_sum", "d_cnt", F.lit(False).alias("_is_pay")).unionByName(
-            cands.select(DOC, "seq", F.lit(0).cast(MONEY_SUM).alias("d_sum"), F.lit(0).cast("long").alias("d_cnt"),
-                         F.lit(True).alias("_is_pay")))
-        w = Window.partitionBy(DOC).orderBy("seq", "_is_pay").rowsBetween(Window.unboundedPreceding,
-                                                                           Window.currentRow)
-        timeline = timeline.withColumn("_cum_sum", F.sum("d_sum").over(w)) \
-            .withColumn("_cum_cnt", F.sum("d_cnt").over(w)).where("_is_pay")
-        cands = cands.join(timeline.select("seq", "_cum_sum", "_cum_cnt"), on="seq", how="left").withColumn(
-            "due",
-            F.when(F.col("base_priced") + F.col("_cum_cnt") > 0,
-                   (F.col("base_due") + F.col("_cum_sum")).cast(MONEY_SUM)))
-    cands = cands.withColumn("_valid", F.coalesce(F.col("paid_sum") == F.col("due"), F.lit(False)))
-    first = cands.where("_valid").groupBy(DOC).agg(F.min("seq").alias("pay_seq"))
-    decided = cands.join(first, on=DOC, how="left").select(
-        "seq",
-        F.when(F.col("seq") == F.col("pay_seq"), F.lit(ACCEPTED))
-        .when(F.col("seq") > F.col("pay_seq"), F.lit(ALREADY_PAID))
-        .otherwise(F.lit(WRONG_AMOUNT)).alias("_decided"),
-    )
-    out = x.join(decided, on="seq", how="left")
-    return out.withColumn("status", F.coalesce(F.col("_pre"), F.col("_decided"))).drop("_pre", "_decided")
-
-
-def _accepted_payments(pay_out: DataFrame) -> DataFrame:
-    return pay_out.where(F.col("status") == ACCEPTED).select(DOC, F.col("seq").alias("pay_seq"))
-
-
-def _changed_docs(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Documents whose accepted payment (its seq, or whether there is one) differs, and since which seq that matters."""
-    b = before.select(DOC, F.col("pay_seq").alias("_before"))
-    a = after.select(DOC, F.col("pay_seq").alias("_after"))
-    return b.join(a, on=DOC, how="full").where(~F.col("_before").eqNullSafe(F.col("_after"))) \
-        .select(DOC, F.least("_before", "_after").alias("_since"))
-
-
-def _replayed(line_in: DataFrame, lines_out: DataFrame, changed: DataFrame) -> DataFrame:
-    """The line requests that a changed payment can reach, with the state in which each article's replay begins.
-
-    Those are an article's requests from its first one after such a change on.  Stock and
-    holdings at that moment follow from the decisions on earlier requests, which stand.
+def _line_round(lines: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Statuses of all line requests, given the payment ``pay_seq`` accepted for their document."""
+    paid = F.col("stored_paid") | F.coalesce(F.col("seq") > F.col("pay_seq"), F.lit(False))
+    x = lines.withColumn("status", F.when(paid, F.lit(ALREADY_PAID))
+                         .when(F.col("rent_quantity").isNull() | F.col("stock0").isNull(), F.lit(OUT_OF_STOCK)))
+    walked = walk_stock(x.where(F.col("status").isNull()), hot)
+    return walked.withColumn("status", F.when(F.col("accepted"), F.lit(ACCEPTED)).otherwise(F.lit(OUT_OF_STOCK))) \
+        .drop("accepted").unionByName(x.where(F.col("status").isNotNull()).withColumn(
+            "previous", F.when(F.col("status") == OUT_OF_STOCK, F.col("prev0"))))
+
+
+def _payment_round(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Line and payment requests with ``pay_seq``, the first valid payment of their document.
+
+    ``moved`` marks lines that this payment freezes and the earlier ``pay_seq`` did not, or
+    the other way round.  A payment is valid if it equals the amount due at its ``seq``: the
+    stored one plus what the lines accepted before it have changed.
     """
-    reached = line_in.join(changed, on=DOC).where(F.col("seq") > F.col("_since"))
-    start = reached.where(F.col("article").isNotNull()).groupBy("article").agg(F.min("seq").alias("_start"))
-    earlier = lines_out.where(F.col("status") == ACCEPTED).join(start, on="article").where(F.col("seq") < F.col("_start"))
-    moved = earlier.groupBy("article").agg(F.sum(F.col("previous") - F.col("rent_quantity")).alias("_moved"))
-    held = earlier.where("doc_known").groupBy(DOC, "article").agg(F.max_by("rent_quantity", "seq").cast("long").alias("_held"))
-    later = line_in.join(start, on="article").where(F.col("seq") >= F.col("_start")).join(moved, on="article", how="left") \
-        .join(held, on=[DOC, "article"], how="left") \
-        .withColumn("stock0", F.col("stock0") + F.coalesce(F.col("_moved"), F.lit(0))) \
-        .withColumn("prev0", F.coalesce("_held", "prev0"))
-    return later.select(*line_in.columns).unionByName(reached.where(F.col("article").isNull()).select(*line_in.columns))
-
-
-def _fixed_point(line_in: DataFrame, pay_in: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame, int]:
-    """Alternate the line and payment rules until the accepted payments stop changing.
-
-    The first round walks every line assuming no payment in the feed.  Later rounds
-    redo only what a changed payment can reach: of each article with a line request on a
-    changed document, the requests from that one on, since stock links them, and the
-    payments of documents with a redone line request.  Everything else keeps its earlier
-    decision, which cannot have changed.
+    rows = payments.withColumn("is_payment", F.lit(True)).unionByName(
+        lines.withColumn("is_payment", F.lit(False)), allowMissingColumns=True).repartition(DOC)
+    accepted = ~F.col("is_payment") & (F.col("status") == ACCEPTED)
+    earlier = Window.partitionBy(DOC, "article").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(DOC).orderBy("seq", "is_payment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    new, old = F.col("_new.price"), F.when(F.col("_last").isNotNull(), F.col("_last.price")).otherwise(F.col("old_price"))
+    change = F.coalesce(new, F.lit(0)) - F.coalesce(old, F.lit(0))
+    priced = new.isNotNull().cast("long") - old.isNotNull().cast("long")
+    timeline = rows.withColumn("_new", F.when(accepted, F.struct(line_total().alias("price")))) \
+        .withColumn("_last", F.last("_new", ignorenulls=True).over(earlier)) \
+        .withColumn("_due", F.sum(F.when(accepted, change.cast(MONEY_SUM))).over(so_far)) \
+        .withColumn("_priced", F.sum(F.when(accepted, priced)).over(so_far))
+    due = F.when(F.col("base_priced") + F.coalesce("_priced", F.lit(0)) > 0,
+                 (F.col("base_due") + F.coalesce("_due", F.lit(0))).cast(MONEY_SUM))
+    valid = F.col("is_payment") & (F.col("paid_sum") == due)
+    frozen, before = (F.coalesce(F.col("seq") > F.col(name), F.lit(False)) for name in ("_first", "pay_seq"))
+    return timeline.withColumn("_first", F.min(F.when(valid, F.col("seq"))).over(Window.partitionBy(DOC))) \
+        .withColumn("moved", ~F.col("is_payment") & (frozen != before)).withColumn("pay_seq", F.col("_first")) \
+        .drop("_new", "_last", "_due", "_priced", "_first", "status", "previous")
+
+
+def _payment_statuses(payments: DataFrame) -> DataFrame:
+    """Statuses of payment requests, given the first valid one of their document."""
+    return payments.withColumn("status", F.when(F.col("stored_paid"), F.lit(ALREADY_PAID))
+                               .when(~F.col("doc_exists"), F.lit(NO_DOCUMENT))
+                               .when(F.col("seq") == F.col("pay_seq"), F.lit(ACCEPTED))
+                               .when(F.col("seq") > F.col("pay_seq"), F.lit(ALREADY_PAID))
+                               .otherwise(F.lit(WRONG_AMOUNT)))
+
+
+def _fixed_point(lines: DataFrame, payments: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame, int]:
+    """Alternate the line and payment rules until no line is frozen or freed by a payment.
+
+    The first round walks every line assuming no payment in the feed.  Only requests of
+    documents that have both kinds take part in the payment rule; each round writes them
+    with the payment found, and the next one starts from there.
     """
-    spark = line_in.sparkSession
-    before = spark.createDataFrame([], f"{DOC} long, pay_seq long")
-    hot = hot_articles(line_in)
-    lines_out = _line_round(line_in, before, hot).checkpoint()
-    pay_out = _payment_round(pay_in, _line_events(lines_out)).checkpoint()
-    paid = _accepted_payments(pay_out).checkpoint()
-    rounds = 1
-    while True:
-        changed = _changed_docs(before, paid).checkpoint()
-        if changed.isEmpty():
-            return lines_out, pay_out, rounds
-        if rounds >= max_rounds:
-            raise RuntimeError(f"posting did not reach a fixed point within {max_rounds} rounds")
-        rounds += 1
-        redo = _replayed(line_in, lines_out, changed).checkpoint()
-        redone = _line_round(redo, paid, hot)
-        lines_out = lines_out.join(redo.select("seq"), on="seq", how="left_anti") \
-            .unionByName(redone).checkpoint()
-        docs = redo.where(F.col(DOC).isNotNull()).select(DOC).distinct()
-        events = _line_events(lines_out.join(docs, on=DOC, how="left_semi"))
-        repaid = _payment_round(pay_in.join(docs, on=DOC, how="left_semi"), events)
-        pay_out = pay_out.join(docs, on=DOC, how="left_anti").unionByName(repaid).checkpoint()
-        before, paid = paid, _accepted_payments(pay_out).checkpoint()
+    hot = hot_articles(lines)
+    apart, open_payments = lines.where("not linked"), payments.where("linked")
+    current = lines
+    for rounds in range(1, max_rounds + 1):
+        decided = saved(_payment_round(_line_round(current, hot).where("linked"), open_payments), "posting_round")
+        paid = decided.where("is_payment").select(*payments.columns)
+        if decided.where("moved").isEmpty():
+            return saved(_line_round(current, hot), "posted_lines"), paid.unionByName(payments.where("not linked")), rounds
+        current = apart.unionByName(decided.where("not is_payment").select(*lines.columns))
+    raise RuntimeError(f"posting did not reach a fixed point within {max_rounds} rounds")
 
 
 # ---------------------------------------------------------------------------
@@ -436,9 +382,9 @@ def _touched(db: Db, payments: DataFrame | None, lines: DataFrame | None,
     follow do not recompute the tables.  A large feed against stored tables reaches
     most rows anyway and reads the tables directly.
     """
-    if not materialize:
-        return db
     feeds = [f for f in (payments, lines) if f is not None]
+    if not materialize or sum(f.count() for f in feeds) > SMALL_FEED:
+        return db
     docs = feeds[0].select(DOC)
     for f in feeds[1:]:
         docs = docs.unionByName(f.select(DOC))
@@ -464,19 +410,25 @@ def post(db: Db, payments: DataFrame | None, lines: DataFrame | None, as_of: dt.
     """
     as_of = as_of or call_time(db["rent_doc"].sparkSession)
     touched = _touched(db, payments, lines, materialize_inputs)
-    state = document_state(touched)
-    pay_in = _payment_inputs(touched, payments, state).checkpoint() if payments is not None else None
-    line_in = _line_inputs(touched, lines, state).checkpoint() if lines is not None else None
+    requests = saved(_with_documents(touched, payments, lines), "posting_requests").withColumn("pay_seq", F.lit(None).cast("long"))
     pay_out = lines_out = None
-    rounds = 0
-    if line_in is None:
-        pay_out = _payment_round(pay_in, None).checkpoint()
-        rounds = 1
-    elif pay_in is None:
-        lines_out = _line_round(line_in, None, hot_articles(line_in)).checkpoint()
-        rounds = 1
+    rounds = 1
+    if payments is not None:
+        pay_in = requests.where("is_payment").select(
+            *PAYMENT_FIELDS, "stored_paid", "doc_exists", "linked", "base_due", "base_priced", "pay_seq")
+    if lines is not None:
+        line_in = saved(_with_articles(touched, requests.where("not is_payment")), "posting_lines") \
+            .withColumn("pay_seq", F.lit(None).cast("long"))
+    if lines is None:
+        due = F.when(F.col("base_priced") > 0, F.col("base_due"))
+        valid = F.col("linked") & (F.col("paid_sum") == due)
+        pay_out = pay_in.withColumn("pay_seq", F.min(F.when(valid, F.col("seq"))).over(Window.partitionBy(DOC)))
+    elif payments is None:
+        lines_out = saved(_line_round(line_in, hot_articles(line_in)), "posted_lines")
     else:
         lines_out, pay_out, rounds = _fixed_point(line_in, pay_in, max_rounds)
+    if pay_out is not None:
+        pay_out = saved(_payment_statuses(pay_out), "posted_payments")
     outcomes = _outcomes(pay_out, lines_out)
     return Posting(outcomes, changed_tables(db, pay_out, lines_out, as_of), rounds)
 

@@ -47,7 +47,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def write_table(df: DataFrame, run: str, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` of a run and return it as read from there."""
     target = f"{run}/{name}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 

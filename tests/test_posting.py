@@ -82,6 +82,14 @@ def test_few_requests_are_walked(spark, monkeypatch):
     assert len(found) == 1000 and all(found[seq] == (seq != 3) for seq in range(900)) and walked[0] <= 100
 
 
+def test_a_walk_deals_requests_out_once(spark):
+    """The marks of a document's last requests and the walk itself share one shuffle by article."""
+    cands = spark.createDataFrame([(1, 5, True, 7, 2, 3, 0)], "seq long, doc_key long, doc_known boolean, article long, "
+                                                              "rent_quantity int, stock0 long, prev0 long")
+    plan = posting.walk_stock(cands)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_ledger_matches_serial_model(spark, sf001, ledger_model):
     want, stock, _lines, paid, _extra = ledger_model
     got = posting.post_ledger(load_tables(spark, sf001))
