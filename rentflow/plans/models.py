@@ -136,19 +136,19 @@ def forecast_article_demand(db: Db, horizon_weeks: int = 4, alpha: float = 0.3,
 
     Units rented per article and issue week are smoothed exponentially over all weeks:
     ``alpha`` is the weight of the latest one, and weeks without rentals count as zero.
+    Every line is weighted by the age of its week, so only one sum per article is kept.
     The smoothed level is the forecast for every coming week.  ``last_week`` (its
     Monday) is by default the last week that the documents cover to its end.
     """
     docs = db["rent_doc"].where(F.col("date_leave").isNotNull()).select(
         DOC, F.to_date("date_leave").alias("day"), F.date_trunc("week", F.col("date_leave")).cast("date").alias("week"))
-    weekly = db["rent_line"].select(DOC, "article", "rent_quantity").join(docs, on=DOC, how="inner") \
-        .groupBy("article", "week").agg(F.sum("rent_quantity").alias("units"))
+    lines = db["rent_line"].select(DOC, "article", "rent_quantity").join(docs.select(DOC, "week"), on=DOC, how="inner")
     complete = F.date_sub(F.trunc(F.date_add(F.max("day"), 1), "week"), 7)
     end = F.lit(last_week).cast("date") if last_week is not None else docs.agg(complete).scalar()
     weeks = F.datediff(end, docs.agg(F.min("week")).scalar()) / 7 + 1
     age = (F.datediff(end, F.col("week")) / 7).cast("int")
-    level = weekly.where(age >= 0).groupBy("article").agg(
-        F.sum(F.col("units") * F.lit(alpha) * F.pow(F.lit(1.0 - alpha), age)).alias("level"))
+    level = lines.where(age >= 0).groupBy("article").agg(
+        F.sum(F.col("rent_quantity") * F.lit(alpha) * F.pow(F.lit(1.0 - alpha), age)).alias("level"))
     products = db["product"].select("article").join(level, on="article", how="left")
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("step")
     return products.select("article", F.coalesce(F.col("level"), F.lit(0.0)).alias("level"), steps).select(

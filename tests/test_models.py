@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -70,3 +71,9 @@ def test_payment_anomalies_rank_mismatches_higher(spark, sf001):
     means = {r["exact"]: r["m"] for r in rec.groupBy("exact").agg(F.avg("anomaly_score").alias("m")).collect()}
     assert means[False] > means[True]
     assert scores.count() == db["payment"].count() + db["payment_request"].select("seq").distinct().count()
+
+
+def test_forecast_keeps_one_sum_per_article(spark, sf001):
+    """Memory follows the number of articles, not that of articles times weeks."""
+    plan = models.forecast_article_demand(load_tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[article#" in plan and not re.search(r"keys=\[article#\d+L?, ", plan)
