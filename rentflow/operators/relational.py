@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentflow.sources.sinks import saved
+
 
 def top_with_ties(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` equals the column's maximum; empty if the maximum is NULL.
@@ -60,13 +62,15 @@ def dense_rank_desc(df: DataFrame, column: str, rank_name: str = "dense_rank") -
 def running_totals(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
     """``rows`` with ``name``: the sum of ``value`` within ``key`` up to and including each row.
 
-    ``key`` is never NULL, and ``order`` (ascending, NULL first) tells its rows apart.
+    ``key`` is never NULL.  Rows that ``order`` (ascending, NULL first) does not tell apart
+    follow each other in any order.
     Rows are cut into slices by ranges of key and order and written once.  Every slice
     sums its own rows; only a key that reaches over a cut takes over the total of its
     earlier slices, so even a key with most of the rows is shared by many tasks.  At most
     one key reaches over each cut, which bounds the totals that are broadcast.
     """
-    sliced = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    sliced = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = saved(sliced, "running_totals")
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = sliced.groupBy(key, "_slice").agg(F.sum(value).alias("_sum")) \
         .select(key, "_slice", F.sum("_sum").over(earlier).alias("_carried")).where(F.col("_carried").isNotNull())

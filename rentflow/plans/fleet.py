@@ -19,17 +19,17 @@ def peak_units_out(db: Db) -> DataFrame:
     """Per product, the most units ever out at one moment, and when that was first reached.
 
     Units leave at ``date_leave`` and are back at ``date_return``, so those returned at the
-    moment others leave are not out with them.  Changes are summed per article and moment
-    before their running total is taken.
+    moment others leave are not out with them.  At one moment returns come first in the running
+    total, so it never passes the units out once all changes of the moment are made.
     """
-    stays = db["rent_doc"].where(F.col("date_leave").isNotNull()) \
+    stays = db["rent_doc"].select(DOC, "date_leave", "date_return").where(F.col("date_leave").isNotNull()) \
         .where(F.col("date_return").isNull() | (F.col("date_return") > F.col("date_leave")))
     units = F.col("rent_quantity").cast("long")
     steps = [F.struct(moment.alias("moment"), change.alias("units"))
              for moment, change in ((F.col("date_leave"), units), (F.col("date_return"), -units))]
     moves = db["rent_line"].where("rent_quantity > 0").join(stays, on=DOC).select("article", F.inline(F.array(*steps)))
-    changes = moves.where(F.col("moment").isNotNull()).groupBy("article", "moment").agg(F.sum("units").alias("units"))
-    peaks = running_totals(changes, "article", ["moment"], "units", "out").groupBy("article").agg(
+    changes = moves.where(F.col("moment").isNotNull())
+    peaks = running_totals(changes, "article", ["moment", "units"], "units", "out").groupBy("article").agg(
         F.max("out").alias("peak_units"), F.min_by("moment", F.struct(-F.col("out"), "moment")).alias("peak_from"))
     return db["product"].select("article").join(peaks, on="article", how="left") \
         .select("article", F.coalesce("peak_units", F.lit(0)).cast("long").alias("peak_units"), "peak_from")

@@ -93,3 +93,22 @@ def test_closing_a_day_reports_on_posted_tables(spark, sf0001):
     assert sorted(map(tuple, again.collect())) == [row[:2] for row in first]
     units = posted["rent_line"].join(posted["product"], "article", "left_semi").agg(F.sum("rent_quantity")).first()[0]
     assert dict((row[0], row[2]) for row in first)["report_product_rentals"] == units
+
+
+def test_peak_takes_moves_as_they_are(spark, monkeypatch):
+    """No sum per article and moment is held in memory; at one moment returns still come before issues."""
+    plans = []
+
+    def totals(rows, *names, inner=fleet.running_totals):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return inner(rows, *names)
+
+    monkeypatch.setattr(fleet, "running_totals", totals)
+    ts = dt.datetime.fromisoformat
+    docs = [(1, ts("2024-01-01"), ts("2024-01-05")), (2, ts("2024-01-05"), ts("2024-01-09")), (3, ts("2024-01-05"), None)]
+    db = {"product": spark.createDataFrame([(7,), (8,)], "article long"),
+          "rent_line": spark.createDataFrame([(1, 7, 5), (2, 7, 3), (3, 7, 4)], "number_rent_doc long, article long, rent_quantity int"),
+          "rent_doc": spark.createDataFrame(docs, "number_rent_doc long, date_leave timestamp_ntz, date_return timestamp_ntz")}
+    found = {tuple(r) for r in fleet.peak_units_out(db).collect()}
+    assert found == {(7, 7, ts("2024-01-05")), (8, 0, None)}
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
