@@ -39,7 +39,7 @@ def document_versions(db: Db) -> DataFrame:
 
     Version 1 is the stored document; each accepted request starts the next one.
     """
-    accepted = _posted(db).outcomes.where((F.col("status") == posting.ACCEPTED) & F.col(DOC).isNotNull()).checkpoint()
+    accepted = _posted(db).outcomes.where((F.col("status") == posting.ACCEPTED) & F.col(DOC).isNotNull())
     lines = db["rent_line"].groupBy(DOC).agg(
         F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("rent_quantity"), F.lit(0)).alias("units"),
         F.coalesce(F.sum("price"), F.lit(0)).cast(MONEY_SUM).alias("due"), F.count("price").alias("priced"))
@@ -49,15 +49,15 @@ def document_versions(db: Db) -> DataFrame:
     payments = accepted.where("kind = 'payment'").select(
         DOC, "seq", *[F.lit(0).cast(kind).alias(name) for name, kind in (
             ("lines", "long"), ("units", "long"), ("due", MONEY_SUM), ("priced", "long"))], F.lit(1).alias("paid"))
+    received = db["request_receipt"].select("seq", F.col("received_at").alias("changed_at"))
     changes = _line_changes(db, accepted.where("kind = 'line'")).unionByName(payments) \
-        .join(db["rent_doc"].select(DOC), on=DOC, how="left_semi")
+        .join(received, on="seq", how="left").join(db["rent_doc"].select(DOC), on=DOC, how="left_semi")
     order = Window.partitionBy(DOC).orderBy(F.col("seq").asc_nulls_first())
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    versions = stored.unionByName(changes).select(
-        DOC, F.row_number().over(order).alias("version"), F.col("seq").alias("from_seq"), F.lead("seq").over(order).alias("to_seq"),
+    versions = stored.unionByName(changes, allowMissingColumns=True).select(
+        DOC, F.row_number().over(order).alias("version"), F.col("seq").alias("from_seq"), F.lead("seq").over(order).alias("to_seq"), "changed_at",
         *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in ("lines", "units", "due", "priced", "paid")])
-    received = db["request_receipt"].select(F.col("seq").alias("from_seq"), F.col("received_at").alias("changed_at"))
-    return versions.join(received, on="from_seq", how="left").select(
+    return versions.select(
         DOC, "version", "from_seq", "to_seq", "changed_at", F.col("lines").cast("long").alias("lines"),
         F.col("units").cast("long").alias("units"), F.when(F.col("priced") > 0, F.col("due").cast(MONEY_SUM)).alias("amount_due"),
         (F.col("paid") > 0).alias("paid"))

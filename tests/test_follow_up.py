@@ -99,3 +99,13 @@ def test_merged_renters(spark, path, tmp_path):
     again = db.replace(**{name: read_latest(spark, out, name) for name in ("renter", "legal_person", "private_person", "rent_doc")})
     assert again["rent_doc"].count() == len(documents)
     assert identity.renter_identity_clusters(again).where("cluster_size > 1").isEmpty()
+
+
+def test_receipts_join_the_requests_not_the_versions(spark, data_root):
+    """Documents that no request changed are not dealt out by a request number that they lack."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = history.document_versions(load_tables(spark, os.path.join(data_root, "sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(seq#" in plan and "hashpartitioning(from_seq#" not in plan
