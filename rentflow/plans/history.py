@@ -67,16 +67,16 @@ def plan_purchases(db: Db) -> DataFrame:
     """Per product, the units that documents asked for and still lack after posting both feeds, and how many to buy.
 
     A document lacks an article if its last request for it found too little stock and the
-    document is still unpaid.  Requests without a document each count as one.
+    document is still unpaid.  What it held before that request it still holds.  Requests
+    without a document each count as one.
     """
     result = _posted(db)
-    lines = result.outcomes.where("kind = 'line'").select("seq", DOC, "article", "rent_quantity", "status").checkpoint()
+    lines = result.outcomes.where("kind = 'line'").select("seq", DOC, "article", "rent_quantity", "previous", "status")
     last = lines.where(F.col(DOC).isNotNull()).groupBy(DOC, "article").agg(
-        F.max_by(F.struct("rent_quantity", "status"), "seq").alias("last")).select(DOC, "article", "last.*")
+        F.max_by(F.struct("rent_quantity", "previous", "status"), "seq").alias("last")).select(DOC, "article", "last.*")
     short = F.col("status") == posting.OUT_OF_STOCK
-    held = result.tables["rent_line"].where(F.col(DOC).isNotNull()).select(DOC, "article", F.col("rent_quantity").alias("held"))
-    known = last.where(short).join(result.tables["payment"].select(DOC), on=DOC, how="left_anti").join(held, on=[DOC, "article"], how="left") \
-        .select("article", (F.col("rent_quantity").cast("long") - F.coalesce("held", F.lit(0))).alias("units"))
+    known = last.where(short).join(result.tables["payment"].select(DOC), on=DOC, how="left_anti") \
+        .select("article", (F.col("rent_quantity") - F.col("previous")).alias("units"))
     unknown = lines.where(short & F.col(DOC).isNull()).select("article", F.col("rent_quantity").cast("long").alias("units"))
     missing = known.unionByName(unknown).where("units > 0").groupBy("article").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("units").alias("missing_units"))

@@ -109,3 +109,13 @@ def test_receipts_join_the_requests_not_the_versions(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(seq#" in plan and "hashpartitioning(from_seq#" not in plan
+
+
+def test_purchases_do_not_rebuild_the_lines(spark, data_root, monkeypatch):
+    """What a document holds follows from the decision on its last request."""
+    db = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    posted = history._posted(db)
+    want = {r["article"]: r["missing_units"] for r in history.plan_purchases(db).collect()}
+    del posted.tables["rent_line"]
+    monkeypatch.setattr(history, "_posted", lambda _db: posted)
+    assert {r["article"]: r["missing_units"] for r in history.plan_purchases(db).collect()} == want
