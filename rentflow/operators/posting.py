@@ -239,12 +239,15 @@ def _with_documents(db: Db, payments: DataFrame | None, lines: DataFrame | None)
     if lines is not None:
         together = together.unionByName(
             lines.select(*LINE_FIELDS, F.lit(False).alias("is_payment")), allowMissingColumns=True)
-    known = together \
-        .join(db["rent_doc"].select(DOC, "price_number", "time_for_rent", F.lit(True).alias("_exists")), on=DOC, how="left") \
-        .join(db["payment"].select(DOC, F.lit(True).alias("_paid")), on=DOC, how="left")
     document, line = Window.partitionBy(DOC), Window.partitionBy(DOC, "article")
     stored = F.col("is_payment").isNull()
     price = F.when(stored, F.col("paid_sum"))
+    # Lines are sorted by document and article first; what follows keeps that order and sorts them no more.
+    known = together.repartition(DOC).withColumns({
+        "prev0": F.coalesce(F.max(F.when(stored, F.col("rent_quantity"))).over(line), F.lit(0)).cast("long"),
+        "old_price": F.max(price).over(line),
+    }).join(db["rent_doc"].select(DOC, "price_number", "time_for_rent", F.lit(True).alias("_exists")), on=DOC, how="left") \
+        .join(db["payment"].select(DOC, F.lit(True).alias("_paid")), on=DOC, how="left")
     return known.withColumns({
         "doc_exists": F.coalesce("_exists", F.lit(False)),
         "stored_paid": F.coalesce("_paid", F.lit(False)),
@@ -252,8 +255,6 @@ def _with_documents(db: Db, payments: DataFrame | None, lines: DataFrame | None)
         "base_due": F.coalesce(F.sum(price).over(document), F.lit(0)).cast(MONEY_SUM),
         "base_priced": F.count(price).over(document),
     }).withColumns({
-        "prev0": F.coalesce(F.max(F.when(stored, F.col("rent_quantity"))).over(line), F.lit(0)).cast("long"),
-        "old_price": F.max(price).over(line),
         "linked": F.col("_payable") & F.col("doc_exists") & ~F.col("stored_paid"),
     }).where(~stored).drop("_exists", "_paid", "_payable")
 

@@ -201,3 +201,15 @@ def test_ledger_on_odd_rows_matches_serial_model(spark, odd):
     assert _statuses(got.outcomes) == want
     assert {r["article"]: r["quantity"] for r in got.tables["product"].collect()} == stock
     assert {r[0] for r in got.tables["payment"].select("number_rent_doc").collect()} == paid
+
+
+def test_requests_are_sorted_once_to_meet_their_documents(spark, sf0001):
+    """Stored lines outnumber requests by far, so each further sort holds them all in memory again."""
+    db = load_tables(spark, sf0001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = posting._with_documents(db, posting.distinct_payments(db["payment_request"]), posting.distinct_lines(db["line_request"]))
+        plan = known._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Sort [") == 3  # lines with requests, documents, payments
