@@ -23,6 +23,7 @@ from rentflow.functions.rental import call_time
 from rentflow.operators import posting
 from rentflow.operators.relational import update_by_key
 from rentflow.sources.schemas import MONEY
+from rentflow.sources.sinks import write_table
 from rentflow.sources.tables import Tables, load_tables
 from rentflow.streaming.batches import BatchStore
 from rentflow.streaming.keyed import KeyedTables, bucket_count
@@ -168,28 +169,25 @@ def start_posting(db: Tables, stream: DataFrame, kinds: tuple[str, ...], state_d
             return
         posted_at = as_of or call_time(spark)
         attempt = store.new_attempt(batch_id)
-        batch.write.mode("errorifexists").parquet(f"{attempt}/requests")
-        batch = spark.read.schema(batch.schema).parquet(f"{attempt}/requests")
+        batch = write_table(batch, attempt, "requests")
         layout = KeyedTables.latest(store)
-        since = _history(store, layout).checkpoint()
         waiting = sum(1 for done in store.completed() if layout is None or done > layout.through)
+        since = _history(store, layout).checkpoint() if waiting else None
         if waiting >= (1 if layout is None else rewrite_every):
             layout = _laid_out(store, db, layout, since, kinds, attempt, batch_id)
-            since = since.limit(0)
+            since = None
         here = db
         if layout is not None:
             here = db.replace(**layout.read(layout.touched(batch, set().union(*(READ_BY[kind] for kind in kinds)))))
-        current = current_tables(here, since)
+        current = here if since is None else current_tables(here, since)
         pays = batch.where(F.col("kind") == "payment").select(*posting.PAYMENT_FIELDS) \
             if "payment" in kinds else None
         lines = batch.where(F.col("kind") == "line").select(*posting.LINE_FIELDS) if "line" in kinds else None
         result = posting.post(current, pays, lines, posted_at, materialize_inputs=True)
-        result.outcomes.write.mode("errorifexists").parquet(f"{attempt}/outcomes")
-        written = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{attempt}/outcomes")
-        written.where(F.col("status") == posting.ACCEPTED) \
-            .withColumn("posted_at", F.lit(posted_at).cast("timestamp_ntz")) \
-            .write.mode("errorifexists").parquet(f"{attempt}/accepted")
-        posting.rejects(written).write.mode("errorifexists").parquet(f"{attempt}/rejects")
+        written = write_table(result.outcomes, attempt, "outcomes")
+        write_table(written.where(F.col("status") == posting.ACCEPTED)
+                    .withColumn("posted_at", F.lit(posted_at).cast("timestamp_ntz")), attempt, "accepted")
+        write_table(posting.rejects(written), attempt, "rejects")
         write_changes(current, written, attempt, kinds, posted_at)
         if after_batch is not None:
             after_batch(db, written, attempt, batch_id)

@@ -189,3 +189,13 @@ def test_state_of_another_checkpoint_is_refused(spark, sf0001):
     jobs.stream_post_payments(spark, folder, state, tempfile.mkdtemp())
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         jobs.stream_post_payments(spark, folder, state, tempfile.mkdtemp())
+
+
+def test_first_batch_posts_against_the_stored_tables(spark, sf0001, batch_ledger, monkeypatch, tmp_path):
+    """Without earlier micro-batches there is nothing to apply to the tables, so they are not rebuilt."""
+    def rebuilt(*_):
+        raise AssertionError("tables were rebuilt without any history")
+
+    monkeypatch.setattr(stream_posting, "current_tables", rebuilt)
+    got = stream_posting.stream_post_ledger(spark, sf0001, str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    assert _status_map(got) == batch_ledger
