@@ -14,7 +14,7 @@ from rentflow.operators import posting
 from rentflow.plans import reports
 from rentflow.plans.postings import write_posting
 from rentflow.sources.schemas import MONEY_SUM
-from rentflow.sources.sinks import finish_run, new_run, write_table
+from rentflow.sources.sinks import finish_run, new_run, saved, write_table
 
 Db = Mapping[str, DataFrame]
 
@@ -30,7 +30,7 @@ CONTROL_COLUMNS = {
 
 def build_reports(db: Db, as_of: dt.datetime) -> dict[str, DataFrame]:
     """The five reports; the two renter reports share one pass over documents and lines."""
-    facts = reports.document_facts(db, as_of).checkpoint()
+    facts = saved(reports.document_facts(db, as_of), "document_facts")
     return {
         "report_product_rentals": reports.report_product_rentals(db, as_of),
         "report_renter_accounts": reports.report_renter_accounts(db, as_of, facts),

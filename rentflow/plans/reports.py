@@ -28,6 +28,7 @@ from rentflow.functions.rental import (
 )
 from rentflow.operators.relational import top_with_ties
 from rentflow.sources.schemas import MONEY_SUM, PENALTY
+from rentflow.sources.sinks import saved
 
 Db = Mapping[str, DataFrame]
 
@@ -145,9 +146,10 @@ def report_top_products(db: Db) -> DataFrame:
 
     Counts only lines whose document exists and whose document's renter exists.  The
     sums per product are written once, for the maximum and the rows that reach it.
+    Distinct renters are counted only for products that reach it.
     """
-    docs = db["rent_doc"].select("number_rent_doc", "id", "time_for_rent") \
-        .join(db["renter"].select("id"), on="id", how="left_semi")
+    renters = db["renter"].select("id")
+    docs = db["rent_doc"].select("number_rent_doc", "id", "time_for_rent").join(renters, on="id", how="left_semi")
     lines = db["rent_line"].select("number_rent_doc", "article", "rent_quantity", "price")
     per_article = (
         lines.join(docs, on="number_rent_doc", how="inner")
@@ -156,13 +158,18 @@ def report_top_products(db: Db) -> DataFrame:
             F.sum("time_for_rent").alias("sum_time_rent"),
             F.count("time_for_rent").alias("_days_counted"),
             F.count(F.lit(1)).alias("maxcount_docrent"),
-            F.count_distinct("id").alias("count_id"),
             F.sum("price").alias("sum_price"),
             F.sum("rent_quantity").alias("quatity_in_rent"),
         )
     )
     products = db["product"].select("article", "manufacturer", "quantity")
-    grouped = per_article.join(products, on="article", how="inner").select(
+    grouped = per_article.join(products, on="article", how="inner")
+    top = saved(top_with_ties(saved(grouped, "product_days"), "sum_time_rent"), "top_products")
+    top_lines = saved(lines.select("number_rent_doc", "article").join(top.select("article"), on="article", how="left_semi"),
+                      "top_product_lines")
+    count_id = db["rent_doc"].select("number_rent_doc", "id").join(top_lines, on="number_rent_doc", how="inner") \
+        .join(renters, on="id", how="left_semi").groupBy("article").agg(F.count_distinct("id").alias("count_id"))
+    return top.join(count_id, on="article", how="inner").select(
         long_label("manufacturer", "article").alias("name_art"),
         F.col("sum_time_rent").cast("long").alias("sum_time_rent"),
         int_avg("sum_time_rent", "_days_counted").cast("long").alias("avg_time_rent"),
@@ -172,31 +179,21 @@ def report_top_products(db: Db) -> DataFrame:
         "quantity",
         F.col("quatity_in_rent").cast("long").alias("quatity_in_rent"),
     )
-    return top_with_ties(grouped.checkpoint(), "sum_time_rent")
 
 
 def report_top_renters(db: Db, facts: DataFrame | None = None) -> DataFrame:
     """Renters with the most documents, with billed total, distinct payments, units and days.
 
-    Renters with documents group by their id; renters without any merge when their
-    names, address, phone and category are identical.  Every tie is kept.  ``facts``
-    may pass in ``document_facts`` computed for any report time (none is used here).
+    Documents are counted first, and only renters with the most are summed up.  When no
+    renter has a document, all tie, and renters with identical names, address, phone and
+    category are one row.  ``facts`` may pass in ``document_facts`` computed for any
+    report time (none is used here).
     """
-    facts = facts if facts is not None else document_facts(db, None)
-    per_renter = facts.groupBy("id").agg(
-        F.count("number_rent_doc").alias("cont_docrent"),
-        F.sum("sum_price").alias("sum_price"),
-        F.sum_distinct("paid_sum").alias("paid"),
-        F.sum("units").alias("rent_quantity"),
-        F.sum(F.when(F.col("out"), F.col("units")).otherwise(F.lit(0))).alias("on_hands"),
-        F.sum(F.col("time_for_rent") * F.col("rows")).alias("sum_time_rent"),
-    )
-    named = _renter_names(db)
-    with_docs = named.join(per_renter, on="id", how="inner")
-    without_docs = (
-        named.join(per_renter.select("id"), on="id", how="left_anti")
-        .select("firm_name", "fio", "adress", "phone", "cat_number").distinct()
-        .select(
+    counts = db["rent_doc"].groupBy("id").agg(F.count("number_rent_doc").alias("cont_docrent")) \
+        .join(db["renter"].select("id"), on="id", how="left_semi")
+    top = saved(top_with_ties(counts, "cont_docrent"), "top_renters")
+    if top.isEmpty():
+        groups = _renter_names(db).select("firm_name", "fio", "adress", "phone", "cat_number").distinct().select(
             "*",
             F.lit(0).cast("long").alias("cont_docrent"),
             F.lit(None).cast(MONEY_SUM).alias("sum_price"),
@@ -205,8 +202,18 @@ def report_top_renters(db: Db, facts: DataFrame | None = None) -> DataFrame:
             F.lit(0).cast("long").alias("on_hands"),
             F.lit(None).cast("long").alias("sum_time_rent"),
         )
-    )
-    columns = [
+    else:
+        facts = facts if facts is not None else document_facts(db, None)
+        per_renter = facts.join(top.select("id"), on="id", how="left_semi").groupBy("id").agg(
+            F.count("number_rent_doc").alias("cont_docrent"),
+            F.sum("sum_price").alias("sum_price"),
+            F.sum_distinct("paid_sum").alias("paid"),
+            F.sum("units").alias("rent_quantity"),
+            F.sum(F.when(F.col("out"), F.col("units")).otherwise(F.lit(0))).alias("on_hands"),
+            F.sum(F.col("time_for_rent") * F.col("rows")).alias("sum_time_rent"),
+        )
+        groups = _renter_names(db).join(per_renter, on="id", how="inner")
+    return groups.select(
         "cat_number",
         F.coalesce("firm_name", "fio").alias("name"),
         "adress",
@@ -217,9 +224,7 @@ def report_top_renters(db: Db, facts: DataFrame | None = None) -> DataFrame:
         F.col("rent_quantity").cast("long").alias("rent_quantity"),
         F.col("on_hands").cast("long").alias("on_hands"),
         F.col("sum_time_rent").cast("long").alias("sum_time_rent"),
-    ]
-    groups = with_docs.select(*columns).unionByName(without_docs.select(*columns))
-    return top_with_ties(groups, "cont_docrent")
+    )
 
 
 def report_top_categories(db: Db) -> DataFrame:

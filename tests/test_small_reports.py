@@ -52,6 +52,18 @@ def test_small_top_products(spark):
     ])
 
 
+def test_renters_are_counted_for_top_products_only(spark, monkeypatch):
+    kept = {}
+
+    def keep(df, purpose):
+        kept[purpose] = df.checkpoint()
+        return kept[purpose]
+
+    monkeypatch.setattr(reports, "saved", keep)
+    reports.report_top_products(small_db(spark)).collect()
+    assert {r["article"] for r in kept["product_days"].collect()} > {r["article"] for r in kept["top_product_lines"].collect()} == {101, 1234}
+
+
 def test_small_top_renters(spark):
     got = reports.report_top_renters(small_db(spark))
     assert _rows(got) == _want([
