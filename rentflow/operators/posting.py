@@ -152,11 +152,12 @@ def _without_refusals(cands: DataFrame) -> DataFrame:
     take, which ``running_totals`` spreads over many tasks.  Requests for more than an
     article can ever have at hand are refused at once and count as early.  ``stock0`` and
     ``prev0`` of the others become the state that their walk begins with.
+    Totals per article are broadcast: hot articles are few, and each has too many requests for one task.
     """
     pair = Window.partitionBy("doc_key", "article", F.when(~F.col("doc_known"), F.col("seq"))).orderBy("seq")
     give = F.when(F.row_number().over(pair) == 1, F.greatest("prev0", F.lit(0))).otherwise(0) + F.greatest(-F.col("rent_quantity"), F.lit(0))
     most = cands.withColumn("_give", give).groupBy("article").agg((F.max("stock0") + F.sum("_give")).alias("_most"))
-    known = cands.join(most, on="article")
+    known = cands.join(F.broadcast(most), on="article")
     hopeless = known.where(F.col("rent_quantity") > F.col("_most")).withColumn("early", F.lit(True)) \
         .withColumn("accepted", F.lit(False)).drop("_most")
     possible = known.where(F.col("rent_quantity") <= F.col("_most")).drop("_most").withColumn(
@@ -164,16 +165,20 @@ def _without_refusals(cands: DataFrame) -> DataFrame:
     totals = running_totals(possible.withColumn("_change", F.col("prev0") - F.col("rent_quantity")), "article", ["seq"], "_change", "_total")
     placed = totals.withColumn("_left", F.col("stock0") + F.col("_total"))
     shortage = placed.where("_left < 0").groupBy("article").agg(F.min("seq").alias("_short"))
-    decided = placed.join(shortage, on="article", how="left").select(
+    decided = placed.join(F.broadcast(shortage), on="article", how="left").select(
         *[name for name in cands.columns if name != "stock0"], (F.col("_left") - F.col("_change")).alias("stock0"),
         F.coalesce(F.col("seq") < F.col("_short"), F.lit(True)).alias("early"), F.lit(True).alias("accepted"))
     return decided.unionByName(hopeless)
 
 
 def hot_articles(requests: DataFrame) -> DataFrame | None:
-    """Articles with more than ``HOT_ARTICLE`` requests, or None."""
+    """Articles with more than ``HOT_ARTICLE`` requests, or None.
+
+    They are always broadcast: Spark expects as many of them as the feed has articles, and
+    would deal out all requests again to find theirs.
+    """
     hot = requests.groupBy("article").count().where((F.col("count") > HOT_ARTICLE) & F.col("article").isNotNull()).select("article")
-    return None if hot.isEmpty() else hot.checkpoint()
+    return None if hot.isEmpty() else F.broadcast(hot.checkpoint())
 
 
 def walk_stock(cands: DataFrame, hot: DataFrame | None = None) -> DataFrame:

@@ -90,6 +90,29 @@ def test_a_walk_deals_requests_out_once(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_hot_articles_do_not_deal_out_all_requests_again(spark, monkeypatch):
+    """What is known per hot article goes to the requests, however large Spark expects it to be."""
+    plans = []
+
+    def saved(df, purpose, write=posting.saved):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, purpose)
+
+    monkeypatch.setattr(posting, "HOT_ARTICLE", 10)
+    monkeypatch.setattr(posting, "saved", saved)
+    rows = [(seq, seq % 5, True, 7 if seq % 2 else seq, 1, 20, 0) for seq in range(100)]
+    cands = spark.createDataFrame(rows, "seq long, doc_key long, doc_known boolean, article long, rent_quantity int, stock0 long, prev0 long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        walked = posting.walk_stock(cands, posting.hot_articles(cands))
+        plans.append(walked._jdf.queryExecution().executedPlan().toString())
+        assert walked.where("accepted").count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2 and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_ledger_matches_serial_model(spark, sf001, ledger_model):
     want, stock, _lines, paid, _extra = ledger_model
     got = posting.post_ledger(load_tables(spark, sf001))
